@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.plans.retail import etl, queries
+from tessera.plans.retail import etl, export, queries
+from tessera.session import new_run_dir
+from tessera.sources.csv import read_csv, write_csv
 from tessera.sources.tables import read_table
 
 RAW_TABLE = "retail_lines"
@@ -175,3 +177,55 @@ def revenue_by_product_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def invoices_by_postcode_wide(spark: SparkSession, folder: str) -> DataFrame:
     return queries.invoices_by_postcode_wide(wide(spark, folder))
+
+
+# ---------------------------------------------------------------- profiles, files and loads
+
+
+def distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return export.distinct_counts(numbered_sales(spark, folder))
+
+
+def distinct_counts_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return export.distinct_counts_approx(numbered_sales(spark, folder))
+
+
+def describe_table(spark: SparkSession, folder: str) -> DataFrame:
+    return export.describe_table(numbered_sales(spark, folder))
+
+
+def describe_table_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return export.describe_table(numbered_sales(spark, folder), approx=True)
+
+
+def sales_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the clean lines as CSV with a header and read them back with the declared schema."""
+    path = new_run_dir(spark, "sales_csv_round_trip") + "/sales"
+    write_csv(clean_sales(spark, folder), path)
+    return read_csv(spark, path, export.SALES_SCHEMA)
+
+
+def retail_star_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the star tables of every percentage as CSV; return the invoice tables read back."""
+    numbered = export.checkpointed(numbered_sales(spark, folder))
+    paths = export.export_star(numbered, new_run_dir(spark, "retail_star_export"))
+    return export.read_star_invoice(spark, paths.invoice)
+
+
+def retail_wide_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the wide table and rollups of every percentage as CSV; return the wide tables read back."""
+    numbered = export.checkpointed(numbered_sales(spark, folder))
+    paths = export.export_wide(numbered, new_run_dir(spark, "retail_wide_export"))
+    wide_rows = read_csv(spark, paths.customer_invoice, export.WIDE_SCHEMA + ", pct int")
+    return wide_rows.select("pct", *etl.WIDE_COLUMNS)
+
+
+def retail_keyed_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the 20 and then the 100 percent wide exports into keyed tables; return product revenue."""
+    run = new_run_dir(spark, "retail_keyed_load")
+    numbered = export.checkpointed(numbered_sales(spark, folder))
+    paths = export.export_wide(numbered, run + "/export", percentages=(20, 100))
+    tables = export.keyed_tables(spark, run + "/tables")
+    for pct in (20, 100):
+        export.load_keyed(tables, export.read_wide_export(spark, paths, pct))
+    return tables["product_revenue"].read()

@@ -198,3 +198,71 @@ INVOICES_BY_POSTCODE_WIDE_SQL = RETAIL_BASE_SQL + """
 SELECT invoice_id FROM wide
 WHERE customer_postcode = (SELECT postcode FROM customer WHERE id = 13000)
 """
+
+# Clean lines kept by each percentage cut.
+_KEPT = """
+, ranked AS (
+  SELECT *, row_number() OVER (ORDER BY line_no) - 1 AS r, count(*) OVER () AS n FROM clean
+), kept AS (
+  SELECT p.pct, ranked.* FROM ranked, (VALUES (20), (40), (60), (80), (100)) p(pct)
+  WHERE r < (n * p.pct) // 100
+)
+"""
+
+DISTINCT_COUNTS_SQL = RETAIL_BASE_SQL + _KEPT + """
+SELECT pct, count(DISTINCT invoice) AS invoices, count(DISTINCT customer_id) AS customers,
+       count(DISTINCT stock_code) AS products, count(DISTINCT id) AS ids
+FROM kept GROUP BY pct
+"""
+
+
+def _describe_column(column: str) -> str:
+    v = f"CAST({column} AS DOUBLE)"
+    return (
+        f"SELECT pct, '{column}' AS column, count({v}) AS count, avg({v}) AS mean, stddev_samp({v}) AS std, "
+        f"min({v}) AS min, quantile_cont({v}, 0.25) AS q25, quantile_cont({v}, 0.5) AS q50, "
+        f"quantile_cont({v}, 0.75) AS q75, max({v}) AS max FROM kept GROUP BY pct"
+    )
+
+
+DESCRIBE_TABLE_SQL = RETAIL_BASE_SQL + _KEPT + "\nUNION ALL\n".join(
+    _describe_column(c) for c in ("id", "quantity", "price", "customer_id")
+)
+
+RETAIL_STAR_EXPORT_SQL = RETAIL_BASE_SQL + _KEPT + """
+SELECT pct, id, invoice_date, CAST(customer_id AS INTEGER) AS customer_id, stock_code AS product_code, quantity
+FROM kept
+"""
+
+# The wide table of every cut: product prices are the highest among that cut's lines.
+_KEPT_WIDE = _KEPT + """
+, kept_product AS (
+  SELECT pct, code, description, unit_price FROM (
+    SELECT pct, stock_code AS code, description, price AS unit_price,
+           row_number() OVER (PARTITION BY pct, stock_code ORDER BY price DESC, line_no) AS rn
+    FROM kept) WHERE rn = 1
+), kept_wide AS (
+  SELECT k.pct, CAST(k.customer_id AS INTEGER) AS customer_id, k.invoice_date, k.stock_code AS product_code,
+    k.id AS invoice_id, c.email AS customer_email, c.phone_number AS customer_phone_number,
+    c.country AS customer_country, c.postcode AS customer_postcode, c.house_number AS customer_house_number,
+    c.has_loyalty_card AS customer_has_loyalty_card, p.description AS product_description,
+    p.unit_price AS product_unit_price, k.quantity AS product_quantity, k.quantity * p.unit_price AS invoice_total
+  FROM kept k
+  JOIN customer c ON c.id = CAST(k.customer_id AS INTEGER)
+  JOIN kept_product p ON p.pct = k.pct AND p.code = k.stock_code
+)
+"""
+
+RETAIL_WIDE_EXPORT_SQL = RETAIL_BASE_SQL + _KEPT_WIDE + "SELECT * FROM kept_wide"
+
+RETAIL_KEYED_LOAD_SQL = RETAIL_BASE_SQL + _KEPT_WIDE + """
+, pr AS (
+  SELECT pct, product_code, sum(invoice_total) AS product_total_revenue, product_description
+  FROM kept_wide WHERE product_description IS NOT NULL AND pct IN (20, 100)
+  GROUP BY pct, product_code, product_description
+)
+SELECT product_code, product_total_revenue, product_description FROM pr WHERE pct = 100
+UNION ALL
+SELECT product_code, product_total_revenue, product_description FROM pr
+WHERE pct = 20 AND product_code NOT IN (SELECT product_code FROM pr WHERE pct = 100)
+"""
