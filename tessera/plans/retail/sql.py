@@ -266,3 +266,11 @@ UNION ALL
 SELECT product_code, product_total_revenue, product_description FROM pr
 WHERE pct = 20 AND product_code NOT IN (SELECT product_code FROM pr WHERE pct = 100)
 """
+
+PRODUCT_TOTALS_SQL = RETAIL_BASE_SQL + """
+SELECT product_code, product_description, sum(invoice_total) AS product_total_revenue,
+       CAST(sum(product_quantity) AS BIGINT) AS product_total_quantity_sold
+FROM wide_all WHERE product_description IS NOT NULL GROUP BY product_code, product_description
+"""
+
+STORED_WIDE_SQL = RETAIL_BASE_SQL + "SELECT * FROM wide"

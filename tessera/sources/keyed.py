@@ -12,7 +12,8 @@ commit marker ``_SUCCESS`` is in it, so
   never duplicated;
 * loading the same rows again yields a version with the same rows.
 
-Rows whose key has a null part cannot be keyed and are not stored. Incoming
+Rows whose key has a null part cannot be keyed and are not stored, unless the
+table is created with ``null_keys=True`` (then null matches null). Incoming
 rows with the same key are reduced to one: the one with the greatest
 ``order_by`` value when given, otherwise the job fails.
 
@@ -44,11 +45,19 @@ def _fs(spark: SparkSession, path: str):
 class KeyedTable:
     """A primary-keyed table stored as versioned Parquet folders under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, key: list[str], cluster_by: list[str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: list[str],
+        cluster_by: list[str] | None = None,
+        null_keys: bool = False,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
         self.cluster_by = list(cluster_by or key)
+        self.null_keys = null_keys
 
     # ------------------------------------------------------------ versions
 
@@ -81,11 +90,26 @@ class KeyedTable:
 
     # ------------------------------------------------------------ loads
 
+    def committed(self, number: int) -> str | None:
+        """The folder of committed version ``number``, if there is one."""
+        for n, folder in self.committed_versions():
+            if n == number:
+                return folder
+        return None
+
+    def _base(self, number: int | None) -> tuple[int, str] | None:
+        versions = self.committed_versions()
+        if number is not None:
+            versions = [v for v in versions if v[0] < number]
+        return versions[-1] if versions else None
+
     def _deduplicated(self, incoming: DataFrame, order_by: str | None) -> DataFrame:
-        present = F.lit(True)
-        for k in self.key:
-            present = present & F.col(k).isNotNull()
-        keyed = incoming.where(present)
+        keyed = incoming
+        if not self.null_keys:
+            present = F.lit(True)
+            for k in self.key:
+                present = present & F.col(k).isNotNull()
+            keyed = incoming.where(present)
         if order_by is None:
             dup = F.count("*").over(Window.partitionBy(*self.key))
             message = F.lit(f"incoming rows repeat a key of {self.path}")
@@ -95,15 +119,40 @@ class KeyedTable:
         latest = F.max(F.struct(F.col(order_by).alias("_o"), F.struct(*keyed.columns).alias("_row")))
         return keyed.groupBy(*self.key).agg(latest.alias("_l")).select("_l._row.*")
 
-    def upsert(self, incoming: DataFrame, order_by: str | None = None) -> str:
-        """Merge ``incoming`` into the table (creating it if absent); return the new version folder."""
-        rows = self._deduplicated(incoming, order_by)
-        latest = self.latest()
-        if latest is not None:
-            stored = self.spark.read.parquet(latest[1])
-            rows = stored.join(rows.select(*self.key), self.key, "left_anti").unionByName(rows.select(*stored.columns))
-        number = latest[0] + 1 if latest else 0
+    def _write(self, rows: DataFrame, number: int) -> str:
         target = f"{self.path}/version-{number:010d}-{uuid.uuid4().hex}"
         laid_out = rows.repartitionByRange(*self.cluster_by).sortWithinPartitions(*self.cluster_by)
         laid_out.write.parquet(target)
         return target
+
+    def upsert(self, incoming: DataFrame, order_by: str | None = None, version: int | None = None) -> str:
+        """Merge ``incoming`` into the table (creating it if absent); return the new version folder.
+
+        With ``version`` (for instance a streaming batch id) the merge is
+        idempotent: if that version is already committed nothing is written,
+        otherwise the merge starts from the newest committed version below it.
+        """
+        if version is not None:
+            done = self.committed(version)
+            if done is not None:
+                return done
+        rows = self._deduplicated(incoming, order_by)
+        base = self._base(version)
+        if base is not None:
+            stored = self.spark.read.parquet(base[1])
+            incoming_keys = rows.select(*[F.col(k).alias(f"_k_{k}") for k in self.key])
+            cond = [stored[k].eqNullSafe(incoming_keys[f"_k_{k}"]) for k in self.key]
+            kept = stored.join(incoming_keys, cond, "left_anti")
+            rows = kept.unionByName(rows.select(*stored.columns))
+        number = version if version is not None else (base[0] + 1 if base else 0)
+        return self._write(rows, number)
+
+    def replace(self, rows: DataFrame, version: int | None = None) -> str:
+        """Store ``rows`` as the whole new content (keys must be unique); idempotent per ``version``."""
+        if version is not None:
+            done = self.committed(version)
+            if done is not None:
+                return done
+        base = self._base(version)
+        number = version if version is not None else (base[0] + 1 if base else 0)
+        return self._write(self._deduplicated(rows, None), number)
