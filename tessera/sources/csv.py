@@ -11,13 +11,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-_COMMON = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""'}
+_COMMON = {"header": "true", "quote": '"', "escape": '"'}
+
+# Text standing for null when writing: an unquoted empty field.
+_NULL_WRITTEN = ""
+# When reading, Spark turns any field equal to ``nullValue`` into null, a quoted
+# empty string included when ``nullValue`` is empty. A value no field can hold
+# keeps ``""`` an empty string while an unquoted empty field still reads as null.
+_NULL_READ = "\u0000"
 
 
 def write_csv(df: DataFrame, path: str, partition_by=None, mode: str = "errorifexists") -> None:
     """Write ``df`` as CSV with a header under ``path`` (one folder per partition value)."""
     writer = df.write.mode(mode).options(
         **_COMMON,
+        nullValue=_NULL_WRITTEN,
+        emptyValue='""',
         ignoreLeadingWhiteSpace="false",
         ignoreTrailingWhiteSpace="false",
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss",
@@ -32,7 +41,8 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     return (
         spark.read.schema(schema)
         .options(
-            **{k: v for k, v in _COMMON.items() if k != "emptyValue"},
+            **_COMMON,
+            nullValue=_NULL_READ,
             mode="FAILFAST",
             ignoreLeadingWhiteSpace="false",
             ignoreTrailingWhiteSpace="false",
