@@ -106,9 +106,21 @@ class NumberedSales:
         )
 
 
-def number_lines(raw: DataFrame, buckets: int | None = None) -> NumberedSales:
-    """Give every raw line its file position ``id`` and clean lines their ``clean_rank``."""
-    lines, totals = assign_positions(raw, "line_no", {"id": None, "clean_rank": is_clean()}, buckets=buckets)
+def number_lines(raw: DataFrame, buckets: int | None = None, carry: bool = True) -> NumberedSales:
+    """Give every raw line its file position ``id`` and clean lines their ``clean_rank``.
+
+    With ``carry`` the numbering shuffle moves whole rows, which suits jobs
+    that use every line. Without it only ``line_no`` and the clean flag are
+    numbered and the positions are joined back by ``line_no``; a later filter
+    on the raw columns (one customer, say) then reaches the Parquet scan.
+    """
+    positions = {"id": None, "clean_rank": is_clean()}
+    if carry:
+        lines, totals = assign_positions(raw, "line_no", positions, buckets=buckets)
+        return NumberedSales(lines, totals["id"], totals["clean_rank"])
+    narrow = raw.select("line_no", is_clean().alias("_clean"))
+    ids, totals = assign_positions(narrow, "line_no", {"id": None, "clean_rank": F.col("_clean")}, buckets=buckets)
+    lines = raw.join(ids.drop("_clean"), "line_no")
     return NumberedSales(lines, totals["id"], totals["clean_rank"])
 
 

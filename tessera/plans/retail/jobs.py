@@ -29,13 +29,19 @@ def numbered_sales(spark: SparkSession, folder: str) -> etl.NumberedSales:
 
 def _clean_lines(spark: SparkSession, folder: str, with_ids: bool) -> DataFrame:
     if with_ids:
-        return numbered_sales(spark, folder).clean()
+        return etl.number_lines(raw_sales(spark, folder), carry=False).clean()
     return etl.clean_sales(raw_sales(spark, folder)).withColumn("id", F.lit(None).cast("long"))
 
 
 def star(spark: SparkSession, folder: str, with_ids: bool = True) -> etl.Star:
-    """Star tables over all clean lines (the 100 percent cut)."""
-    return etl.star_tables(_clean_lines(spark, folder, with_ids))
+    """Star tables over all clean lines (the 100 percent cut).
+
+    The dimensions need no line ids, so they read the clean lines directly;
+    only the fact table goes through the numbering.
+    """
+    clean = etl.clean_sales(raw_sales(spark, folder))
+    facts = _clean_lines(spark, folder, with_ids)
+    return etl.Star(etl.invoice_fact(facts), etl.customer_dim(clean), etl.product_dim(clean))
 
 
 def wide(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
