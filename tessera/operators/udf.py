@@ -3,7 +3,8 @@
 * ``flat_map`` applies a Python function to every row; it returns any number
   of output rows (a table function). Rows travel to Python in Arrow batches.
 * ``map_reduce`` runs a user map function, shuffles its (key, value) records
-  by key and calls a user reduce function once per key with that key's values.
+  by key, sorts each partition by key and calls a user reduce function once
+  per key with that key's values.
   With a ``combiner`` (an associative function folding values of one key into
   one value of the same type, as a Hadoop combiner) each task folds its records
   before the shuffle, so a key that holds most of the data arrives at its
@@ -48,6 +49,18 @@ def _schema(schema) -> StructType:
     return schema if isinstance(schema, StructType) else _parse_datatype_string(schema)
 
 
+def _same_key(a, b) -> bool:
+    """Key equality as Spark groups keys: NaN equals NaN."""
+    return a == b or (a != a and b != b)
+
+
+def _records(pdf: pd.DataFrame):
+    """Rows of a pandas batch as dicts of column values."""
+    columns = list(pdf.columns)
+    for values in zip(*(pdf[c].tolist() for c in columns)):
+        yield dict(zip(columns, values))
+
+
 def flat_map(df: DataFrame, fn: Callable[[dict], Iterable[tuple]], schema, keep=()) -> DataFrame:
     """Rows ``keep + fn(row)`` for every output tuple of ``fn`` on every input row.
 
@@ -62,7 +75,7 @@ def flat_map(df: DataFrame, fn: Callable[[dict], Iterable[tuple]], schema, keep=
     def run(batches):
         for pdf in batches:
             rows = []
-            for rec in pdf.to_dict("records"):
+            for rec in _records(pdf):
                 base = tuple(rec[k] for k in keep)
                 for produced in fn(rec):
                     rows.append(base + tuple(produced))
@@ -80,6 +93,7 @@ def map_reduce(
     schema,
     combiner: Callable[[object, list], object] | None = None,
     num_partitions: int | None = None,
+    order_by: str | None = None,
 ) -> DataFrame:
     """Map every row to (key, value) records, group them by key and reduce each group.
 
@@ -87,9 +101,17 @@ def map_reduce(
     yields output tuples matching ``schema``; ``combiner(key, values)``, if
     given, returns one value standing for ``values``. ``num_partitions`` fixes
     the number of reduce partitions.
+
+    The reduce side hash-partitions the records by key and sorts each partition
+    by key (Spark's external sort, which spills), then walks the contiguous runs
+    of equal keys, so one reducer call holds one key's values. ``order_by``
+    names an input column whose order the values of a key follow (ties in any
+    order); it cannot be combined with a combiner.
     """
+    if order_by is not None and combiner is not None:
+        raise ValueError("order_by fixes the order of raw values; a combiner would fold them first")
     ship_by_value(mapper, reducer, *([combiner] if combiner else []))
-    kv = f"key {key_type}, value {value_type}"
+    kv = f"key {key_type}, value {value_type}" + (f", _order {df.schema[order_by].dataType.simpleString()}" if order_by else "")
     out = _schema(schema)
     names = out.fieldNames()
 
@@ -104,10 +126,14 @@ def map_reduce(
         acc: dict = {}
         for pdf in batches:
             if combiner is None:
-                yield emit([kv_ for rec in pdf.to_dict("records") for kv_ in mapper(rec)])
+                if order_by is None:
+                    yield emit([kv_ for rec in _records(pdf) for kv_ in mapper(rec)])
+                else:
+                    triples = [(k, v, rec[order_by]) for rec in _records(pdf) for k, v in mapper(rec)]
+                    yield pd.DataFrame({"key": [t[0] for t in triples], "value": [t[1] for t in triples], "_order": [t[2] for t in triples]})
                 continue
             grouped = defaultdict(list)
-            for rec in pdf.to_dict("records"):
+            for rec in _records(pdf):
                 for k, v in mapper(rec):
                     grouped[k].append(v)
             fold(acc, grouped)
@@ -118,12 +144,22 @@ def map_reduce(
             yield emit(list(acc.items()))
 
     mapped = df.mapInPandas(map_side, kv)
-    if num_partitions:
-        mapped = mapped.repartition(int(num_partitions), "key")
-
-    def reduce_side(pdf: pd.DataFrame) -> pd.DataFrame:
-        key = pdf["key"].iloc[0]
-        rows = list(reducer(key, list(pdf["value"])))
-        return pd.DataFrame.from_records(rows, columns=names)
+    shuffled = mapped.repartition(int(num_partitions), "key") if num_partitions else mapped.repartition("key")
+    ordered = shuffled.sortWithinPartitions("key", *(["_order"] if order_by else []))
 
-    return mapped.groupBy("key").applyInPandas(reduce_side, out)
+    def reduce_side(batches):
+        current, values, started = None, [], False
+        for pdf in batches:
+            rows = []
+            for k, v in zip(pdf["key"].tolist(), pdf["value"].tolist()):
+                if started and not _same_key(k, current):
+                    rows.extend(reducer(current, values))
+                    values = []
+                current, started = k, True
+                values.append(v)
+            if rows:
+                yield pd.DataFrame.from_records(rows, columns=names)
+        if started:
+            yield pd.DataFrame.from_records(list(reducer(current, values)), columns=names)
+
+    return ordered.drop(*(["_order"] if order_by else [])).mapInPandas(reduce_side, out)

@@ -276,6 +276,39 @@ def product_sale_counts(wide: DataFrame, by: list[str] | None = None) -> DataFra
     return _product_totals(wide, by).select(*by, "product_code", "product_total_quantity_sold", "product_description")
 
 
+def daily_revenue_from_star(invoice: DataFrame, product: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Revenue per calendar date straight from the star tables, equal to :func:`daily_revenue`.
+
+    Every fact row has its customer, so the wide table's customer join drops
+    nothing; quantities are summed per (date, code) before the product prices
+    are joined, so the join and the final sum see one row per pair.
+    """
+    by = by or []
+    per_pair = (
+        invoice.where(F.col("invoice_date").isNotNull())
+        .groupBy(*by, F.to_date("invoice_date").alias("invoice_date"), "product_code")
+        .agg(F.sum("quantity").cast("long").alias("qty"))
+    )
+    priced = per_pair.join(product.withColumnRenamed("code", "product_code"), [*by, "product_code"])
+    return priced.groupBy(*by, "invoice_date").agg(
+        F.sum(F.col("qty") * F.col("unit_price")).cast("decimal(33,3)").alias("daily_revenue")
+    )
+
+
+def product_totals_from_star(invoice: DataFrame, product: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Revenue and units per product with a non-null chosen description, from the star tables."""
+    by = by or []
+    per_code = invoice.groupBy(*by, "product_code").agg(F.sum("quantity").cast("long").alias("qty"))
+    priced = per_code.join(product.withColumnRenamed("code", "product_code"), [*by, "product_code"])
+    return priced.where(F.col("description").isNotNull()).select(
+        *by,
+        "product_code",
+        (F.col("qty") * F.col("unit_price")).cast("decimal(33,3)").alias("product_total_revenue"),
+        F.col("qty").alias("product_total_quantity_sold"),
+        F.col("description").alias("product_description"),
+    )
+
+
 @dataclass(frozen=True)
 class Star:
     invoice: DataFrame

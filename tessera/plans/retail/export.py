@@ -125,12 +125,18 @@ def export_wide(numbered: etl.NumberedSales, out: str, percentages=etl.PERCENTAG
     """Write the customer-invoice table and its rollups of every percentage as CSV under ``out``."""
     kept = numbered.kept_by_pct(percentages)
     by = ["pct"]
-    wide = etl.wide_table(etl.star_tables(kept, by=by), by=by)
+    star = etl.star_tables(kept, by=by)
+    wide = etl.wide_table(star, by=by)
+    totals = etl.product_totals_from_star(star.invoice, star.product, by)
     paths = WideExport(*(f"{out}/{n}" for n in ("customer_invoice", "daily_revenue", "product_revenue", "product_sale_counts")))
     write_csv(wide, paths.customer_invoice, partition_by=by)
-    write_csv(etl.daily_revenue(wide, by), paths.daily_revenue, partition_by=by)
-    write_csv(etl.product_revenue(wide, by), paths.product_revenue, partition_by=by)
-    write_csv(etl.product_sale_counts(wide, by), paths.product_sale_counts, partition_by=by)
+    write_csv(etl.daily_revenue_from_star(star.invoice, star.product, by), paths.daily_revenue, partition_by=by)
+    write_csv(totals.select(*by, "product_code", "product_total_revenue", "product_description"), paths.product_revenue, partition_by=by)
+    write_csv(
+        totals.select(*by, "product_code", "product_total_quantity_sold", "product_description"),
+        paths.product_sale_counts,
+        partition_by=by,
+    )
     return paths
 
 

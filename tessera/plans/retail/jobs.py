@@ -78,15 +78,20 @@ def customer_dim(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return etl.daily_revenue(all_lines_wide(spark, folder))
+    s = star(spark, folder, with_ids=False)
+    return etl.daily_revenue_from_star(s.invoice, s.product)
 
 
 def product_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return etl.product_revenue(all_lines_wide(spark, folder))
+    s = star(spark, folder, with_ids=False)
+    totals = etl.product_totals_from_star(s.invoice, s.product)
+    return totals.select("product_code", "product_total_revenue", "product_description")
 
 
 def product_sale_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return etl.product_sale_counts(all_lines_wide(spark, folder))
+    s = star(spark, folder, with_ids=False)
+    totals = etl.product_totals_from_star(s.invoice, s.product)
+    return totals.select("product_code", "product_total_quantity_sold", "product_description")
 
 
 # ---------------------------------------------------------------- star questions

@@ -71,6 +71,24 @@ def test_map_reduce_fixture(spark, partitions):
         assert sorted(tuple(r) for r in out.collect()) == [(0, 2), (1, 4), (9, 6)]
 
 
+def test_map_reduce_values_follow_order_column_across_batches(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        df = spark.createDataFrame([(i, i % 2) for i in range(20)], "pos long, k long").repartition(4)
+
+        def mapper(rec):
+            return [(rec["k"], rec["pos"])]
+
+        def reducer(key, values):
+            return [(key, ",".join(str(v) for v in values))]
+
+        out = udf.map_reduce(df, mapper, reducer, "long", "long", "key long, seen string", num_partitions=2, order_by="pos")
+        got = dict(tuple(r) for r in out.collect())
+        assert got == {0: ",".join(str(i) for i in range(0, 20, 2)), 1: ",".join(str(i) for i in range(1, 20, 2))}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 @pytest.mark.parametrize("partitions", [1, 3])
 def test_map_reduce_word_count_equals_word_count(spark, partitions):
     lines = _lines(spark, TEXT * 5)
