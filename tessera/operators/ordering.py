@@ -37,12 +37,30 @@ def _boundaries(df: DataFrame, order_col: str, buckets: int) -> list[float]:
     return sorted(set(float(v) for v in values))
 
 
+class PositionTotals:
+    """Row counts behind each position column, computed on first use (one small job)."""
+
+    def __init__(self, counts: DataFrame, names: list[str]):
+        self._counts = counts
+        self._names = names
+        self._values: dict[str, int] | None = None
+
+    def __getitem__(self, name: str) -> int:
+        if self._values is None:
+            row = self._counts.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in self._names]).first()
+            self._values = {n: int(row[n]) for n in self._names}
+        return self._values[name]
+
+    def as_dict(self) -> dict[str, int]:
+        return {n: self[n] for n in self._names}
+
+
 def assign_positions(
     df: DataFrame,
     order_col: str,
     positions: dict[str, Column | None],
     buckets: int | None = None,
-) -> tuple[DataFrame, dict[str, int]]:
+) -> tuple[DataFrame, PositionTotals]:
     """Add one position column per entry of ``positions``.
 
     For ``name -> None`` the column holds the number of rows with a smaller
@@ -52,11 +70,13 @@ def assign_positions(
 
     Returns the DataFrame and the total row count behind each position column
     (n for a plain position, the number of matching rows for a predicate).
-    Two small jobs run eagerly: one for the bucket boundaries and one for the
-    per-bucket counts; both read only the order key and the predicate inputs.
+    One small job runs eagerly for the bucket boundaries, reading only the
+    order key; the per-bucket counts and their running offsets are part of the
+    returned plan (one row per bucket, broadcast to the numbering tasks).
     """
     n_buckets = _bucket_count(df, buckets)
     splits = [float("-inf"), *_boundaries(df, order_col, n_buckets), float("inf")]
+    names = list(positions)
     flags = {name: (F.lit(True) if pred is None else F.coalesce(pred, F.lit(False))) for name, pred in positions.items()}
 
     with_key = df.withColumn("_pos_key", F.col(order_col).cast("double"))
@@ -65,33 +85,22 @@ def assign_positions(
     for name, flag in flags.items():
         bucketed = bucketed.withColumn(f"_flag_{name}", flag.cast("int"))
 
-    count_rows = (
-        bucketed.groupBy(_BUCKET)
-        .agg(*[F.sum(f"_flag_{name}").cast("long").alias(name) for name in flags])
-        .collect()
+    counts = bucketed.groupBy(_BUCKET).agg(*[F.sum(f"_flag_{name}").cast("long").alias(name) for name in names])
+    # At most one row per bucket: the running totals of the buckets before each one.
+    before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        _BUCKET, *[F.coalesce(F.sum(name).over(before), F.lit(0)).cast("long").alias(f"_off_{name}") for name in names]
     )
-    per_bucket = sorted((r[_BUCKET], [int(r[name] or 0) for name in flags]) for r in count_rows)
-    running = [0] * len(flags)
-    offsets = []
-    for bucket, counts in per_bucket:
-        offsets.append((bucket, *running))
-        running = [a + b for a, b in zip(running, counts)]
-    totals = dict(zip(flags, running))
-
-    spark = df.sparkSession
-    offset_schema = ", ".join([f"{_BUCKET} int", *[f"_off_{name} long" for name in flags]])
-    offset_df = spark.createDataFrame(offsets, offset_schema)
 
     w = Window.partitionBy(_BUCKET).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     numbered = bucketed
-    for name in flags:
+    for name in names:
         numbered = numbered.withColumn(f"_run_{name}", F.sum(f"_flag_{name}").over(w))
-    # The offsets table holds one row per bucket, so its size is fixed by the bucket count.
-    numbered = numbered.join(F.broadcast(offset_df), _BUCKET, "left")
-    for name in flags:
+    numbered = numbered.join(F.broadcast(offsets), _BUCKET, "left")
+    for name in names:
         numbered = numbered.withColumn(
             name,
             F.when(F.col(f"_flag_{name}") == 1, F.col(f"_off_{name}") + F.col(f"_run_{name}") - 1).cast("long"),
         )
-    drop = [_BUCKET, *[f"_{k}_{name}" for name in flags for k in ("flag", "run", "off")]]
-    return numbered.drop(*drop), totals
+    drop = [_BUCKET, *[f"_{k}_{name}" for name in names for k in ("flag", "run", "off")]]
+    return numbered.drop(*drop), PositionTotals(counts, names)

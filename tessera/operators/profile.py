@@ -10,8 +10,10 @@ a prefix of every larger one. That makes distinct counts cheap:
   merged cumulatively, so each row is sketched once whatever the number of
   cuts.
 
-Summary statistics aggregate every cut in one ``groupBy(pct)`` over rows
-repeated once per cut that keeps them.
+Summary statistics aggregate every cut in one ``groupBy(pct, column)`` over
+rows repeated once per cut that keeps them; exact quartiles come from a few
+histogram passes (:func:`order_statistics`) whose memory does not grow with the
+number of distinct values.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import materialise
+
 # Log2 of the number of HyperLogLog buckets; relative standard error is about 1.04 / sqrt(2**k).
 HLL_LG_K = 14
 # Accuracy of the approximate percentiles (rank error at most count / accuracy).
@@ -92,43 +96,141 @@ def approx_distinct_counts(rows: DataFrame, rank_col: str, keys: dict[str, Colum
     return wide.select(F.col("pct").cast("int").alias("pct"), *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in names])
 
 
+# Histogram buckets per refinement pass of the exact order statistics.
+HISTOGRAM_BUCKETS = 1024
+# A bracket holding at most this many values is fetched and sorted directly.
+FETCH_LIMIT = 10_000
+# Refinement passes before a bracket is fetched whatever its size.
+MAX_PASSES = 64
+
+
+def order_statistics(
+    values: DataFrame,
+    keys: list[str],
+    value_col: str,
+    wanted: dict[tuple, list[int]],
+    bounds: dict[tuple, tuple[float, float]],
+) -> dict[tuple, float]:
+    """Exact order statistics: ``(*key, rank) -> value`` of the ``rank``-th smallest value (0-based).
+
+    ``wanted`` maps a group key tuple to the ranks needed and ``bounds`` to the
+    group's (min, max). Each pass counts the values of every open bracket in
+    ``HISTOGRAM_BUCKETS`` equal-width buckets (a partial aggregation, so only
+    bucket counts leave the tasks), keeps the bucket holding the rank and
+    narrows the bracket to that bucket's min and max. A bracket is settled when
+    it holds one distinct value, or fetched and sorted once it holds at most
+    ``FETCH_LIMIT`` values. Memory is bounded by those two constants, not by
+    the number of distinct values.
+    """
+    spark = values.sparkSession
+    key_types = [values.schema[k].dataType.simpleString() for k in keys]
+    schema = ", ".join([*(f"{k} {t}" for k, t in zip(keys, key_types)), "_rank long", "_lo double", "_hi double"])
+    v = F.col(value_col)
+    open_: dict[tuple, tuple[float, float, int]] = {}
+    for key, ranks in wanted.items():
+        lo, hi = bounds[key]
+        for r in ranks:
+            open_[(*key, r)] = (float(lo), float(hi), 0)
+    done: dict[tuple, float] = {}
+    fetch: dict[tuple, tuple[float, float, int]] = {}
+
+    def candidates(targets: dict[tuple, tuple[float, float, int]]) -> DataFrame:
+        rows = [(*t[:-1], t[-1], lo, hi) for t, (lo, hi, _) in targets.items()]
+        table = spark.createDataFrame(rows, schema)
+        return values.join(F.broadcast(table), keys).where((v >= F.col("_lo")) & (v <= F.col("_hi")))
+
+    passes = 0
+    while open_:
+        passes += 1
+        if passes > MAX_PASSES:
+            fetch.update(open_)
+            break
+        width = F.col("_hi") - F.col("_lo")
+        bucket = F.when(width > 0, F.least(F.floor((v - F.col("_lo")) / width * HISTOGRAM_BUCKETS), F.lit(HISTOGRAM_BUCKETS - 1))).otherwise(0)
+        hist = (
+            candidates(open_)
+            .groupBy(*keys, "_rank", bucket.alias("_b"))
+            .agg(F.count("*").alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi"))
+            .collect()
+        )
+        by_target: dict[tuple, list] = {}
+        for row in hist:
+            by_target.setdefault((*[row[k] for k in keys], row["_rank"]), []).append(row)
+        still_open = {}
+        for target, (lo, hi, below) in open_.items():
+            need = target[-1] - below
+            seen = 0
+            for row in sorted(by_target.get(target, []), key=lambda r: r["_b"]):
+                if seen + row["n"] > need:
+                    if row["lo"] == row["hi"]:
+                        done[target] = float(row["lo"])
+                    elif row["n"] <= FETCH_LIMIT:
+                        fetch[target] = (float(row["lo"]), float(row["hi"]), below + seen)
+                    else:
+                        still_open[target] = (float(row["lo"]), float(row["hi"]), below + seen)
+                    break
+                seen += row["n"]
+            else:
+                raise ValueError(f"rank {target[-1]} lies outside the values of group {target[:-1]}")
+        open_ = still_open
+
+    if fetch:
+        rows = candidates(fetch).select(*keys, "_rank", v.alias("_v")).collect()
+        picked: dict[tuple, list[float]] = {}
+        for row in rows:
+            picked.setdefault((*[row[k] for k in keys], row["_rank"]), []).append(row["_v"])
+        for target, (_, _, below) in fetch.items():
+            done[target] = float(sorted(picked[target])[target[-1] - below])
+    return done
+
+
 def describe(rows: DataFrame, columns: list[str], by: str = "pct", approx: bool = False) -> DataFrame:
     """Summary statistics per (``by``, column): count, mean, sample std, min, quartiles, max.
 
-    Exact quartiles interpolate linearly between order statistics at position
-    p * (count - 1); their aggregation buffer holds one entry per distinct value
-    of a group. With ``approx`` they come from ``percentile_approx`` instead.
+    Exact quartiles interpolate linearly between the order statistics at
+    positions floor and ceil of p * (count - 1), found by
+    :func:`order_statistics` over the values checkpointed once in long form
+    (one row per group, column and value). With ``approx`` they come from
+    ``percentile_approx`` in the same single aggregation as the moments.
     """
-    aggs = []
-    for c in columns:
-        v = F.col(c).cast("double")
-        if approx:
-            q = F.percentile_approx(v, list(QUARTILES), PERCENTILE_ACCURACY)
-        else:
-            q = F.percentile(v, list(QUARTILES))
-        aggs += [
-            F.count(v).alias(f"{c}__count"),
-            F.avg(v).alias(f"{c}__mean"),
-            F.stddev_samp(v).alias(f"{c}__std"),
-            F.min(v).alias(f"{c}__min"),
-            q.alias(f"{c}__q"),
-            F.max(v).alias(f"{c}__max"),
-        ]
-    stats = rows.groupBy(by).agg(*aggs)
-    cells = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column"),
-                F.col(f"{c}__count").cast("long").alias("count"),
-                F.col(f"{c}__mean").alias("mean"),
-                F.col(f"{c}__std").alias("std"),
-                F.col(f"{c}__min").alias("min"),
-                F.get(F.col(f"{c}__q"), 0).cast("double").alias("q25"),
-                F.get(F.col(f"{c}__q"), 1).cast("double").alias("q50"),
-                F.get(F.col(f"{c}__q"), 2).cast("double").alias("q75"),
-                F.col(f"{c}__max").alias("max"),
-            )
-            for c in columns
-        ]
-    )
-    return stats.select(F.col(by).cast("int").alias(by), F.explode(cells).alias("s")).select(by, "s.*")
+    entries = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns])
+    long = rows.select(F.col(by).cast("int").alias(by), F.explode(entries).alias("e")).select(by, "e.column", "e.value")
+    long = long.where(F.col("value").isNotNull())
+    moments = [
+        F.count("value").alias("count"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    ]
+    out_cols = [by, "column", "count", "mean", "std", "min", "q25", "q50", "q75", "max"]
+    if approx:
+        q = F.percentile_approx("value", list(QUARTILES), PERCENTILE_ACCURACY)
+        stats = long.groupBy(by, "column").agg(*moments, q.alias("q"))
+        return stats.select(
+            by, "column", "count", "mean", "std", "min",
+            *[F.get(F.col("q"), i).alias(n) for i, n in enumerate(("q25", "q50", "q75"))], "max",
+        ).select(*out_cols)
+
+    long = materialise(long, "describe")
+    stats = long.groupBy(by, "column").agg(*moments).collect()
+    wanted, bounds, positions = {}, {}, {}
+    for s in stats:
+        key = (s[by], s["column"])
+        n = s["count"]
+        pos = [p * (n - 1) for p in QUARTILES]
+        positions[key] = pos
+        wanted[key] = sorted({int(x // 1) for x in pos} | {int(-(-x // 1)) for x in pos})
+        bounds[key] = (s["min"], s["max"])
+    found = order_statistics(long, [by, "column"], "value", wanted, bounds)
+    result = []
+    for s in stats:
+        key = (s[by], s["column"])
+        quartiles = []
+        for x in positions[key]:
+            k0, k1 = int(x // 1), int(-(-x // 1))
+            a, b = found[(*key, k0)], found[(*key, k1)]
+            quartiles.append(a + (x - k0) * (b - a))
+        result.append((s[by], s["column"], s["count"], s["mean"], s["std"], s["min"], *quartiles, s["max"]))
+    schema = f"{by} int, column string, count bigint, mean double, std double, min double, q25 double, q50 double, q75 double, max double"
+    return rows.sparkSession.createDataFrame(result, schema)

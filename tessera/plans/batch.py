@@ -3,8 +3,8 @@
 Each function takes ``(spark, folder)``, reads its input tables from
 ``folder`` and returns its result as a DataFrame. Jobs whose product is a text
 file write it into a fresh run folder under the session's checkpoint root
-(``spark.checkpoint.dir``); their result is checkpointed once first, so writing
-the text and returning the rows do not compute it twice.
+(``spark.checkpoint.dir``); their result is written there once first, so
+writing the text and returning the rows do not compute it twice.
 
 The ``run_*`` functions are the same jobs with explicit input DataFrames and
 output paths, for use outside a data folder layout.
@@ -21,7 +21,7 @@ from tessera.functions.tokens import STOP_WORDS, python_kept_words
 from tessera.operators import linalg, measurements, udf, words
 from tessera.operators.joins import books_with_authors as join_books_with_authors
 from tessera.operators.linalg import solve_normal_equations
-from tessera.session import new_run_dir
+from tessera.session import materialise, new_run_dir
 from tessera.sources.tables import read_table
 from tessera.sources.text import write_delimited
 
@@ -30,8 +30,8 @@ DEFAULT_REDUCE_PARTITIONS = 8
 
 
 def _materialise_and_write(result: DataFrame, path: str, columns) -> DataFrame:
-    """Checkpoint ``result`` in the shared checkpoint folder, write it as text lines, return it."""
-    stored = result.checkpoint(eager=True)
+    """Write ``result`` once to the shared checkpoint folder, write it as text lines, return it."""
+    stored = materialise(result, "result")
     write_delimited(stored, path, columns)
     return stored
 

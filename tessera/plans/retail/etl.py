@@ -78,11 +78,20 @@ def clean_sales(raw: DataFrame) -> DataFrame:
 @dataclass(frozen=True)
 class NumberedSales:
     """Raw lines with ``id`` (position in the raw file) and ``clean_rank``
-    (position among clean lines, null for unusable lines)."""
+    (position among clean lines, null for unusable lines).
+
+    ``totals`` holds the raw and clean line counts, computed on first use."""
 
     lines: DataFrame
-    n_raw: int
-    n_clean: int
+    totals: object
+
+    @property
+    def n_raw(self) -> int:
+        return self.totals["id"]
+
+    @property
+    def n_clean(self) -> int:
+        return self.totals["clean_rank"]
 
     def cut(self, pct: int) -> int:
         """Number of clean lines kept at ``pct`` percent."""
@@ -117,11 +126,11 @@ def number_lines(raw: DataFrame, buckets: int | None = None, carry: bool = True)
     positions = {"id": None, "clean_rank": is_clean()}
     if carry:
         lines, totals = assign_positions(raw, "line_no", positions, buckets=buckets)
-        return NumberedSales(lines, totals["id"], totals["clean_rank"])
+        return NumberedSales(lines, totals)
     narrow = raw.select("line_no", is_clean().alias("_clean"))
     ids, totals = assign_positions(narrow, "line_no", {"id": None, "clean_rank": F.col("_clean")}, buckets=buckets)
     lines = raw.join(ids.drop("_clean"), "line_no")
-    return NumberedSales(lines, totals["id"], totals["clean_rank"])
+    return NumberedSales(lines, totals)
 
 
 def invoice_fact(lines: DataFrame, by: list[str] | None = None) -> DataFrame:

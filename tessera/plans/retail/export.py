@@ -7,8 +7,8 @@
   rollups per percentage.
 * ``load_keyed`` upserts a wide export and its rollups into keyed tables.
 
-The numbered sales lines feed several writes, so they are checkpointed once in
-the shared checkpoint folder instead of being recomputed by every write.
+The numbered sales lines feed several writes, so they are written once to the
+shared checkpoint folder instead of being recomputed by every write.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import profile
 from tessera.plans.retail import etl
+from tessera.session import materialise
 from tessera.sources.csv import read_csv, write_csv
 from tessera.sources.keyed import KeyedTable
 
@@ -55,8 +56,8 @@ PRODUCT_KEY = ["product_code"]
 
 
 def checkpointed(numbered: etl.NumberedSales) -> etl.NumberedSales:
-    """The same numbered lines, materialised once in the checkpoint folder."""
-    return etl.NumberedSales(numbered.lines.checkpoint(eager=True), numbered.n_raw, numbered.n_clean)
+    """The same numbered lines, written once to the shared checkpoint folder and read back."""
+    return etl.NumberedSales(materialise(numbered.lines, "numbered_sales"), numbered.totals)
 
 
 def _cuts(numbered: etl.NumberedSales, percentages) -> dict[int, int]:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that the jobs are designed around: adaptive execution re-plans
 # joins from runtime sizes (broadcasting a side only when it is measured to be
@@ -50,3 +50,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/tessera-runs/{job}/{uuid.uuid4().hex}"
+
+
+def materialise(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as Parquet under a fresh run folder and return it read back.
+
+    Cuts the lineage of a result that several later steps read, so a lost
+    executor or a second action rereads files instead of recomputing the plan.
+    (``DataFrame.checkpoint`` computes an unpersisted plan twice: once to count
+    and once to save.)
+    """
+    path = new_run_dir(df.sparkSession, job) + "/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

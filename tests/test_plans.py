@@ -63,7 +63,11 @@ def test_scans_read_only_needed_columns(spark, sf0001):
 def test_line_numbering_is_partitioned_by_bucket(spark, sf0001):
     plan = plan_of(retail.assign_line_id(spark, sf0001))
     assert "hashpartitioning(_pos_bucket" in plan
-    assert "SinglePartition" not in plan
+    lines = plan.splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            # Only the per-bucket counts (one row per bucket) meet in one partition.
+            assert "HashAggregate(keys=[_pos_bucket" in lines[i + 1]
 
 
 def test_top_customers_uses_a_bounded_top_k(spark, sf0001):

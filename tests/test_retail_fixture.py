@@ -62,7 +62,7 @@ def test_ids_ignore_gaps_in_line_numbers(spark):
     out, totals = assign_positions(df, "line_no", {"id": None}, buckets=4)
     got = sorted((r.line_no, r.id) for r in out.collect())
     assert got == [(n * 7 + 3, n) for n in range(50)]
-    assert totals == {"id": 50}
+    assert totals.as_dict() == {"id": 50}
 
 
 def test_prefix_at_40_percent(numbered):
