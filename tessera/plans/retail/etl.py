@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import stand_in_int
+from tessera.operators.joins import salted_join
 from tessera.operators.ordering import assign_positions
 
 # Fields that a usable sales line must have.
@@ -213,9 +214,11 @@ def customer_invoice(invoice: DataFrame, customer: DataFrame, product: DataFrame
     """The denormalised customer-invoice table: fact rows with customer and product attributes.
 
     Adds ``invoice_total = quantity * unit_price`` (the product's highest price).
-    Both joins are inner equi-joins on the dimension keys; the runtime plan
-    broadcasts a dimension when it is measured small and otherwise shuffles,
-    splitting the partition of a hot customer.
+    Both joins are inner equi-joins on the dimension keys. The customer join is
+    salted (:func:`tessera.operators.joins.salted_join`) so that a customer
+    holding a large share of all lines is spread over several tasks; the
+    product table, one row per code, is broadcast by the runtime plan when its
+    measured size allows.
     """
     by = by or []
     inv = invoice.select(
@@ -242,7 +245,8 @@ def customer_invoice(invoice: DataFrame, customer: DataFrame, product: DataFrame
         F.col("description").alias("product_description"),
         F.col("unit_price").alias("product_unit_price"),
     )
-    wide = inv.join(cust, [*by, "customer_id"], "inner").join(prod, [*by, "product_code"], "inner")
+    wide = salted_join(inv, cust, [*by, "customer_id"], "inner", spread_by=["invoice_id"])
+    wide = wide.join(prod, [*by, "product_code"], "inner")
     wide = wide.withColumn("invoice_total", F.col("product_quantity") * F.col("product_unit_price"))
     return wide.select(*by, *WIDE_COLUMNS)
 
