@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.plans.retail import etl, export, queries
+from tessera.plans.retail import etl, export, queries, reports
 from tessera.session import new_run_dir
 from tessera.sources.csv import read_csv, write_csv
 from tessera.sources.tables import read_table
@@ -240,3 +240,20 @@ def retail_keyed_load(spark: SparkSession, folder: str) -> DataFrame:
     for pct in (20, 100):
         export.load_keyed(tables, export.read_wide_export(spark, paths, pct))
     return tables["product_revenue"].read()
+
+
+# ---------------------------------------------------------------- further reports
+
+
+def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
+    s = star(spark, folder, with_ids=False)
+    return reports.customer_rfm(s.invoice, s.product, clean_sales(spark, folder))
+
+
+def monthly_revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    s = star(spark, folder, with_ids=False)
+    return reports.monthly_revenue_by_country(s.invoice, s.customer, s.product)
+
+
+def cancellations_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.cancellations_by_product(raw_sales(spark, folder))

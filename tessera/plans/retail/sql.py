@@ -274,3 +274,28 @@ FROM wide_all WHERE product_description IS NOT NULL GROUP BY product_code, produ
 """
 
 STORED_WIDE_SQL = RETAIL_BASE_SQL + "SELECT * FROM wide"
+
+CUSTOMER_RFM_SQL = RETAIL_BASE_SQL + """
+, inv AS (
+  SELECT CAST(customer_id AS INTEGER) AS customer_id, count(DISTINCT invoice) AS invoices FROM clean GROUP BY 1
+)
+SELECT i.customer_id, max(i.invoice_date) AS last_purchase, inv.invoices, count(*) AS lines,
+       sum(i.quantity * p.unit_price) AS spend
+FROM invoice i JOIN product p ON p.code = i.product_code JOIN inv ON inv.customer_id = i.customer_id
+GROUP BY i.customer_id, inv.invoices
+"""
+
+MONTHLY_REVENUE_BY_COUNTRY_SQL = RETAIL_BASE_SQL + """
+SELECT CAST(date_trunc('month', invoice_date) AS DATE) AS month, customer_country AS country,
+       sum(invoice_total) AS revenue, count(*) AS lines
+FROM wide GROUP BY 1, 2
+"""
+
+CANCELLATIONS_BY_PRODUCT_SQL = """
+SELECT stock_code, count(*) AS lines,
+  CAST(sum(CASE WHEN coalesce(starts_with(invoice, 'C'), false) THEN 1 ELSE 0 END) AS BIGINT) AS cancelled_lines,
+  CAST(coalesce(sum(CASE WHEN coalesce(starts_with(invoice, 'C'), false) THEN abs(quantity) END), 0) AS BIGINT)
+    AS cancelled_units,
+  sum(CASE WHEN coalesce(starts_with(invoice, 'C'), false) THEN 1 ELSE 0 END) / count(*) AS cancellation_rate
+FROM retail_lines WHERE stock_code IS NOT NULL GROUP BY stock_code
+"""

@@ -44,6 +44,9 @@ CASES = [
     (retail.retail_star_export, retail_sql.RETAIL_STAR_EXPORT_SQL, False),
     (retail.retail_wide_export, retail_sql.RETAIL_WIDE_EXPORT_SQL, False),
     (retail.retail_keyed_load, retail_sql.RETAIL_KEYED_LOAD_SQL, False),
+    (retail.customer_rfm, retail_sql.CUSTOMER_RFM_SQL, False),
+    (retail.monthly_revenue_by_country, retail_sql.MONTHLY_REVENUE_BY_COUNTRY_SQL, False),
+    (retail.cancellations_by_product, retail_sql.CANCELLATIONS_BY_PRODUCT_SQL, False),
     (batch.parse_reading_lines, batch_sql.PARSE_READING_LINES_SQL, False),
     (batch.monthly_average_temperature, batch_sql.MONTHLY_AVERAGE_TEMPERATURE_SQL, False),
     (batch.books_with_authors, batch_sql.BOOKS_WITH_AUTHORS_SQL, False),
