@@ -29,7 +29,6 @@ HLL_LG_K = 14
 PERCENTILE_ACCURACY = 10_000
 # Quartiles reported by the summary statistics.
 QUARTILES = (0.25, 0.5, 0.75)
-STAT_NAMES = ("count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
 def _cut_flags(rank: Column, cuts: dict[int, int]) -> list[Column]:

@@ -49,19 +49,6 @@ HOUSE_NUMBER_RANGE = (1, 1000)
 # Domain of the generated email addresses.
 EMAIL_DOMAIN = "@gmail.com"
 
-RAW_COLUMNS = (
-    "line_no",
-    "invoice",
-    "stock_code",
-    "description",
-    "quantity",
-    "invoice_date",
-    "price",
-    "customer_id",
-    "country",
-)
-
-
 def is_clean() -> Column:
     """True for lines the star schema can use."""
     present = [F.col(c).isNotNull() for c in REQUIRED_FIELDS]

@@ -108,6 +108,15 @@ def export_star(numbered: etl.NumberedSales, out: str, percentages=etl.PERCENTAG
     return paths
 
 
+def read_star_export(spark: SparkSession, paths: StarExport, pct: int) -> dict[str, DataFrame]:
+    """The invoice, product and customer tables of one percentage, read with their declared types."""
+    return {
+        "invoice": read_csv(spark, f"{paths.invoice}/pct={pct}", INVOICE_SCHEMA),
+        "product": read_csv(spark, f"{paths.product}/pct={pct}", PRODUCT_SCHEMA),
+        "customer": read_csv(spark, f"{paths.customer}/pct={pct}", CUSTOMER_SCHEMA),
+    }
+
+
 def read_star_invoice(spark: SparkSession, path: str) -> DataFrame:
     """The exported invoice tables, with their ``pct``."""
     df = read_csv(spark, path, INVOICE_SCHEMA + ", pct int")

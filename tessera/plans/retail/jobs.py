@@ -49,11 +49,6 @@ def wide(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
     return etl.stored_wide(etl.wide_table(star(spark, folder, with_ids)))
 
 
-def all_lines_wide(spark: SparkSession, folder: str, with_ids: bool = False) -> DataFrame:
-    """The wide table over all clean lines, undated lines included (the rollups' input)."""
-    return etl.wide_table(star(spark, folder, with_ids))
-
-
 # ---------------------------------------------------------------- ETL steps
 
 

@@ -30,7 +30,6 @@ DEFAULT_TO = dt.datetime(2023, 11, 8, 0, 0, 0)
 # Size of the top-customers report.
 TOP_CUSTOMERS = 100
 
-_DETAIL = ("customer_id", "invoice_id", "invoice_date", "product_code", "description", "quantity", "unit_price")
 _WIDE_DETAIL = (
     "customer_id",
     "invoice_id",

@@ -227,3 +227,10 @@ def test_word_count_keeps_hot_word_partial(spark):
     plan = words.filtered_word_count(_lines(spark, TEXT))._jdf.queryExecution().executedPlan().toString()
     assert "partial_count" in plan
     assert F is not None
+
+
+def test_jvm_word_rows_equal_the_user_function(spark):
+    lines = _lines(spark, TEXT + ["ΛΌΓΟΣ to, the,"])
+    jvm = sorted(tuple(r) for r in words.word_occurrences(lines, keep=("line_no",)).collect())
+    python = sorted((r.line_no, r.position, r.word) for r in udf.flat_map(lines, batch.word_rows, "position int, word string, value bigint", keep=("line_no",)).collect())
+    assert jvm == python

@@ -184,3 +184,13 @@ def test_profile_cut_boundaries(spark):
 
     got = {r.pct: r.vals for r in profile.distinct_counts(df, "r", {"vals": F.col("v")}, {}, {50: 5, 10: 1}).collect()}
     assert got == {50: 3, 10: 1}
+
+
+def test_star_export_reads_back_with_declared_types(spark, numbered, scratch):
+    paths = export.export_star(numbered, scratch + "/star", percentages=(40, 100))
+    back = export.read_star_export(spark, paths, 100)
+    star = etl.star_tables(numbered.kept(100))
+    for name in ("invoice", "product", "customer"):
+        assert sorted(back[name].collect()) == sorted(getattr(star, name).collect())
+    counts = {r.pct: r.ids for r in spark.read.option("header", True).csv(paths.distinct_counts).collect()}
+    assert counts == {"40": "2", "100": "5"}
