@@ -24,6 +24,7 @@ in one pass (``by=["pct"]``).
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -134,18 +135,35 @@ def invoice_fact(lines: DataFrame, by: list[str] | None = None) -> DataFrame:
     )
 
 
+# Line numbers are below 2**63 < LINE_SPAN, so (price, line) pairs pack into one decimal(38,0).
+LINE_SPAN = 10**19
+
+
 def product_dim(lines: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Per stock code: the highest price and the description of the line with it.
 
-    ``max(struct(price, -line_no, description))`` picks the highest price and,
-    among equal prices, the smallest line_no; it aggregates partially before the
-    shuffle, so a heavily sold code costs no more than any other.
+    The winning line is the one with the highest price and, among equal prices,
+    the smallest line_no. Both are packed into one decimal key (price in
+    thousandths times ``LINE_SPAN`` plus ``LINE_SPAN - 1 - line_no``) whose
+    maximum a hash aggregation finds with partial aggregation before the
+    shuffle, so a heavily sold code costs no more than any other and no input
+    partition is sorted. The winner's description is then looked up by
+    (code, line_no) against that one-row-per-code result.
     """
     by = by or []
-    best = F.max(F.struct(F.col("price"), (-F.col("line_no")).alias("neg_line"), F.col("description"))).alias("best")
-    return lines.groupBy(*by, F.col("stock_code").alias("code")).agg(best).select(
-        *by, "code", F.col("best.description").alias("description"), F.col("best.price").alias("unit_price")
+    span = F.lit(Decimal(LINE_SPAN)).cast("decimal(38,0)")
+    last = F.lit(Decimal(LINE_SPAN - 1)).cast("decimal(38,0)")
+    price_units = (F.col("price") * 1000).cast("decimal(38,0)")
+    key = (price_units * span + (last - F.col("line_no").cast("decimal(38,0)"))).cast("decimal(38,0)")
+    best = lines.groupBy(*by, F.col("stock_code").alias("code")).agg(F.max(key).alias("_key"))
+    winners = best.select(
+        *by,
+        "code",
+        (last - F.pmod(F.col("_key"), span)).cast("long").alias("_line"),
+        ((F.col("_key") - F.pmod(F.col("_key"), span)) / span / 1000).cast("decimal(12,3)").alias("unit_price"),
     )
+    described = lines.select(*by, F.col("stock_code").alias("code"), F.col("line_no").alias("_line"), "description")
+    return winners.join(described, [*by, "code", "_line"], "left").select(*by, "code", "description", "unit_price")
 
 
 def stand_in_attributes(id_col: Column, seed: int = DEFAULT_SEED) -> list[Column]:

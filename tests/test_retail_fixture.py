@@ -194,3 +194,20 @@ def test_star_export_reads_back_with_declared_types(spark, numbered, scratch):
         assert sorted(back[name].collect()) == sorted(getattr(star, name).collect())
     counts = {r.pct: r.ids for r in spark.read.option("header", True).csv(paths.distinct_counts).collect()}
     assert counts == {"40": "2", "100": "5"}
+
+
+def test_product_price_ties_go_to_the_smallest_line(spark):
+    rows = [
+        (9, "1", "X", "LATER", 1, ts("2022-01-01 00:00:00"), D("5.000"), 1.0, "A"),
+        (3, "1", "X", "EARLIER", 1, ts("2022-01-01 00:00:00"), D("5.000"), 1.0, "A"),
+        (5, "1", "X", "CHEAPER", 1, ts("2022-01-01 00:00:00"), D("4.999"), 1.0, "A"),
+        (2, "1", "Y", None, 1, ts("2022-01-01 00:00:00"), D("123456789.999"), 1.0, "A"),
+        (8, "1", "Y", "LOWER", 1, ts("2022-01-01 00:00:00"), D("0.001"), 1.0, "A"),
+    ]
+    got = sorted(tuple(r) for r in etl.product_dim(spark.createDataFrame(rows, RAW_SCHEMA)).collect())
+    assert got == [("X", "EARLIER", D("5.000")), ("Y", None, D("123456789.999"))]
+
+
+def test_product_dim_is_hash_aggregated(spark, raw):
+    plan = etl.product_dim(etl.clean_sales(raw))._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and "HashAggregate" in plan
