@@ -123,8 +123,9 @@ def order_statistics(
     """
     spark = values.sparkSession
     key_types = [values.schema[k].dataType.simpleString() for k in keys]
-    schema = ", ".join([*(f"{k} {t}" for k, t in zip(keys, key_types)), "_rank long", "_lo double", "_hi double"])
+    schema = ", ".join([*(f"{k} {t}" for k, t in zip(keys, key_types)), "_bid long", "_lo double", "_hi double"])
     v = F.col(value_col)
+    # target (*key, rank) -> (lo, hi, values of the group below lo)
     open_: dict[tuple, tuple[float, float, int]] = {}
     for key, ranks in wanted.items():
         lo, hi = bounds[key]
@@ -133,10 +134,15 @@ def order_statistics(
     done: dict[tuple, float] = {}
     fetch: dict[tuple, tuple[float, float, int]] = {}
 
-    def candidates(targets: dict[tuple, tuple[float, float, int]]) -> DataFrame:
-        rows = [(*t[:-1], t[-1], lo, hi) for t, (lo, hi, _) in targets.items()]
+    def brackets(targets: dict[tuple, tuple[float, float, int]]) -> tuple[DataFrame, dict[tuple, int]]:
+        """One row per distinct (group, lo, hi): ranks sharing a bracket share one pass over it."""
+        ids: dict[tuple, int] = {}
+        for t, (lo, hi, _) in targets.items():
+            ids.setdefault((*t[:-1], lo, hi), len(ids))
+        rows = [(*b[:-2], i, b[-2], b[-1]) for b, i in ids.items()]
         table = spark.createDataFrame(rows, schema)
-        return values.join(F.broadcast(table), keys).where((v >= F.col("_lo")) & (v <= F.col("_hi")))
+        inside = values.join(F.broadcast(table), keys).where((v >= F.col("_lo")) & (v <= F.col("_hi")))
+        return inside, {t: ids[(*t[:-1], lo, hi)] for t, (lo, hi, _) in targets.items()}
 
     passes = 0
     while open_:
@@ -144,22 +150,24 @@ def order_statistics(
         if passes > MAX_PASSES:
             fetch.update(open_)
             break
+        inside, bracket_of = brackets(open_)
         width = F.col("_hi") - F.col("_lo")
         bucket = F.when(width > 0, F.least(F.floor((v - F.col("_lo")) / width * HISTOGRAM_BUCKETS), F.lit(HISTOGRAM_BUCKETS - 1))).otherwise(0)
         hist = (
-            candidates(open_)
-            .groupBy(*keys, "_rank", bucket.alias("_b"))
+            inside.groupBy("_bid", bucket.alias("_b"))
             .agg(F.count("*").alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi"))
             .collect()
         )
-        by_target: dict[tuple, list] = {}
+        by_bracket: dict[int, list] = {}
         for row in hist:
-            by_target.setdefault((*[row[k] for k in keys], row["_rank"]), []).append(row)
+            by_bracket.setdefault(row["_bid"], []).append(row)
+        for rows in by_bracket.values():
+            rows.sort(key=lambda r: r["_b"])
         still_open = {}
         for target, (lo, hi, below) in open_.items():
             need = target[-1] - below
             seen = 0
-            for row in sorted(by_target.get(target, []), key=lambda r: r["_b"]):
+            for row in by_bracket.get(bracket_of[target], []):
                 if seen + row["n"] > need:
                     if row["lo"] == row["hi"]:
                         done[target] = float(row["lo"])
@@ -174,12 +182,14 @@ def order_statistics(
         open_ = still_open
 
     if fetch:
-        rows = candidates(fetch).select(*keys, "_rank", v.alias("_v")).collect()
-        picked: dict[tuple, list[float]] = {}
-        for row in rows:
-            picked.setdefault((*[row[k] for k in keys], row["_rank"]), []).append(row["_v"])
+        inside, bracket_of = brackets(fetch)
+        picked: dict[int, list[float]] = {}
+        for row in inside.select("_bid", v.alias("_v")).collect():
+            picked.setdefault(row["_bid"], []).append(row["_v"])
+        for values_ in picked.values():
+            values_.sort()
         for target, (_, _, below) in fetch.items():
-            done[target] = float(sorted(picked[target])[target[-1] - below])
+            done[target] = float(picked[bracket_of[target]][target[-1] - below])
     return done
 
 
@@ -188,12 +198,16 @@ def describe(rows: DataFrame, columns: list[str], by: str = "pct", approx: bool
 
     Exact quartiles interpolate linearly between the order statistics at
     positions floor and ceil of p * (count - 1), found by
-    :func:`order_statistics` over the values checkpointed once in long form
-    (one row per group, column and value). With ``approx`` they come from
-    ``percentile_approx`` in the same single aggregation as the moments.
+    :func:`order_statistics` over the rows, written once and read again by
+    each pass. With ``approx`` they come from ``percentile_approx`` in the same
+    single aggregation as the moments.
     """
-    entries = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns])
-    long = rows.select(F.col(by).cast("int").alias(by), F.explode(entries).alias("e")).select(by, "e.column", "e.value")
+    narrow = rows.select(F.col(by).cast("int").alias(by), *[F.col(c).cast("double").alias(c) for c in columns])
+    if not approx:
+        # The exact quartiles read the values several times: write the narrow rows once.
+        narrow = materialise(narrow, "describe")
+    entries = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns])
+    long = narrow.select(by, F.explode(entries).alias("e")).select(by, "e.column", "e.value")
     long = long.where(F.col("value").isNotNull())
     moments = [
         F.count("value").alias("count"),
@@ -211,7 +225,6 @@ def describe(rows: DataFrame, columns: list[str], by: str = "pct", approx: bool
             *[F.get(F.col("q"), i).alias(n) for i, n in enumerate(("q25", "q50", "q75"))], "max",
         ).select(*out_cols)
 
-    long = materialise(long, "describe")
     stats = long.groupBy(by, "column").agg(*moments).collect()
     wanted, bounds, positions = {}, {}, {}
     for s in stats:
