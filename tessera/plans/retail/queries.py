@@ -61,7 +61,9 @@ def default_invoice_id_star(invoice: DataFrame, customer_id: int = DEFAULT_CUSTO
 def invoice_email_star(invoice: DataFrame, customer: DataFrame, invoice_id: int | None = None) -> DataFrame:
     """Email of the customer who bought invoice line ``invoice_id``."""
     if invoice_id is None:
-        lines = invoice.join(default_invoice_id_star(invoice), "id")
+        # The default line belongs to the default customer, so only its lines need joining.
+        own = invoice.where(F.col("customer_id") == DEFAULT_CUSTOMER)
+        lines = own.join(default_invoice_id_star(invoice), "id")
     else:
         lines = invoice.where(F.col("id") == invoice_id)
     return lines.join(customer, lines.customer_id == customer.id).select(customer.email)
@@ -201,7 +203,8 @@ def default_invoice_id_wide(wide: DataFrame, customer_id: int = DEFAULT_CUSTOMER
 def invoice_email_wide(wide: DataFrame, invoice_id: int | None = None) -> DataFrame:
     """Email of the customer of invoice line ``invoice_id``, by scanning the wide table."""
     if invoice_id is None:
-        rows = wide.join(default_invoice_id_wide(wide), "invoice_id")
+        own = wide.where(F.col("customer_id") == DEFAULT_CUSTOMER)
+        rows = own.join(default_invoice_id_wide(wide), "invoice_id")
     else:
         rows = wide.where(F.col("invoice_id") == invoice_id)
     return rows.select("customer_email")
