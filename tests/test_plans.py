@@ -57,7 +57,8 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     schemas = read_schemas(plan_of(retail.top_customers_star(spark, sf0001)))
     assert schemas and all("invoice_date" not in s for s in schemas)
     schemas = read_schemas(plan_of(retail.daily_revenue(spark, sf0001)))
-    assert schemas and all("line_no" not in s or "description" in s for s in schemas)
+    fact_side = [s for s in schemas if "invoice_date" in s]
+    assert fact_side and all("line_no" not in s and "description" not in s for s in fact_side)
 
 
 def test_line_numbering_is_partitioned_by_bucket(spark, sf0001):
