@@ -179,11 +179,19 @@ def stand_in_attributes(id_col: Column, seed: int = DEFAULT_SEED) -> list[Column
     ]
 
 
-def customer_dim(lines: DataFrame, by: list[str] | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Per customer: the country of its first line (by line_no) and stand-in attributes."""
+def customer_dim(
+    lines: DataFrame, by: list[str] | None = None, seed: int = DEFAULT_SEED, line_counts: bool = False
+) -> DataFrame:
+    """Per customer: the country of its first line (by line_no) and stand-in attributes.
+
+    With ``line_counts`` the table also carries ``n_lines``, the customer's
+    number of lines, counted in the same aggregation; joins use it to spread
+    customers holding many lines.
+    """
     by = by or []
     first = F.min(F.struct(F.col("line_no"), F.col("country"))).alias("first")
-    per_customer = lines.groupBy(*by, F.col("customer_id").cast("int").alias("id")).agg(first)
+    aggs = [first, F.count("*").alias("n_lines")] if line_counts else [first]
+    per_customer = lines.groupBy(*by, F.col("customer_id").cast("int").alias("id")).agg(*aggs)
     attrs = stand_in_attributes(F.col("id"), seed)
     return per_customer.select(
         *by,
@@ -194,6 +202,7 @@ def customer_dim(lines: DataFrame, by: list[str] | None = None, seed: int = DEFA
         attrs[2],
         attrs[3],
         attrs[4],
+        *(["n_lines"] if line_counts else []),
     )
 
 
@@ -250,7 +259,10 @@ def customer_invoice(invoice: DataFrame, customer: DataFrame, product: DataFrame
         F.col("description").alias("product_description"),
         F.col("unit_price").alias("product_unit_price"),
     )
-    wide = salted_join(inv, cust, [*by, "customer_id"], "inner", spread_by=["invoice_id"])
+    counts = None
+    if "n_lines" in customer.columns:
+        counts = customer.select(*by, F.col("id").alias("customer_id"), F.col("n_lines").alias("n"))
+    wide = salted_join(inv, cust, [*by, "customer_id"], "inner", spread_by=["invoice_id"], counts=counts)
     wide = wide.join(prod, [*by, "product_code"], "inner")
     wide = wide.withColumn("invoice_total", F.col("product_quantity") * F.col("product_unit_price"))
     return wide.select(*by, *WIDE_COLUMNS)
@@ -329,6 +341,8 @@ def product_totals_from_star(invoice: DataFrame, product: DataFrame, by: list[st
 
 @dataclass(frozen=True)
 class Star:
+    """Invoice facts and the product and customer tables (the latter may carry ``n_lines``)."""
+
     invoice: DataFrame
     customer: DataFrame
     product: DataFrame
@@ -336,7 +350,7 @@ class Star:
 
 def star_tables(lines: DataFrame, by: list[str] | None = None, seed: int = DEFAULT_SEED) -> Star:
     """Invoice, customer and product tables over ``lines`` (clean, numbered lines)."""
-    return Star(invoice_fact(lines, by), customer_dim(lines, by, seed), product_dim(lines, by))
+    return Star(invoice_fact(lines, by), customer_dim(lines, by, seed, line_counts=True), product_dim(lines, by))
 
 
 def wide_table(star: Star, by: list[str] | None = None) -> DataFrame:

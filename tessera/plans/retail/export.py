@@ -102,7 +102,7 @@ def export_star(numbered: etl.NumberedSales, out: str, percentages=etl.PERCENTAG
     paths = StarExport(*(f"{out}/{name}" for name in ("invoice", "product", "customer", "distinct_counts", "describe")))
     write_csv(star.invoice, paths.invoice, partition_by=["pct"])
     write_csv(star.product, paths.product, partition_by=["pct"])
-    write_csv(star.customer, paths.customer, partition_by=["pct"])
+    write_csv(star.customer.drop("n_lines"), paths.customer, partition_by=["pct"])
     write_csv(distinct_counts(numbered, percentages), paths.distinct_counts)
     write_csv(describe_table(numbered, percentages), paths.describe)
     return paths

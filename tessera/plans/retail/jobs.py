@@ -41,7 +41,7 @@ def star(spark: SparkSession, folder: str, with_ids: bool = True) -> etl.Star:
     """
     clean = etl.clean_sales(raw_sales(spark, folder))
     facts = _clean_lines(spark, folder, with_ids)
-    return etl.Star(etl.invoice_fact(facts), etl.customer_dim(clean), etl.product_dim(clean))
+    return etl.Star(etl.invoice_fact(facts), etl.customer_dim(clean, line_counts=True), etl.product_dim(clean))
 
 
 def wide(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:

@@ -191,7 +191,7 @@ def test_star_export_reads_back_with_declared_types(spark, numbered, scratch):
     back = export.read_star_export(spark, paths, 100)
     star = etl.star_tables(numbered.kept(100))
     for name in ("invoice", "product", "customer"):
-        assert sorted(back[name].collect()) == sorted(getattr(star, name).collect())
+        assert sorted(back[name].collect()) == sorted(getattr(star, name).drop("n_lines").collect())
     counts = {r.pct: r.ids for r in spark.read.option("header", True).csv(paths.distinct_counts).collect()}
     assert counts == {"40": "2", "100": "5"}
 
