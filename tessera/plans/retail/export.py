@@ -60,6 +60,11 @@ def checkpointed(numbered: etl.NumberedSales) -> etl.NumberedSales:
     return etl.NumberedSales(materialise(numbered.lines, "numbered_sales"), numbered.totals)
 
 
+def _stored_dimensions(star: etl.Star) -> etl.Star:
+    """The star with its dimension tables written once, since several outputs join them."""
+    return etl.Star(star.invoice, materialise(star.customer, "customer_dim"), materialise(star.product, "product_dim"))
+
+
 def _cuts(numbered: etl.NumberedSales, percentages) -> dict[int, int]:
     return {p: numbered.cut(p) for p in percentages}
 
@@ -98,7 +103,7 @@ class StarExport:
 def export_star(numbered: etl.NumberedSales, out: str, percentages=etl.PERCENTAGES) -> StarExport:
     """Write the star tables and the cut reports of every percentage as CSV under ``out``."""
     kept = numbered.kept_by_pct(percentages)
-    star = etl.star_tables(kept, by=["pct"])
+    star = _stored_dimensions(etl.star_tables(kept, by=["pct"]))
     paths = StarExport(*(f"{out}/{name}" for name in ("invoice", "product", "customer", "distinct_counts", "describe")))
     write_csv(star.invoice, paths.invoice, partition_by=["pct"])
     write_csv(star.product, paths.product, partition_by=["pct"])
@@ -135,7 +140,7 @@ def export_wide(numbered: etl.NumberedSales, out: str, percentages=etl.PERCENTAG
     """Write the customer-invoice table and its rollups of every percentage as CSV under ``out``."""
     kept = numbered.kept_by_pct(percentages)
     by = ["pct"]
-    star = etl.star_tables(kept, by=by)
+    star = _stored_dimensions(etl.star_tables(kept, by=by))
     wide = etl.wide_table(star, by=by)
     totals = etl.product_totals_from_star(star.invoice, star.product, by)
     paths = WideExport(*(f"{out}/{n}" for n in ("customer_invoice", "daily_revenue", "product_revenue", "product_sale_counts")))

@@ -19,10 +19,11 @@ rows with the same key are reduced to one: the one with the greatest
 
 One writer at a time is assumed per table.
 
-Each version is laid out by ``cluster_by``: range-partitioned and sorted, so
-rows of one partition key sit together in few files whose Parquet statistics
-let a filter on the key skip the rest, and a key holding many rows is spread
-over several files rather than one.
+A table created with ``cluster_by`` lays each version out range-partitioned
+and sorted by those columns, so rows of one partition key sit together in few
+files whose Parquet statistics let a filter on the key skip the rest, and a
+key holding many rows is spread over several files rather than one. Small
+tables (rollups) skip that layout and its sampling pass.
 """
 
 from __future__ import annotations
@@ -56,7 +57,7 @@ class KeyedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
-        self.cluster_by = list(cluster_by or key)
+        self.cluster_by = list(cluster_by) if cluster_by else None
         self.null_keys = null_keys
 
     # ------------------------------------------------------------ versions
@@ -121,7 +122,9 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, number: int) -> str:
         target = f"{self.path}/version-{number:010d}-{uuid.uuid4().hex}"
-        laid_out = rows.repartitionByRange(*self.cluster_by).sortWithinPartitions(*self.cluster_by)
+        laid_out = rows
+        if self.cluster_by:
+            laid_out = rows.repartitionByRange(*self.cluster_by).sortWithinPartitions(*self.cluster_by)
         laid_out.write.parquet(target)
         return target
 
