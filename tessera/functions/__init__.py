@@ -1,0 +1 @@
+"""Column expressions shared by several operators: word tokens, strict parsing, hashed stand-ins."""

@@ -1,0 +1 @@
+"""Reusable DataFrame operators: positions, words, readings, joins, linear algebra, profiles, user map/reduce."""
