@@ -79,9 +79,13 @@ def assign_positions(
     names = list(positions)
     flags = {name: (F.lit(True) if pred is None else F.coalesce(pred, F.lit(False))) for name, pred in positions.items()}
 
-    with_key = df.withColumn("_pos_key", F.col(order_col).cast("double"))
-    bucketed = Bucketizer(splits=splits, inputCol="_pos_key", outputCol=_BUCKET).transform(with_key).drop("_pos_key")
-    bucketed = bucketed.withColumn(_BUCKET, F.col(_BUCKET).cast("int"))
+    if len(splits) > 2:
+        with_key = df.withColumn("_pos_key", F.col(order_col).cast("double"))
+        bucketed = Bucketizer(splits=splits, inputCol="_pos_key", outputCol=_BUCKET).transform(with_key).drop("_pos_key")
+        bucketed = bucketed.withColumn(_BUCKET, F.col(_BUCKET).cast("int"))
+    else:
+        # One bucket (one partition requested, or every boundary equal): number the rows directly.
+        bucketed = df.withColumn(_BUCKET, F.lit(0))
     for name, flag in flags.items():
         bucketed = bucketed.withColumn(f"_flag_{name}", flag.cast("int"))
 

@@ -211,3 +211,14 @@ def test_product_price_ties_go_to_the_smallest_line(spark):
 def test_product_dim_is_hash_aggregated(spark, raw):
     plan = etl.product_dim(etl.clean_sales(raw))._jdf.queryExecution().executedPlan().toString()
     assert "SortAggregate" not in plan and "HashAggregate" in plan
+
+
+@pytest.mark.parametrize("buckets", [1, 2, 50])
+def test_ids_for_any_bucket_count_and_tiny_inputs(spark, buckets):
+    from tessera.operators.ordering import assign_positions
+
+    for rows in ([(5, "a")], [(1, "a"), (2, "b"), (3, "c")], []):
+        df = spark.createDataFrame(rows, "line_no bigint, invoice string")
+        out, totals = assign_positions(df, "line_no", {"id": None}, buckets=buckets)
+        assert sorted((r.line_no, r.id) for r in out.collect()) == [(r[0], i) for i, r in enumerate(sorted(rows))]
+        assert totals["id"] == len(rows)
