@@ -179,6 +179,12 @@ def stand_in_attributes(id_col: Column, seed: int = DEFAULT_SEED) -> list[Column
     ]
 
 
+def customer_table(firsts: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The customer table from (id, country) rows, one per customer, with stand-in attributes."""
+    attrs = stand_in_attributes(F.col("id"), seed)
+    return firsts.select("id", attrs[0], attrs[1], "country", attrs[2], attrs[3], attrs[4])
+
+
 def customer_dim(
     lines: DataFrame, by: list[str] | None = None, seed: int = DEFAULT_SEED, line_counts: bool = False
 ) -> DataFrame:

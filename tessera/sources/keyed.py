@@ -98,6 +98,11 @@ class KeyedTable:
                 return folder
         return None
 
+    def before(self, number: int) -> str | None:
+        """The folder of the newest committed version numbered below ``number``."""
+        base = self._base(number)
+        return base[1] if base else None
+
     def _base(self, number: int | None) -> tuple[int, str] | None:
         versions = self.committed_versions()
         if number is not None:
@@ -150,12 +155,16 @@ class KeyedTable:
         number = version if version is not None else (base[0] + 1 if base else 0)
         return self._write(rows, number)
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> str:
-        """Store ``rows`` as the whole new content (keys must be unique); idempotent per ``version``."""
+    def replace(self, rows: DataFrame, version: int | None = None, keys_unique: bool = False) -> str:
+        """Store ``rows`` as the whole new content; idempotent per ``version``.
+
+        Keys must be unique; they are checked unless the caller vouches for
+        them with ``keys_unique``.
+        """
         if version is not None:
             done = self.committed(version)
             if done is not None:
                 return done
         base = self._base(version)
         number = version if version is not None else (base[0] + 1 if base else 0)
-        return self._write(self._deduplicated(rows, None), number)
+        return self._write(rows if keys_unique else self._deduplicated(rows, None), number)

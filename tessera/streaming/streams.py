@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators import linalg, measurements, words
+from tessera.operators.ordering import assign_positions
 from tessera.operators.joins import latest_per_key
 from tessera.plans.retail import etl
 from tessera.plans.retail.export import WIDE_KEY
+from tessera.session import materialise
 from tessera.sources.batches import BatchFolders
 from tessera.sources.keyed import KeyedTable, _fs
 from tessera.sources.tables import table_path
@@ -178,33 +180,143 @@ def product_totals(table: KeyedTable) -> DataFrame:
 
 @dataclass(frozen=True)
 class CustomerInvoiceTables:
-    raw: KeyedTable
+    raw: BatchFolders
+    products: KeyedTable
+    customers: KeyedTable
+    progress: KeyedTable
     wide: KeyedTable
 
 
+_PRODUCT_STATE = "code string, price decimal(12,3), neg_line bigint, description string"
+_CUSTOMER_STATE = "id int, first_line bigint, country string"
+
+
+def _read_or_empty(spark: SparkSession, folder: str | None, schema: str) -> DataFrame:
+    return spark.read.parquet(folder) if folder else spark.createDataFrame([], schema)
+
+
 def maintain_customer_invoice(raw: DataFrame, root: str, checkpoint: str, trigger=None):
     """Keep the keyed customer-invoice table equal to the batch wide table of all lines so far.
 
-    Arriving raw lines are upserted by ``line_no`` into a raw table (so a
-    replayed batch adds nothing twice). The wide table is then rebuilt from all
-    stored lines and stored as the batch's version: a late line shifts the line
-    ids after it and a new highest price or description revalues earlier rows,
-    and rebuilding keeps both exact.
+    Each micro-batch's raw lines are written once to their own folder. The
+    first batch builds the table from its lines like the batch job. When a
+    later batch's lines all come after the lines seen so far (the usual case)
+    the batch is appended: its line ids continue from the number of lines
+    seen, the per-product best line and per-customer first line (small states,
+    derived once from the stored lines after a build) are merged with the
+    batch, new wide rows are built for the batch, and stored rows are revalued
+    only for products whose best line changed. A batch holding a line earlier
+    than lines already seen shifts the ids of later lines, so the table is
+    built again from every stored line. States and progress are versioned by
+    batch id and the wide table is written last, so a replayed batch redoes
+    nothing that was committed.
     """
     spark = raw.sparkSession
     tables = CustomerInvoiceTables(
-        KeyedTable(spark, f"{root}/raw", ["line_no"]),
-        KeyedTable(spark, f"{root}/customer_invoice", WIDE_KEY),
+        BatchFolders(spark, f"{root}/raw"),
+        KeyedTable(spark, f"{root}/products", ["code"]),
+        KeyedTable(spark, f"{root}/customers", ["id"]),
+        KeyedTable(spark, f"{root}/progress", ["k"]),
+        KeyedTable(spark, f"{root}/customer_invoice", WIDE_KEY, cluster_by=WIDE_KEY),
     )
 
+    def best_lines(clean: DataFrame) -> DataFrame:
+        best = F.max(F.struct(F.col("price"), (-F.col("line_no")).alias("neg_line"), F.col("description")))
+        return clean.groupBy(F.col("stock_code").alias("code")).agg(best.alias("b")).select("code", "b.*")
+
+    def first_lines(clean: DataFrame) -> DataFrame:
+        first = F.min(F.struct(F.col("line_no").alias("first_line"), F.col("country")))
+        return clean.groupBy(F.col("customer_id").cast("int").alias("id")).agg(first.alias("f")).select("id", "f.*")
+
+    def wide_rows(clean_numbered: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+        product_table = products.select("code", "description", F.col("price").alias("unit_price"))
+        customer_table = etl.customer_table(customers.select("id", "country"))
+        return etl.stored_wide(etl.customer_invoice(etl.invoice_fact(clean_numbered), customer_table, product_table))
+
+    def progress(lines: int, last_line: int, states_current: bool) -> DataFrame:
+        return spark.createDataFrame(
+            [(0, lines, last_line, states_current)], "k int, lines bigint, last_line bigint, states_current boolean"
+        )
+
+    def stored_lines(batch_id: int) -> DataFrame:
+        """Raw lines of every committed batch up to and including ``batch_id``."""
+        return spark.read.parquet(*[f"{folder}/rows" for n, folder in tables.raw.folders() if n <= batch_id])
+
+    def previous_states(batch_id: int, seen) -> tuple[DataFrame, DataFrame]:
+        """Product and customer states as of the previous batch (derived from the raw lines after a build)."""
+        if seen["states_current"]:
+            return (
+                _read_or_empty(spark, tables.products.before(batch_id), _PRODUCT_STATE),
+                _read_or_empty(spark, tables.customers.before(batch_id), _CUSTOMER_STATE),
+            )
+        clean = etl.clean_sales(stored_lines(batch_id - 1))
+        return materialise(best_lines(clean), "product_state"), materialise(first_lines(clean), "customer_state")
+
+    def append(batch_id: int, arrived: DataFrame, seen, span) -> None:
+        before = seen["lines"]
+        ids, _ = assign_positions(arrived, "line_no", {"id": None})
+        clean = materialise(etl.clean_sales(ids.withColumn("id", F.col("id") + F.lit(before))), "clean_lines")
+        old_products, old_customers = previous_states(batch_id, seen)
+        products = best_lines(
+            old_products.select(
+                F.col("code").alias("stock_code"), "price", (-F.col("neg_line")).alias("line_no"), "description"
+            ).unionByName(clean.select("stock_code", "price", "line_no", "description"))
+        )
+        products = materialise(products, "product_state")
+        customers = materialise(
+            first_lines(
+                old_customers.select(F.col("id").alias("customer_id"), F.col("first_line").alias("line_no"), "country")
+                .unionByName(clean.select(F.col("customer_id").cast("int").alias("customer_id"), "line_no", "country"))
+            ),
+            "customer_state",
+        )
+        changed = products.join(old_products, ["code", "price", "neg_line"], "left_anti").select(
+            F.col("code").alias("product_code")
+        )
+        stored = spark.read.parquet(tables.wide.before(batch_id))
+        prices = products.select(
+            F.col("code").alias("product_code"),
+            F.col("description").alias("product_description"),
+            F.col("price").alias("product_unit_price"),
+        )
+        revalued = (
+            stored.join(changed, "product_code", "left_semi")
+            .drop("product_description", "product_unit_price", "invoice_total")
+            .join(prices, "product_code")
+            .withColumn("invoice_total", F.col("product_quantity") * F.col("product_unit_price"))
+            .select(*etl.WIDE_COLUMNS)
+        )
+        kept = stored.join(changed, "product_code", "left_anti")
+        rows = kept.unionByName(revalued).unionByName(wide_rows(clean, products, customers).select(*etl.WIDE_COLUMNS))
+        tables.products.replace(products, batch_id, keys_unique=True)
+        tables.customers.replace(customers, batch_id, keys_unique=True)
+        last = max(span["hi"], seen["last_line"])
+        tables.progress.replace(progress(before + span["n"], last, True), batch_id, keys_unique=True)
+        tables.wide.replace(rows, batch_id, keys_unique=True)
+
+    def build(batch_id: int) -> None:
+        lines = stored_lines(batch_id)
+        numbered = etl.number_lines(lines)
+        wide = etl.stored_wide(etl.wide_table(etl.star_tables(numbered.clean())))
+        span = lines.agg(F.count("*").alias("n"), F.max("line_no").alias("hi")).first()
+        tables.progress.replace(progress(span["n"], span["hi"], False), batch_id, keys_unique=True)
+        tables.wide.replace(wide, batch_id, keys_unique=True)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         if tables.wide.committed(batch_id) is not None:
             return
-        tables.raw.upsert(batch, version=batch_id)
-        lines = spark.read.parquet(tables.raw.committed(batch_id))
-        numbered = etl.number_lines(lines)
-        wide = etl.stored_wide(etl.wide_table(etl.star_tables(numbered.clean())))
-        tables.wide.replace(wide, version=batch_id)
+        folder = tables.raw.write(batch_id, {"rows": lambda p: batch.write.parquet(p)})
+        arrived = spark.read.parquet(f"{folder}/rows")
+        span = arrived.agg(F.min("line_no").alias("lo"), F.max("line_no").alias("hi"), F.count("*").alias("n")).first()
+        if span["n"] == 0:
+            return
+        previous = tables.progress.before(batch_id)
+        seen = spark.read.parquet(previous).first() if previous else None
+        if seen is not None and span["lo"] > seen["last_line"]:
+            append(batch_id, arrived, seen, span)
+        else:
+            # The first batch, or one with lines earlier than lines already seen.
+            build(batch_id)
 
     query = raw.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     query = query.trigger(**trigger) if trigger else query.trigger(availableNow=True)

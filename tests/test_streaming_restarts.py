@@ -14,12 +14,12 @@ from tessera.sources.tables import read_table
 from tessera.streaming import streams
 
 
-def _split(spark, folder, table, target, parts, reverse=False):
-    """Copy ``table`` into ``parts`` Parquet files under ``target``, by line_no range."""
+def _split(spark, folder, table, target, parts, reverse=False, order=None):
+    """Copy ``table`` into ``parts`` Parquet files under ``target``, by line_no range, in ``order``."""
     df = read_table(spark, folder, table)
     bounded = df.withColumn("_part", F.ntile(parts).over(Window.orderBy("line_no")))
     paths = []
-    order = range(parts, 0, -1) if reverse else range(1, parts + 1)
+    order = order or (range(parts, 0, -1) if reverse else range(1, parts + 1))
     for i in order:
         path = os.path.join(target, f"part-{len(paths):03d}.parquet")
         bounded.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(path)
@@ -31,10 +31,10 @@ def _stream(spark, source_root, schema_df):
     return spark.readStream.schema(schema_df.schema).option("maxFilesPerTrigger", 1).parquet(source_root + "/*/*.parquet")
 
 
-def _run_in_two_stops(spark, folder, table, scratch, start, reverse=False):
+def _run_in_two_stops(spark, folder, table, scratch, start, reverse=False, order=None):
     """Feed the first half of the files, stop, then feed the rest with the same checkpoint."""
     staging = os.path.join(scratch, "staging")
-    files = _split(spark, folder, table, staging, 4, reverse=reverse)
+    files = _split(spark, folder, table, staging, 4, reverse=reverse, order=order)
     source = os.path.join(scratch, "source")
     os.makedirs(source)
     schema_df = read_table(spark, folder, table)
@@ -116,6 +116,18 @@ def test_customer_invoice_restarts_with_late_lines(spark, folder, scratch):
     assert_same_rows(streams.customer_invoice(tables).collect(), expected)
 
 
+@pytest.mark.parametrize("order", [(1, 2, 3, 4), (1, 3, 2, 4)], ids=["in_order", "late_batch"])
+def test_customer_invoice_appends_in_order_batches(spark, folder, scratch, order):
+    def start(stream):
+        return streams.maintain_customer_invoice(stream, scratch + "/tables", scratch + "/ck")
+
+    tables = _run_in_two_stops(spark, folder, "retail_lines", scratch, start, order=order)
+    expected = retail.wide(spark, folder).collect()
+    assert_same_rows(streams.customer_invoice(tables).collect(), expected)
+    states = [r.states_current for r in spark.read.parquet(tables.progress.latest()[1]).collect()]
+    assert states == [True]
+
+
 def test_books_restarts_write_each_book_once(spark, folder, scratch):
     authors = read_table(spark, folder, "authors")
 
