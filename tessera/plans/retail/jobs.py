@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tessera.plans.retail import etl, export, queries, reports
 from tessera.session import new_run_dir
 from tessera.sources.csv import read_csv, write_csv
+from tessera.sources.jdbc import append_star_tables
 from tessera.sources.tables import read_table
 
 RAW_TABLE = "retail_lines"
@@ -252,3 +253,17 @@ def monthly_revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
 
 def cancellations_by_product(spark: SparkSession, folder: str) -> DataFrame:
     return reports.cancellations_by_product(raw_sales(spark, folder))
+
+
+def retail_jdbc_load(spark: SparkSession, folder: str, url: str, properties: dict | None = None) -> DataFrame:
+    """Append the 20 percent star tables to the database at ``url``; return its invoice table.
+
+    The tables go through the CSV export and are read back with their declared
+    types, then product, customer and invoice are each appended in one
+    transaction of 1,000-row batches; a failure raises and rolls that table
+    back. Appending is not an upsert: loading twice doubles the rows.
+    """
+    numbered = export.checkpointed(numbered_sales(spark, folder))
+    paths = export.export_star(numbered, new_run_dir(spark, "retail_jdbc_load"), percentages=(20,))
+    append_star_tables(export.read_star_export(spark, paths, 20), url, properties)
+    return spark.read.jdbc(url, "invoice", properties=dict(properties or {}))
