@@ -35,7 +35,13 @@ def _cut_flags(rank: Column, cuts: dict[int, int]) -> list[Column]:
     return [F.sum(F.when(rank < F.lit(c), 1).otherwise(0)).cast("long").alias(f"c{p}") for p, c in cuts.items()]
 
 
-def distinct_counts(rows: DataFrame, rank_col: str, keys: dict[str, Column], unique: dict[str, Column], cuts: dict[int, int]) -> DataFrame:
+def distinct_counts(
+    rows: DataFrame,
+    rank_col: str,
+    keys: dict[str, Column],
+    unique: dict[str, Column],
+    cuts: dict[int, int],
+) -> DataFrame:
     """Exact distinct counts per cut: one row per pct with one column per name.
 
     ``keys`` maps an output name to the column whose distinct values are
@@ -51,7 +57,9 @@ def distinct_counts(rows: DataFrame, rank_col: str, keys: dict[str, Column], uni
         .agg(F.min("_rank").alias("_rank"))
         .select("kind", "_rank")
     )
-    per_row = [rows.where(col.isNotNull()).select(F.lit(name).alias("kind"), rank.alias("_rank")) for name, col in unique.items()]
+    per_row = [
+        rows.where(col.isNotNull()).select(F.lit(name).alias("kind"), rank.alias("_rank")) for name, col in unique.items()
+    ]
     both = firsts
     for part in per_row:
         both = both.unionByName(part)
@@ -63,7 +71,8 @@ def _kinds_to_rows(per_kind: DataFrame, names: list[str], cuts: dict[int, int])
     cells = F.array(*[F.struct(F.lit(p).alias("pct"), F.col(f"c{p}").alias("n")) for p in cuts])
     long = per_kind.select("kind", F.explode(cells).alias("c")).select("kind", "c.pct", "c.n")
     wide = long.groupBy("pct").pivot("kind", names).agg(F.first("n"))
-    return wide.select(F.col("pct").cast("int").alias("pct"), *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in names])
+    counts = [F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in names]
+    return wide.select(F.col("pct").cast("int").alias("pct"), *counts)
 
 
 def approx_distinct_counts(rows: DataFrame, rank_col: str, keys: dict[str, Column], cuts: dict[int, int]) -> DataFrame:
@@ -83,7 +92,9 @@ def approx_distinct_counts(rows: DataFrame, rank_col: str, keys: dict[str, Colum
         .agg(F.hll_sketch_agg(F.col("e.value"), HLL_LG_K).alias("sketch"))
         .select("kind", "seg", "sketch")
     )
-    pct_of = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(p).alias("pct"), F.lit(c).alias("cut")) for i, (p, c) in enumerate(ordered)])
+    pct_of = F.array(
+        *[F.struct(F.lit(i).alias("i"), F.lit(p).alias("pct"), F.lit(c).alias("cut")) for i, (p, c) in enumerate(ordered)]
+    )
     spread = sketches.select("kind", "sketch", F.explode(F.filter(pct_of, lambda x: x["i"] >= F.col("seg"))).alias("t"))
     merged = spread.groupBy("kind", "t.pct", "t.cut").agg(F.hll_union_agg("sketch", True).alias("sketch"))
     estimate = F.least(F.hll_sketch_estimate("sketch"), F.col("cut").cast("long"))
@@ -92,7 +103,8 @@ def approx_distinct_counts(rows: DataFrame, rank_col: str, keys: dict[str, Colum
     wide = long.groupBy("pct").pivot("kind", names).agg(F.first("n"))
     all_pcts = rows.sparkSession.createDataFrame([(p,) for p, _ in ordered], "pct int")
     wide = all_pcts.join(wide, "pct", "left")
-    return wide.select(F.col("pct").cast("int").alias("pct"), *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in names])
+    counts = [F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in names]
+    return wide.select(F.col("pct").cast("int").alias("pct"), *counts)
 
 
 # Histogram buckets per refinement pass of the exact order statistics.
@@ -152,7 +164,8 @@ def order_statistics(
             break
         inside, bracket_of = brackets(open_)
         width = F.col("_hi") - F.col("_lo")
-        bucket = F.when(width > 0, F.least(F.floor((v - F.col("_lo")) / width * HISTOGRAM_BUCKETS), F.lit(HISTOGRAM_BUCKETS - 1))).otherwise(0)
+        scaled = F.floor((v - F.col("_lo")) / width * HISTOGRAM_BUCKETS)
+        bucket = F.when(width > 0, F.least(scaled, F.lit(HISTOGRAM_BUCKETS - 1))).otherwise(0)
         hist = (
             inside.groupBy("_bid", bucket.alias("_b"))
             .agg(F.count("*").alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi"))
@@ -244,5 +257,8 @@ def describe(rows: DataFrame, columns: list[str], by: str = "pct", approx: bool
             a, b = found[(*key, k0)], found[(*key, k1)]
             quartiles.append(a + (x - k0) * (b - a))
         result.append((s[by], s["column"], s["count"], s["mean"], s["std"], s["min"], *quartiles, s["max"]))
-    schema = f"{by} int, column string, count bigint, mean double, std double, min double, q25 double, q50 double, q75 double, max double"
+    schema = (
+        f"{by} int, column string, count bigint, mean double, std double, min double, "
+        "q25 double, q50 double, q75 double, max double"
+    )
     return rows.sparkSession.createDataFrame(result, schema)

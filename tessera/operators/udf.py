@@ -130,7 +130,8 @@ def map_reduce(
                     yield emit([kv_ for rec in _records(pdf) for kv_ in mapper(rec)])
                 else:
                     triples = [(k, v, rec[order_by]) for rec in _records(pdf) for k, v in mapper(rec)]
-                    yield pd.DataFrame({"key": [t[0] for t in triples], "value": [t[1] for t in triples], "_order": [t[2] for t in triples]})
+                    keys, values, orders = zip(*triples) if triples else ((), (), ())
+                    yield pd.DataFrame({"key": list(keys), "value": list(values), "_order": list(orders)})
                 continue
             grouped = defaultdict(list)
             for rec in _records(pdf):
