@@ -45,6 +45,7 @@ def run_filtered_word_count(lines: DataFrame, output: str, text_col: str = "valu
 
 
 def filtered_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts of the text lines, also written as ``word<TAB>count`` lines."""
     lines = read_table(spark, folder, "text_lines")
     return run_filtered_word_count(lines, new_run_dir(spark, "filtered_word_count") + "/words")
 
@@ -55,6 +56,7 @@ def word_rows(rec: dict) -> Iterable[tuple]:
 
 
 def flat_map_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """(line_no, position, word, 1) per kept token, through the user flat-map operator."""
     lines = read_table(spark, folder, "text_lines")
     return udf.flat_map(lines, word_rows, "position int, word string, value bigint", keep=("line_no",))
 
@@ -75,6 +77,7 @@ def count_word(key, values: list) -> Iterable[tuple]:
 
 
 def run_map_reduce_word_count(lines: DataFrame, partitions: int = DEFAULT_REDUCE_PARTITIONS) -> DataFrame:
+    """Word counts of ``lines`` with user map, combine and reduce functions over ``partitions``."""
     return udf.map_reduce(
         lines.select("value"),
         word_pairs,
@@ -88,6 +91,7 @@ def run_map_reduce_word_count(lines: DataFrame, partitions: int = DEFAULT_REDUCE
 
 
 def map_reduce_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts through the user map/reduce operator."""
     return run_map_reduce_word_count(read_table(spark, folder, "text_lines"))
 
 
@@ -95,16 +99,20 @@ def map_reduce_word_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_reading_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed readings; a malformed line fails the job."""
     return measurements.parse_readings(read_table(spark, folder, "reading_lines"))
 
 
-def run_monthly_average(lines: DataFrame, output: str, min_quality: float = measurements.DEFAULT_MIN_QUALITY) -> DataFrame:
+def run_monthly_average(
+    lines: DataFrame, output: str, min_quality: float = measurements.DEFAULT_MIN_QUALITY
+) -> DataFrame:
     """Monthly averages of good readings, written as ``year<TAB>month<TAB>average`` lines."""
     result = measurements.monthly_average(measurements.parse_readings(lines), min_quality)
     return _materialise_and_write(result, output, ["year", "month", "average"])
 
 
 def monthly_average_temperature(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly averages of good readings, also written as text lines."""
     lines = read_table(spark, folder, "reading_lines")
     return run_monthly_average(lines, new_run_dir(spark, "monthly_average_temperature") + "/averages")
 
@@ -118,6 +126,7 @@ def run_books_with_authors(books: DataFrame, authors: DataFrame, output: str) ->
 
 
 def books_with_authors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every book with its author's current name, also written as text lines."""
     books = read_table(spark, folder, "books")
     authors = read_table(spark, folder, "authors")
     return run_books_with_authors(books, authors, new_run_dir(spark, "books_with_authors") + "/books")
@@ -127,10 +136,12 @@ def books_with_authors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_matrix_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Matrix rows as (line_no, row_id, values)."""
     return linalg.parse_matrix_lines(read_table(spark, folder, "matrix_lines"))
 
 
 def sparsify_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per matrix row: dim, zeros, sparse flag and non-zero entries."""
     return linalg.sparsify(linalg.parse_matrix_lines(read_table(spark, folder, "matrix_lines")))
 
 
@@ -142,12 +153,14 @@ def run_matrix_vector_product(matrix_lines: DataFrame, vector_lines: DataFrame,
 
 
 def matrix_vector_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Each matrix row times the first vector line, also written as ``row_id<TAB>dot`` lines."""
     matrix = read_table(spark, folder, "matrix_lines")
     vector = read_table(spark, folder, "vector_lines")
     return run_matrix_vector_product(matrix, vector, new_run_dir(spark, "matrix_vector_product") + "/products")
 
 
 def sparse_matrix_vector_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Each matrix row times the first vector line, from its non-zero entries."""
     vector = linalg.first_vector(read_table(spark, folder, "vector_lines"))
     sparse = linalg.sparsify(linalg.parse_matrix_lines(read_table(spark, folder, "matrix_lines")))
     return linalg.sparse_matrix_vector_product(sparse, vector)
@@ -157,10 +170,12 @@ def sparse_matrix_vector_product(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normal_equations(spark: SparkSession, folder: str) -> DataFrame:
+    """X^T X and X^T y of the observations in long form."""
     return linalg.normal_equations(read_table(spark, folder, "observations"))
 
 
 def least_squares_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares coefficients of the observations."""
     return linalg.least_squares(read_table(spark, folder, "observations"))
 
 
@@ -190,6 +205,7 @@ def solve_summed(key, values: list) -> Iterable[tuple]:
 
 
 def run_map_reduce_least_squares(obs: DataFrame, partitions: int = DEFAULT_REDUCE_PARTITIONS) -> DataFrame:
+    """Least squares with user map (outer products), combine (sums) and reduce (solve) functions."""
     fitted = udf.map_reduce(
         obs.select("features", "label"),
         outer_products,
@@ -204,5 +220,6 @@ def run_map_reduce_least_squares(obs: DataFrame, partitions: int = DEFAULT_REDUC
 
 
 def map_reduce_least_squares(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares coefficients through the user map/reduce operator."""
     return run_map_reduce_least_squares(read_table(spark, folder, "observations"))
 

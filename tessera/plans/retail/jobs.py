@@ -21,14 +21,17 @@ RAW_TABLE = "retail_lines"
 
 
 def raw_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw sales lines of ``folder``."""
     return read_table(spark, folder, RAW_TABLE)
 
 
 def numbered_sales(spark: SparkSession, folder: str) -> etl.NumberedSales:
+    """Raw lines with their file position and clean rank."""
     return etl.number_lines(raw_sales(spark, folder))
 
 
 def _clean_lines(spark: SparkSession, folder: str, with_ids: bool) -> DataFrame:
+    """Clean lines, with line ids only when ``with_ids`` (numbering costs extra passes)."""
     if with_ids:
         return etl.number_lines(raw_sales(spark, folder), carry=False).clean()
     return etl.clean_sales(raw_sales(spark, folder)).withColumn("id", F.lit(None).cast("long"))
@@ -54,37 +57,45 @@ def wide(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
 
 
 def clean_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines usable by the star tables, unchanged."""
     return etl.clean_sales(raw_sales(spark, folder))
 
 
 def assign_line_id(spark: SparkSession, folder: str) -> DataFrame:
+    """(line_no, id): every raw line's 0-based position in the raw file."""
     return numbered_sales(spark, folder).lines.select("line_no", "id")
 
 
 def prefix_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """(pct, line_no, id) for the clean lines kept by each percentage cut."""
     return numbered_sales(spark, folder).kept_by_pct().select("pct", "line_no", "id")
 
 
 def product_dim(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stock code: the highest clean price and that line's description."""
     return etl.product_dim(etl.clean_sales(raw_sales(spark, folder)))
 
 
 def customer_dim(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: first country and stand-in contact attributes."""
     return etl.customer_dim(etl.clean_sales(raw_sales(spark, folder)))
 
 
 def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per calendar day over all clean lines at each product's highest price."""
     s = star(spark, folder, with_ids=False)
     return etl.daily_revenue_from_star(s.invoice, s.product)
 
 
 def product_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per product with a non-null chosen description."""
     s = star(spark, folder, with_ids=False)
     totals = etl.product_totals_from_star(s.invoice, s.product)
     return totals.select("product_code", "product_total_revenue", "product_description")
 
 
 def product_sale_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Units sold per product with a non-null chosen description."""
     s = star(spark, folder, with_ids=False)
     totals = etl.product_totals_from_star(s.invoice, s.product)
     return totals.select("product_code", "product_total_quantity_sold", "product_description")
@@ -94,51 +105,61 @@ def product_sale_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def invoice_email_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Email of the customer of the default invoice line, from the star tables."""
     s = star(spark, folder)
     return queries.invoice_email_star(s.invoice, s.customer)
 
 
 def last_purchase_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest purchase time of the default customer, undated lines first."""
     s = star(spark, folder, with_ids=False)
     return queries.last_purchase_star(s.invoice, s.customer)
 
 
 def purchases_between_star(spark: SparkSession, folder: str) -> DataFrame:
+    """The default customer's purchases in the default window, newest first."""
     s = star(spark, folder)
     return queries.purchases_between_star(s.invoice, s.customer, s.product)
 
 
 def purchase_history_star(spark: SparkSession, folder: str) -> DataFrame:
+    """All purchases of the default customer, newest first."""
     s = star(spark, folder)
     return queries.purchase_history_star(s.invoice, s.customer, s.product)
 
 
 def top_customers_star(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 customers with the highest spend, with their emails."""
     s = star(spark, folder, with_ids=False)
     return queries.top_customers_star(s.invoice, s.customer, s.product)
 
 
 def average_spend_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend per line of every customer, highest first."""
     s = star(spark, folder, with_ids=False)
     return queries.average_spend_star(s.invoice, s.customer, s.product)
 
 
 def revenue_by_day_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per date, newest first, undated lines as one group."""
     s = star(spark, folder, with_ids=False)
     return queries.revenue_by_day_star(s.invoice, s.product)
 
 
 def units_by_product_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Units sold per product, most first."""
     s = star(spark, folder, with_ids=False)
     return queries.units_by_product_star(s.invoice, s.product)
 
 
 def revenue_by_product_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per product, most first."""
     s = star(spark, folder, with_ids=False)
     return queries.revenue_by_product_star(s.invoice, s.product)
 
 
 def invoices_by_postcode_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Line ids bought by customers in the default customer's postcode."""
     s = star(spark, folder)
     return queries.invoices_by_postcode_star(s.invoice, s.customer)
 
@@ -147,42 +168,52 @@ def invoices_by_postcode_star(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def invoice_email_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """Email of the customer of the default invoice line, from the wide table."""
     return queries.invoice_email_wide(wide(spark, folder))
 
 
 def last_purchase_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest purchase time of the default customer, from the wide table."""
     return queries.last_purchase_wide(wide(spark, folder, with_ids=False))
 
 
 def purchases_between_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """The default customer's purchases in the default window, from the wide table."""
     return queries.purchases_between_wide(wide(spark, folder))
 
 
 def purchase_history_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """All purchases of the default customer, from the wide table."""
     return queries.purchase_history_wide(wide(spark, folder))
 
 
 def customer_spend_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """Total spend of every customer, from the wide table."""
     return queries.customer_spend_wide(wide(spark, folder, with_ids=False))
 
 
 def spend_and_orders_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """Total spend and line count of every customer, from the wide table."""
     return queries.spend_and_orders_wide(wide(spark, folder, with_ids=False))
 
 
 def revenue_by_day_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily revenue rollup."""
     return queries.revenue_by_day_rollup(daily_revenue(spark, folder))
 
 
 def units_by_product_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """The units-sold rollup."""
     return queries.units_by_product_rollup(product_sale_counts(spark, folder))
 
 
 def revenue_by_product_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """The product revenue rollup."""
     return queries.revenue_by_product_rollup(product_revenue(spark, folder))
 
 
 def invoices_by_postcode_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """Line ids bought by customers in the default postcode, from the wide table."""
     return queries.invoices_by_postcode_wide(wide(spark, folder))
 
 
@@ -190,18 +221,22 @@ def invoices_by_postcode_wide(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct invoices, customers, products and ids per cut."""
     return export.distinct_counts(numbered_sales(spark, folder))
 
 
 def distinct_counts_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct invoices, customers, products and ids per cut."""
     return export.distinct_counts_approx(numbered_sales(spark, folder))
 
 
 def describe_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Summary statistics of the numeric sales columns per cut, exact quartiles."""
     return export.describe_table(numbered_sales(spark, folder))
 
 
 def describe_table_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Summary statistics per cut with approximate quartiles."""
     return export.describe_table(numbered_sales(spark, folder), approx=True)
 
 
@@ -242,16 +277,19 @@ def retail_keyed_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: last dated purchase, distinct invoices, lines and spend."""
     s = star(spark, folder, with_ids=False)
     return reports.customer_rfm(s.invoice, s.product, clean_sales(spark, folder))
 
 
 def monthly_revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and lines per month and customer country."""
     s = star(spark, folder, with_ids=False)
     return reports.monthly_revenue_by_country(s.invoice, s.customer, s.product)
 
 
 def cancellations_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stock code of the raw lines: lines, cancellations and their share."""
     return reports.cancellations_by_product(raw_sales(spark, folder))
 
 

@@ -20,6 +20,7 @@ PRODUCT_SCHEMA = "line_no bigint, row_id string, dot double"
 
 
 def streaming_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts maintained by a stream over the text lines."""
     run = new_run_dir(spark, "streaming_word_count")
     lines = streams.stream_table(spark, folder, "text_lines")
     query, table = streams.maintain_word_counts(lines, f"{run}/counts", f"{run}/checkpoint")
@@ -28,6 +29,7 @@ def streaming_word_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_monthly_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly averages maintained by a stream over the reading lines."""
     run = new_run_dir(spark, "streaming_monthly_average")
     lines = streams.stream_table(spark, folder, "reading_lines")
     query, table = streams.maintain_monthly_sums(lines, f"{run}/sums", f"{run}/checkpoint")
@@ -36,6 +38,7 @@ def streaming_monthly_average(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_clean_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean lines appended exactly once by a stream over the sales lines."""
     run = new_run_dir(spark, "streaming_clean_sales")
     raw = streams.stream_table(spark, folder, "retail_lines")
     query = streams.maintain_clean_sales(raw, f"{run}/clean", f"{run}/checkpoint")
@@ -44,6 +47,7 @@ def streaming_clean_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue maintained by a stream over the sales lines."""
     run = new_run_dir(spark, "streaming_daily_revenue")
     raw = streams.stream_table(spark, folder, "retail_lines")
     query, tables = streams.maintain_daily_revenue(raw, f"{run}/tables", f"{run}/checkpoint")
@@ -52,6 +56,7 @@ def streaming_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_product_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Product revenue and units maintained by a stream over the sales lines."""
     run = new_run_dir(spark, "streaming_product_totals")
     raw = streams.stream_table(spark, folder, "retail_lines")
     query, table = streams.maintain_product_totals(raw, f"{run}/products", f"{run}/checkpoint")
@@ -60,6 +65,7 @@ def streaming_product_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_customer_invoice_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The keyed customer-invoice table maintained by a stream over the sales lines."""
     run = new_run_dir(spark, "streaming_customer_invoice_upsert")
     raw = streams.stream_table(spark, folder, "retail_lines")
     query, tables = streams.maintain_customer_invoice(raw, f"{run}/tables", f"{run}/checkpoint")
@@ -68,6 +74,7 @@ def streaming_customer_invoice_upsert(spark: SparkSession, folder: str) -> DataF
 
 
 def streaming_books_with_authors(spark: SparkSession, folder: str) -> DataFrame:
+    """Books joined to current author names by a stream over the books."""
     run = new_run_dir(spark, "streaming_books_with_authors")
     books = streams.stream_table(spark, folder, "books")
     authors = read_table(spark, folder, "authors")
@@ -77,6 +84,7 @@ def streaming_books_with_authors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_matrix_vector_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Matrix products written exactly once by a stream over the matrix lines."""
     run = new_run_dir(spark, "streaming_matrix_vector_product")
     vector = linalg.first_vector(read_table(spark, folder, "vector_lines"))
     matrix = streams.stream_table(spark, folder, "matrix_lines")
