@@ -52,6 +52,38 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/tessera-runs/{job}/{uuid.uuid4().hex}"
 
 
+class RunFolder:
+    """Tables that one run of a job writes and reads back, in a fresh folder of its own.
+
+    ``write`` cuts the lineage of a result: later steps, and retries after a lost
+    executor, reread files instead of recomputing the plan. ``remove`` deletes a
+    table written by this same object once nothing reads it any more.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.path = new_run_dir(spark, job)
+        self._written: set[str] = set()
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as table ``name`` (once per run) and return it read back."""
+        if name in self._written:
+            raise ValueError(f"table {name!r} was already written in this run")
+        self._written.add(name)
+        df.write.parquet(f"{self.path}/{name}")
+        # Reading with the known schema needs no job of its own.
+        return self.spark.read.schema(df.schema).parquet(f"{self.path}/{name}")
+
+    def remove(self, name: str) -> None:
+        """Delete table ``name`` if this object wrote it; anything else is left alone."""
+        if name not in self._written:
+            return
+        self._written.discard(name)
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialise(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once as Parquet under a fresh run folder and return it read back.
 
