@@ -29,7 +29,7 @@ from tessera.operators.udf import ship_by_value
 from tessera.session import RunFolder
 
 # Words whose token ids a task remembers; beyond it the memory is emptied. Results do not depend on it.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 120_000
 # Search effort per group: sequences that may be built in all, and fillings tried for each.
 SEARCH_STEPS = 200_000
 FILLINGS_TRIED = 24
@@ -211,12 +211,13 @@ def bin_completion(lengths: list[int], capacity: int) -> list[list[int]]:
     """Pack lengths into as few bins of ``capacity`` as the search finds.
 
     The best-fit-decreasing packing is the first incumbent. It is optimal when
-    it meets the volume bound; otherwise a depth-first search completes one bin
+    it meets the volume bound, or when each bin holds a length of over half the
+    capacity; otherwise a depth-first search completes one bin
     at a time and replaces the incumbent when it needs fewer bins.
     """
     best = best_fit_decreasing(lengths, capacity)
     total = sum(lengths)
-    fewest = -(-total // capacity)
+    fewest = max(-(-total // capacity), sum(2 * length > capacity for length in lengths))
     steps = 0
     while len(best) > fewest and steps < SEARCH_STEPS:
         # Waste that a packing with one bin less can afford.

@@ -1,7 +1,7 @@
 """Quality classifier with supervised subword embeddings.
 
-A text's features are its blank-separated words and the character 3- and
-4-grams of each, hashed into a table of learned vectors, and one feature for
+A text's features are its blank-separated words and the character 3-grams
+of each, hashed into a table of learned vectors, and one feature for
 every word that repeats the word before it. The vectors of all
 features are averaged and a softmax layer turns the average into class
 probabilities; vectors and layer are learned together by stochastic gradient
@@ -28,18 +28,20 @@ from pyspark.sql.pandas.functions import pandas_udf
 from tessera.llm.labelled import labelled_sample
 from tessera.operators.udf import ship_by_value
 
+# Texts per class to learn from.
+TEXTS_PER_CLASS = 1_500
 BUCKETS = 1 << 16
 WIDTH = 8
 # Feature of a word that repeats the one before it; no word is written like this.
 REPEATED = " "
 # Words whose part of the score a task remembers; beyond it the memory is emptied. Scores do not depend on it.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 150_000
 
 
 def word_features(word: str) -> list[int]:
-    """Buckets of a word and of its character 3- and 4-grams, the word's ends marked."""
+    """Buckets of a word and of its byte 3-grams, the word's ends marked."""
     data = f"<{word}>".encode("utf-8", "surrogatepass")
-    grams = [data[i : i + n] for n in (3, 4) for i in range(len(data) - n + 1)]
+    grams = [data[i : i + 3] for i in range(len(data) - 2)]
     return [zlib.crc32(x) % BUCKETS for x in (data, *grams)]
 
 
@@ -51,7 +53,7 @@ class Model:
     bias: float
 
 
-def train(texts: list[str], labels: np.ndarray, epochs: int = 6, rate: float = 0.3, batch: int = 32, seed: int = 0) -> Model:
+def train(texts: list[str], labels: np.ndarray, epochs: int = 5, rate: float = 0.3, batch: int = 32, seed: int = 0) -> Model:
     """Fit the embeddings and the softmax layer; classes weigh equally.
 
     Without texts of both classes nothing can be told apart: every score is
@@ -63,16 +65,17 @@ def train(texts: list[str], labels: np.ndarray, epochs: int = 6, rate: float = 0
     known: dict[str, np.ndarray] = {}
     features, weights = [], []
     for text in texts:
-        parts, counts = [np.zeros(0, np.int64)], [np.zeros(0)]
+        parts, counts = [np.zeros(0, np.int64)], [0]
         found = text.split()
         repeats = sum(map(str.__eq__, found[1:], found))
         for word, count in (Counter(found) + Counter({REPEATED: repeats})).items():
             if word not in known:
                 known[word] = np.array(word_features(word))
             parts.append(known[word])
-            counts.append(np.full(len(known[word]), count, float))
-        features.append(np.concatenate(parts))
-        count = np.concatenate(counts)
+            counts.append(count)
+        own, where = np.unique(np.concatenate(parts), return_inverse=True)
+        count = np.bincount(where, np.repeat(counts, [len(x) for x in parts]), len(own))
+        features.append(own)
         weights.append((count / max(count.sum(), 1)).astype(np.float32))
 
     random = np.random.default_rng(seed)
@@ -153,7 +156,7 @@ def score(text: Column, model: Model) -> Column:
 
 def learn(docs: DataFrame, labels: DataFrame, usable: Column | None = None) -> Model:
     """Model of ``labels.quality`` from a bounded sample; ``usable`` says which doc_ids may be learned from."""
-    return train(*labelled_sample(docs, labels, "quality", usable))
+    return train(*labelled_sample(docs, labels, "quality", usable, TEXTS_PER_CLASS))
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, held_out: Column, threshold: float = 0.7) -> DataFrame:

@@ -111,9 +111,9 @@ def _buckets(prints: DataFrame, radius: int, run: RunFolder) -> DataFrame:
         crowded = [r["mask"] for r in sizes.where(F.col("members") > LARGEST_BUCKET).select("mask").distinct().collect()]
         if not crowded:
             return ready
-        split = F.create_map(*[x for m in crowded for x in (F.lit(m), F.array(*map(F.lit, _finer(m, radius))))])
+        split = F.create_map(*[x for m in crowded for x in (F.lit(m), F.array(*map(F.lit, _finer(m, radius))).cast("array<bigint>"))])
         rows = rows.where(F.col("members") > LARGEST_BUCKET).select(
-            F.explode(split[F.col("mask")]).cast("bigint").alias("mask"), "fingerprint"
+            F.explode(split[F.col("mask")]).alias("mask"), "fingerprint"
         )
 
 
@@ -140,6 +140,7 @@ def spanning_links(bucket: np.ndarray, prints: np.ndarray, radius: int) -> tuple
     the rows after it in its bucket, all buckets at once.
     """
     end = np.searchsorted(bucket, bucket, side="right")
+    bits = prints.view(np.uint64)  # the bits of a negative number would be counted without its sign
     labels = np.arange(len(prints))
     rows = labels
     apart = 1
@@ -147,7 +148,7 @@ def spanning_links(bucket: np.ndarray, prints: np.ndarray, radius: int) -> tuple
         rows = rows[rows + apart < end[rows]]
         if not len(rows):
             break
-        near = rows[np.bitwise_count(prints[rows] ^ prints[rows + apart]) <= radius]
+        near = rows[np.bitwise_count(bits[rows] ^ bits[rows + apart]) <= radius]
         if len(near):
             labels = join_labels(labels, near, near + apart)
         apart += 1
@@ -164,7 +165,7 @@ def near_links(prints: DataFrame, radius: int, run: RunFolder) -> DataFrame:
 
         def links(rows: np.ndarray) -> pa.RecordBatch:
             new = (rows[:2, 1:] != rows[:2, :-1]).any(0)
-            a, b = spanning_links(np.concatenate([[0], np.cumsum(new)]), rows[2], radius)
+            a, b = spanning_links(np.concatenate([[0], np.cumsum(new)]), np.ascontiguousarray(rows[2]), radius)
             return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
         for batch in batches:

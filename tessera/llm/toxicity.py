@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -31,7 +32,7 @@ BACKGROUND = -8.0
 LEAST_DOCUMENTS = 5
 SPARSITY = 0.05
 # Words whose weight a task remembers. Scores do not depend on it.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 # Characters split at a time, at a sentence end where there is one.
 CHARACTERS_AT_ONCE = 1_000_000
 
@@ -55,47 +56,58 @@ def split_text(text: str) -> Iterator[list[str]]:
         start = stop
 
 
-def _features_by_sentence(text: str, numbers: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+class WordFeatures(dict):
+    """Numbers of the known features of each word met."""
+
+    def __init__(self, numbers: dict[str, int]):
+        super().__init__(dict.fromkeys(ENDS, ()))
+        self.numbers = numbers
+
+    def __missing__(self, word: str) -> list[int]:
+        found = self[word] = [self.numbers[x] for x in word_features(word) if x in self.numbers]
+        return found
+
+
+def _features_by_sentence(text: str, words: WordFeatures) -> tuple[np.ndarray, np.ndarray]:
     """Numbers of the known features of a text, and the sentence each is in."""
-    features, sentences = [], []
-    sentence = 0
-    for tokens in split_text(text):
-        for token in tokens:
-            if token in ENDS:
-                sentence += 1
-                continue
-            for feature in word_features(token):
-                if feature in numbers:
-                    features.append(numbers[feature])
-                    sentences.append(sentence)
-    return np.array(features, np.int64), np.array(sentences, np.int64)
-
-
-def train(texts: list[str], labels: np.ndarray, epochs: int = 12, rate: float = 0.5, batch: int = 64, seed: int = 0) -> dict[str, float]:
+    tokens = [token for part in split_text(text) for token in part]
+    found = [words[token] for token in tokens]
+    sentence = np.cumsum([token in ENDS for token in tokens], dtype=np.int64)
+    return np.fromiter(chain.from_iterable(found), np.int64), np.repeat(sentence, [len(x) for x in found])
+
+
+def train(texts: list[str], labels: np.ndarray, epochs: int = 10, rate: float = 0.5, batch: int = 64, seed: int = 0) -> dict[str, float]:
     """Weight of each feature in a sentence's log odds. Empty if the sample lacks a class."""
     if not len(labels) or labels.min() == labels.max():
         return {}
-    seen = Counter(x for text in texts for x in {x for tokens in split_text(text) for w in set(tokens) for x in word_features(w)})
+    # A beginning counts once for each different word of a document that has it.
+    words = Counter(chain.from_iterable({word for part in split_text(text) for word in part} for text in texts))
+    seen = Counter()
+    for word, count in words.items():
+        for feature in word_features(word):
+            seen[feature] += count
     features = sorted(x for x, n in seen.items() if n >= LEAST_DOCUMENTS and x not in ENDS)
     numbers = {x: i for i, x in enumerate(features)}
-    docs = [_features_by_sentence(text, numbers) for text in texts]
+    known = WordFeatures(numbers)
+    docs = [_features_by_sentence(text, known) for text in texts]
+    sentences = [int(sentence.max()) + 1 if len(sentence) else 0 for _, sentence in docs]
     weights = np.zeros(len(features))
     past = np.full(len(features), 1e-6)
     random = np.random.default_rng(seed)
     for _ in range(epochs):
         order = random.permutation(len(docs))
         for start in range(0, len(order), batch):
-            slope = np.zeros(len(features))
-            for row in order[start : start + batch]:
-                feature, sentence = docs[row]
-                if not len(feature):
-                    continue
-                odds = BACKGROUND + np.bincount(sentence, weights[feature])
-                chance = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-                clean = np.exp(np.log1p(-np.minimum(chance, 1 - 1e-12)).sum())
-                # Slope of the log loss of the noisy-or in each sentence's log odds.
-                blame = -chance * clean / max(1 - clean, 1e-12) if labels[row] else chance
-                slope += np.bincount(feature, blame[sentence], len(features))
+            rows = order[start : start + batch]
+            feature = np.concatenate([docs[i][0] for i in rows])
+            first = np.cumsum([0, *(sentences[i] for i in rows)])
+            sentence = np.concatenate([docs[i][1] + at for i, at in zip(rows, first)])
+            odds = BACKGROUND + np.bincount(sentence, weights[feature], first[-1])
+            chance = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+            doc = np.repeat(np.arange(len(rows)), np.diff(first))
+            clean = np.exp(np.bincount(doc, np.log1p(-np.minimum(chance, 1 - 1e-12)), len(rows)))
+            # Slope of the log loss of the noisy-or in each sentence's log odds.
+            share = np.where(labels[rows] == 1, -clean / np.maximum(1 - clean, 1e-12), 1.0)
+            slope = np.bincount(feature, (chance * share[doc])[sentence], len(features))
             past += slope**2
             step = rate / np.sqrt(past)
             weights -= step * slope
