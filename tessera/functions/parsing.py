@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal integer with an optional sign.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# A decimal integer with an optional sign. (``$`` would also match before a final line break.)
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # A decimal floating-point number: optional sign, digits with an optional
 # fraction (or a bare fraction), optional exponent; or NaN / Infinity.
-DOUBLE_PATTERN = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)$"
+DOUBLE_PATTERN = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\z"
 
 
 def is_integer_text(text: Column) -> Column:

@@ -5,12 +5,10 @@ Matrix rows are ``(row_id string, values array<double>)``; a sparse row keeps
 
 * Products with one shared vector run as per-row array expressions in the
   JVM. The vector is a single text line, so its size is bounded by one row; it
-  is inlined into the plan as a constant array. Vectors longer than
-  ``MAX_INLINE_DIM`` use a join on the entry position instead.
-* ``normal_equations`` accumulates X^T X and X^T y as one aggregation with
-  partial sums on every task, so only d(d+1) numbers leave each task and the
-  driver never sees a data row. Wide feature vectors (``d > MAX_EXPR_DIM``)
-  switch to per-batch NumPy partial products summed by (i, j).
+  is part of the plan as one constant, whatever its length.
+* ``normal_equations`` multiplies each batch of examples in NumPy and adds the
+  products up by (i, j), so only d(d+1) numbers leave each task and the driver
+  never sees a data row. A NaN in the data stays NaN in the sums.
 * ``least_squares`` solves the d x d system on the driver, after checking its
   rank, with column scaling to tame features of very different magnitude.
 """
@@ -18,23 +16,19 @@ Matrix rows are ``(row_id string, values array<double>)``; a sparse row keeps
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.parsing import DOUBLE_PATTERN, checked
 
-# Longest vector inlined into the plan as a constant; longer ones are joined.
-MAX_INLINE_DIM = 10_000
-# Widest feature vector accumulated with one SQL sum per matrix entry.
-MAX_EXPR_DIM = 64
-
 
 # ---------------------------------------------------------------- parsing
 
 
 def number_array(text: Column, sep: str = ";") -> tuple[Column, Column]:
     """(values, valid) for ``sep``-separated numbers; one trailing separator is ignored."""
-    stripped = F.regexp_replace(text, F.lit(sep + "$"), F.lit(""))
+    stripped = F.regexp_replace(text, F.lit(sep + r"\z"), F.lit(""))
     parts = F.split(stripped, F.lit(sep), -1)
     values = F.transform(parts, lambda p: p.try_cast("double"))
     valid = F.forall(parts, lambda p: F.coalesce(p.rlike(DOUBLE_PATTERN), F.lit(False))) & F.forall(
@@ -92,7 +86,10 @@ def sparsify(rows: DataFrame, values_col: str = "values", keep=("line_no", "row_
 
 
 def _vector_literal(vector: list[float]) -> Column:
-    return F.array(*[F.lit(float(v)) for v in vector])
+    """The vector as one text constant, which Spark turns into an array before the plan runs."""
+    if not vector:
+        return F.array().cast("array<double>")
+    return F.split(F.lit(";".join(repr(float(v)) for v in vector)), ";").cast("array<double>")
 
 
 def _length_checked(dot: Column, dim: Column, d: int) -> Column:
@@ -114,38 +111,18 @@ def sparse_dot(nonzeros: Column, vector: list[float]) -> Column:
     )
 
 
-def _vector_entries(spark: SparkSession, vector: list[float]) -> DataFrame:
-    return spark.createDataFrame([(i, float(v)) for i, v in enumerate(vector)], "pos int, v double")
-
-
-def _dot_by_join(entries: DataFrame, keys, vector: list[float]) -> DataFrame:
-    """Sum of x * v over (keys, pos, x) entries joined to the vector by position."""
-    vec = _vector_entries(entries.sparkSession, vector)
-    return entries.join(vec, "pos").groupBy(*keys).agg(F.sum(F.col("x") * F.col("v")).alias("dot"))
-
-
 def matrix_vector_product(rows: DataFrame, vector: list[float], keep=("line_no", "row_id")) -> DataFrame:
     """(keep..., dot) per matrix row; a row whose length differs from the vector fails the job."""
     d = len(vector)
-    dim = F.size("values")
-    if d <= MAX_INLINE_DIM:
-        return rows.select(*keep, _length_checked(dense_dot(F.col("values"), vector), dim, d).alias("dot"))
-    checked_rows = rows.select(*keep, _length_checked(F.col("values"), dim, d).alias("values"))
-    entries = checked_rows.select(*keep, F.posexplode("values").alias("pos", "x"))
-    sums = _dot_by_join(entries, keep, vector)
-    return checked_rows.select(*keep).join(sums, list(keep), "left").select(*keep, F.coalesce("dot", F.lit(0.0)).alias("dot"))
+    dot = dense_dot(F.col("values"), vector)
+    return rows.select(*keep, _length_checked(dot, F.size("values"), d).alias("dot"))
 
 
 def sparse_matrix_vector_product(sparse_rows: DataFrame, vector: list[float], keep=("line_no", "row_id")) -> DataFrame:
     """(keep..., dot) per sparse row; absent positions add nothing, an empty row gives 0.0."""
     d = len(vector)
-    if d <= MAX_INLINE_DIM:
-        dot = sparse_dot(F.col("nonzeros"), vector)
-        return sparse_rows.select(*keep, _length_checked(dot, F.col("dim"), d).alias("dot"))
-    checked_rows = sparse_rows.select(*keep, _length_checked(F.col("nonzeros"), F.col("dim"), d).alias("nonzeros"))
-    entries = checked_rows.select(*keep, F.explode("nonzeros").alias("pos", "x"))
-    sums = _dot_by_join(entries, keep, vector)
-    return checked_rows.select(*keep).join(sums, list(keep), "left").select(*keep, F.coalesce("dot", F.lit(0.0)).alias("dot"))
+    dot = sparse_dot(F.col("nonzeros"), vector)
+    return sparse_rows.select(*keep, _length_checked(dot, F.col("dim"), d).alias("dot"))
 
 
 # ---------------------------------------------------------------- least squares
@@ -164,43 +141,20 @@ def feature_dimension(obs: DataFrame, features_col: str = "features") -> int | N
 _NE_SCHEMA = "i int, j int, value double"
 
 
-def _normal_equations_sql(obs: DataFrame, d: int, features_col: str, label_col: str) -> DataFrame:
-    x = F.col(features_col)
-    sums = []
-    for i in range(d):
-        for j in range(i, d):
-            sums.append(F.sum(F.get(x, i) * F.get(x, j)).alias(f"a_{i}_{j}"))
-        sums.append(F.sum(F.get(x, i) * F.col(label_col)).alias(f"b_{i}"))
-    totals = obs.agg(*sums)
-    cells = []
-    for i in range(d):
-        for j in range(d):
-            lo, hi = min(i, j), max(i, j)
-            cells.append(F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(f"a_{lo}_{hi}").alias("value")))
-        cells.append(F.struct(F.lit(i).alias("i"), F.lit(d).alias("j"), F.col(f"b_{i}").alias("value")))
-    return totals.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
-
-
-def _normal_equations_numpy(obs: DataFrame, d: int, features_col: str, label_col: str) -> DataFrame:
-    import pandas as pd
+def _partial_products(obs: DataFrame, d: int, features_col: str, label_col: str) -> DataFrame:
+    """Each task's own [X^T X | X^T y] as (i, j, value) rows; null numbers count as NaN."""
 
     def partial(batches):
-        acc = np.zeros((d, d + 1))
-        seen = False
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            seen = True
-            xs = np.stack(pdf[features_col].to_numpy())
-            ys = pdf[label_col].to_numpy(dtype=float)
-            acc[:, :d] += xs.T @ xs
-            acc[:, d] += xs.T @ ys
-        if seen:
-            ii, jj = np.meshgrid(np.arange(d), np.arange(d + 1), indexing="ij")
-            yield pd.DataFrame({"i": ii.ravel().astype("int32"), "j": jj.ravel().astype("int32"), "value": acc.ravel()})
-
-    partials = obs.select(features_col, label_col).mapInPandas(partial, _NE_SCHEMA)
-    return partials.groupBy("i", "j").agg(F.sum("value").alias("value"))
+        total = np.zeros((d, d + 1))
+        for batch in batches:
+            # A null number of an Arrow column reads as NaN.
+            x = batch.column(0).flatten().cast("double").to_numpy(zero_copy_only=False).astype(float).reshape(-1, d)
+            y = batch.column(1).cast("double").to_numpy(zero_copy_only=False).astype(float)
+            total += x.T @ np.column_stack([x, y])
+        i, j = np.indices(total.shape, np.int32)
+        yield pa.RecordBatch.from_arrays([pa.array(c.ravel()) for c in (i, j, total)], names=["i", "j", "value"])
+
+    return obs.select(features_col, label_col).mapInArrow(partial, _NE_SCHEMA)
 
 
 def normal_equations(
@@ -215,9 +169,8 @@ def normal_equations(
         d = feature_dimension(obs, features_col)
     if d is None:
         return obs.sparkSession.createDataFrame([], _NE_SCHEMA)
-    if d <= MAX_EXPR_DIM:
-        return _normal_equations_sql(obs, d, features_col, label_col)
-    return _normal_equations_numpy(obs, d, features_col, label_col)
+    partials = _partial_products(obs, d, features_col, label_col)
+    return partials.groupBy("i", "j").agg(F.sum("value").alias("value"))
 
 
 def solve_normal_equations(a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -21,10 +21,11 @@ import sys
 from collections import defaultdict
 from collections.abc import Callable, Iterable
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType, _parse_datatype_string
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 # A task folding with a combiner emits its partial values once it holds this many keys.
 MAX_COMBINED_KEYS = 100_000
@@ -54,13 +55,19 @@ def _same_key(a, b) -> bool:
     return a == b or (a != a and b != b)
 
 
-def _records(pdf: pd.DataFrame):
-    """Rows of a pandas batch as dicts of column values."""
-    columns = list(pdf.columns)
-    for values in zip(*(pdf[c].tolist() for c in columns)):
+def _records(batch: pa.RecordBatch):
+    """Rows of an Arrow batch as dicts of plain Python values; nulls are None."""
+    columns = batch.schema.names
+    for values in zip(*(column.to_pylist() for column in batch.columns)):
         yield dict(zip(columns, values))
 
 
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    """An Arrow batch of tuples, every value kept as it is."""
+    columns = zip(*rows) if rows else [()] * len(schema)
+    return pa.RecordBatch.from_arrays([pa.array(list(c), f.type) for c, f in zip(columns, schema)], schema=schema)
+
+
 def flat_map(df: DataFrame, fn: Callable[[dict], Iterable[tuple]], schema, keep=()) -> DataFrame:
     """Rows ``keep + fn(row)`` for every output tuple of ``fn`` on every input row.
 
@@ -69,19 +76,19 @@ def flat_map(df: DataFrame, fn: Callable[[dict], Iterable[tuple]], schema, keep=
     """
     ship_by_value(fn)
     out = StructType([df.schema[k] for k in keep] + list(_schema(schema).fields))
-    names = out.fieldNames()
+    arrow = to_arrow_schema(out)
     keep = tuple(keep)
 
     def run(batches):
-        for pdf in batches:
+        for batch in batches:
             rows = []
-            for rec in _records(pdf):
+            for rec in _records(batch):
                 base = tuple(rec[k] for k in keep)
                 for produced in fn(rec):
                     rows.append(base + tuple(produced))
-            yield pd.DataFrame.from_records(rows, columns=names)
+            yield _batch(rows, arrow)
 
-    return df.mapInPandas(run, out)
+    return df.mapInArrow(run, out)
 
 
 def map_reduce(
@@ -111,56 +118,51 @@ def map_reduce(
     if order_by is not None and combiner is not None:
         raise ValueError("order_by fixes the order of raw values; a combiner would fold them first")
     ship_by_value(mapper, reducer, *([combiner] if combiner else []))
-    kv = f"key {key_type}, value {value_type}" + (f", _order {df.schema[order_by].dataType.simpleString()}" if order_by else "")
+    kv = _schema(f"key {key_type}, value {value_type}")
+    if order_by is not None:
+        kv = StructType([*kv.fields, StructField("_order", df.schema[order_by].dataType)])
     out = _schema(schema)
-    names = out.fieldNames()
+    pairs, arrow = to_arrow_schema(kv), to_arrow_schema(out)
 
     def fold(acc: dict, grouped: dict) -> None:
         for k, vs in grouped.items():
             acc[k] = combiner(k, ([acc[k]] if k in acc else []) + vs)
 
-    def emit(pairs):
-        return pd.DataFrame({"key": [k for k, _ in pairs], "value": [v for _, v in pairs]})
-
     def map_side(batches):
         acc: dict = {}
-        for pdf in batches:
+        for batch in batches:
             if combiner is None:
-                if order_by is None:
-                    yield emit([kv_ for rec in _records(pdf) for kv_ in mapper(rec)])
-                else:
-                    triples = [(k, v, rec[order_by]) for rec in _records(pdf) for k, v in mapper(rec)]
-                    keys, values, orders = zip(*triples) if triples else ((), (), ())
-                    yield pd.DataFrame({"key": list(keys), "value": list(values), "_order": list(orders)})
+                extra = (lambda rec: ()) if order_by is None else (lambda rec: (rec[order_by],))
+                yield _batch([(k, v, *extra(rec)) for rec in _records(batch) for k, v in mapper(rec)], pairs)
                 continue
             grouped = defaultdict(list)
-            for rec in _records(pdf):
+            for rec in _records(batch):
                 for k, v in mapper(rec):
                     grouped[k].append(v)
             fold(acc, grouped)
             if len(acc) >= MAX_COMBINED_KEYS:
-                yield emit(list(acc.items()))
+                yield _batch(list(acc.items()), pairs)
                 acc = {}
         if combiner is not None and acc:
-            yield emit(list(acc.items()))
+            yield _batch(list(acc.items()), pairs)
 
-    mapped = df.mapInPandas(map_side, kv)
+    mapped = df.mapInArrow(map_side, kv)
     shuffled = mapped.repartition(int(num_partitions), "key") if num_partitions else mapped.repartition("key")
     ordered = shuffled.sortWithinPartitions("key", *(["_order"] if order_by else []))
 
     def reduce_side(batches):
         current, values, started = None, [], False
-        for pdf in batches:
+        for batch in batches:
             rows = []
-            for k, v in zip(pdf["key"].tolist(), pdf["value"].tolist()):
+            for k, v in zip(batch.column("key").to_pylist(), batch.column("value").to_pylist()):
                 if started and not _same_key(k, current):
                     rows.extend(reducer(current, values))
                     values = []
                 current, started = k, True
                 values.append(v)
             if rows:
-                yield pd.DataFrame.from_records(rows, columns=names)
+                yield _batch(rows, arrow)
         if started:
-            yield pd.DataFrame.from_records(list(reducer(current, values)), columns=names)
+            yield _batch(list(reducer(current, values)), arrow)
 
-    return ordered.drop(*(["_order"] if order_by else [])).mapInPandas(reduce_side, out)
+    return ordered.drop(*(["_order"] if order_by else [])).mapInArrow(reduce_side, out)

@@ -25,8 +25,6 @@ from tessera.session import materialise, new_run_dir
 from tessera.sources.tables import read_table
 from tessera.sources.text import write_delimited
 
-# Reduce partitions used by the registered map/reduce jobs.
-DEFAULT_REDUCE_PARTITIONS = 8
 
 
 def _materialise_and_write(result: DataFrame, path: str, columns) -> DataFrame:
@@ -76,7 +74,7 @@ def count_word(key, values: list) -> Iterable[tuple]:
     return [(key, int(sum(values)))]
 
 
-def run_map_reduce_word_count(lines: DataFrame, partitions: int = DEFAULT_REDUCE_PARTITIONS) -> DataFrame:
+def run_map_reduce_word_count(lines: DataFrame, partitions: int | None = None) -> DataFrame:
     """Word counts of ``lines`` with user map, combine and reduce functions over ``partitions``."""
     return udf.map_reduce(
         lines.select("value"),
@@ -204,7 +202,7 @@ def solve_summed(key, values: list) -> Iterable[tuple]:
     return [(i, float(b)) for i, b in enumerate(beta)]
 
 
-def run_map_reduce_least_squares(obs: DataFrame, partitions: int = DEFAULT_REDUCE_PARTITIONS) -> DataFrame:
+def run_map_reduce_least_squares(obs: DataFrame, partitions: int | None = None) -> DataFrame:
     """Least squares with user map (outer products), combine (sums) and reduce (solve) functions."""
     fitted = udf.map_reduce(
         obs.select("features", "label"),

@@ -268,7 +268,7 @@ def customer_invoice(invoice: DataFrame, customer: DataFrame, product: DataFrame
     counts = None
     if "n_lines" in customer.columns:
         counts = customer.select(*by, F.col("id").alias("customer_id"), F.col("n_lines").alias("n"))
-    wide = salted_join(inv, cust, [*by, "customer_id"], "inner", spread_by=["invoice_id"], counts=counts)
+    wide = salted_join(inv, cust, [*by, "customer_id"], "inner", spread_by=["invoice_id", "invoice_date", "product_code"], counts=counts)
     wide = wide.join(prod, [*by, "product_code"], "inner")
     wide = wide.withColumn("invoice_total", F.col("product_quantity") * F.col("product_unit_price"))
     return wide.select(*by, *WIDE_COLUMNS)

@@ -3,7 +3,8 @@
 Writing keeps leading and trailing blanks (Spark trims them by default when
 writing), quotes fields that need it and escapes a quote by doubling it. An
 empty string is written as ``""`` and a null as an empty field, so the two stay
-distinct. Reading takes an explicit schema and fails on a row that does not
+distinct. Timestamps keep their microseconds, and fields may hold line breaks.
+Reading takes an explicit schema and fails on a row that does not
 parse instead of turning it into nulls.
 """
 
@@ -11,7 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-_COMMON = {"header": "true", "quote": '"', "escape": '"'}
+_COMMON = {"header": "true", "quote": '"', "escape": '"', "lineSep": "\n"}
+
+# Files with line breaks inside fields cannot be split when reading, so writing bounds their rows.
+ROWS_PER_FILE = 1_000_000
 
 # Text standing for null when writing: an unquoted empty field.
 _NULL_WRITTEN = ""
@@ -29,7 +33,8 @@ def write_csv(df: DataFrame, path: str, partition_by=None, mode: str = "errorife
         emptyValue='""',
         ignoreLeadingWhiteSpace="false",
         ignoreTrailingWhiteSpace="false",
-        timestampNTZFormat="yyyy-MM-dd HH:mm:ss",
+        timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
+        maxRecordsPerFile=ROWS_PER_FILE,
     )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -46,7 +51,8 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
             mode="FAILFAST",
             ignoreLeadingWhiteSpace="false",
             ignoreTrailingWhiteSpace="false",
-            timestampNTZFormat="yyyy-MM-dd HH:mm:ss",
+            timestampNTZFormat="yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+            multiLine="true",
         )
         .csv(path)
     )
