@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from tessera.operators.udf import ship_by_value
 from tessera.session import RunFolder
 
-# Words whose token ids a task remembers; beyond it the memory is emptied. Results do not depend on it.
+# Words whose token ids a task remembers, the first ones it meets. Results do not depend on it.
 REMEMBERED_WORDS = 120_000
 # Search effort per group: sequences that may be built in all, and fillings tried for each.
 SEARCH_STEPS = 200_000
@@ -49,28 +49,49 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {"": b""}
 
-    def _encode(self, words: list[str]) -> None:
-        encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(words, encoded))
+    def _encode(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of each word. Lower-case ASCII words are single units of the model and need no splitting."""
+        found = {}
+        others = []
+        for word in words:
+            if word.isascii() and word.isalpha():
+                found[word] = np.array([t.id for t in self.tokenizer.model.tokenize(word.lower())], "<u4").tobytes()
+            else:
+                others.append(word)
+        encoded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        found.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(others, encoded))
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as unsigned little-endian 32-bit numbers."""
-        split = []
-        for text in texts:
-            if text.isascii() and "<|" not in text:  # lower case could make a special token of the text
-                text = text.lower()
-            split.append(text.replace("\n", " ").split(" "))
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {"": b""}
-        new = set().union(*split).difference(self.known)
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        known = self.known
+        new = set().union(*split).difference(known)
         ended = [w for w in new if len(w) > 1 and w[-1] in ".," and w[-2].isascii() and w[-2].isalpha()]
         new.difference_update(ended)
         new.update(w[:-1] for w in ended)
         new.update(".,")
-        self._encode([w for w in new if w not in self.known])
-        known = self.known
-        known.update((w, known[w[:-1]] + known[w[-1]]) for w in ended)
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        found = self._encode([w for w in new if w not in known])
+        ids = lambda w: known[w] if w in known else found[w]
+        found.update([(w, ids(w[:-1]) + ids(w[-1])) for w in ended])
+        if len(known) < REMEMBERED_WORDS:  # frequent words come early and stay
+            known.update(found)
+            found = known
+        else:
+            found = _Either(found, known)
+        return [b"".join(map(found.__getitem__, words)) for words in split]
+
+
+class _Either(dict):
+    """The words of one part of the texts, and beyond them the remembered ones."""
+
+    def __init__(self, own: dict[str, bytes], known: dict[str, bytes]):
+        super().__init__(own)
+        self.known = known
+
+    def __missing__(self, word: str) -> bytes:
+        found = self[word] = self.known[word]
+        return found
 
 
 def token_pieces(
