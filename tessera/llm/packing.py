@@ -15,6 +15,7 @@ numbers per piece, whatever the texts.
 
 from __future__ import annotations
 
+import os
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 
@@ -44,6 +45,7 @@ class WordTokenizer:
     """
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; threads would only take memory
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
