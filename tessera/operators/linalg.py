@@ -213,3 +213,38 @@ def least_squares(obs: DataFrame, features_col: str = "features", label_col: str
     a, b = augmented_to_numpy(ne, d)
     beta = solve_normal_equations(a, b)
     return spark.createDataFrame([(i, float(v)) for i, v in enumerate(beta)], schema)
+
+
+def regression_diagnostics(obs: DataFrame, features_col: str = "features", label_col: str = "label") -> DataFrame:
+    """The least squares coefficients with standard error, t value and the fit's share of variance explained.
+
+    A second pass over the examples sums the squared residuals, which the
+    normal equations would give only with heavy cancellation. ``r_squared`` is
+    null if all labels are equal. Fails on singular input and unless there are
+    more examples than features; empty input gives no rows.
+    """
+    spark = obs.sparkSession
+    schema = "feature_index int, coefficient double, standard_error double, t_value double, r_squared double"
+    d = feature_dimension(obs, features_col)
+    if d is None:
+        return spark.createDataFrame([], schema)
+    a, b = augmented_to_numpy(normal_equations(obs, features_col, label_col, d=d).collect(), d)
+    beta = solve_normal_equations(a, b)
+    products = F.zip_with(features_col, F.array(*[F.lit(float(x)) for x in beta]), lambda x, c: x * c)
+    residual = F.col(label_col) - F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
+    fit = obs.agg(
+        F.count("*").alias("n"),
+        F.sum(residual * residual).alias("rss"),
+        (F.var_pop(label_col) * F.count("*")).alias("spread"),
+        (F.min(label_col) == F.max(label_col)).alias("constant"),
+    ).first()
+    if fit["n"] <= d:
+        raise ValueError(f"{fit['n']} examples are too few to judge {d} coefficients")
+    scale = 1 / np.sqrt(np.diag(a))
+    inverse_diagonal = scale**2 * np.diag(np.linalg.inv(a * np.outer(scale, scale)))
+    errors = np.sqrt(inverse_diagonal * fit["rss"] / (fit["n"] - d))
+    with np.errstate(divide="ignore", invalid="ignore"):
+        t_values = beta / errors
+    explained = None if fit["constant"] else 1 - fit["rss"] / fit["spread"]
+    rows = zip(range(d), beta.tolist(), errors.tolist(), t_values.tolist(), [explained] * d)
+    return spark.createDataFrame(list(rows), schema)

@@ -10,13 +10,15 @@ overflow).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.parsing import checked, fields, is_double_text, is_integer_text
 
 # Default minimum quality of a reading that counts towards an average.
 DEFAULT_MIN_QUALITY = 0.25
+# First and last year of the usual climate normal.
+BASE_YEARS = (1961, 1990)
 
 
 def parse_readings(lines: DataFrame, text_col: str = "value", keep=("line_no",)) -> DataFrame:
@@ -60,3 +62,19 @@ def monthly_average(readings: DataFrame, min_quality: float = DEFAULT_MIN_QUALIT
     """
     good = readings.where((F.col("quality") >= F.lit(float(min_quality))) & ~F.isnan("quality"))
     return good.groupBy("year", "month").agg(F.avg(F.col("temperature").cast("long")).alias("average"))
+
+
+def temperature_anomalies(
+    readings: DataFrame, min_quality: float = DEFAULT_MIN_QUALITY, base_years: tuple[int, int] = BASE_YEARS
+) -> DataFrame:
+    """Monthly averages with the ``normal`` of their calendar month and the ``anomaly``, their difference.
+
+    The normal is the mean of the calendar month's averages over ``base_years``
+    (both included), each year weighing the same. Without any such average both
+    columns are null.
+    """
+    averages = monthly_average(readings, min_quality)
+    # One row per year and month is left, so a calendar month is a small window.
+    in_base = F.when(F.col("year").between(*base_years), F.col("average"))
+    normal = F.avg(in_base).over(Window.partitionBy("month"))
+    return averages.withColumn("normal", normal).withColumn("anomaly", F.col("average") - F.col("normal"))

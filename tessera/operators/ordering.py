@@ -19,12 +19,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BUCKET = "_pos_bucket"
+# Buckets are dealt to partitions by hash; several for each even out what a partition gets.
+BUCKETS_PER_PARTITION = 8
 
 
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     if buckets:
         return max(1, int(buckets))
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return partitions * BUCKETS_PER_PARTITION if partitions > 1 else 1
 
 
 def _boundaries(df: DataFrame, order_col: str, buckets: int) -> list[float]:

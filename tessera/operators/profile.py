@@ -18,7 +18,10 @@ number of distinct values.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import itertools
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import materialise
@@ -35,6 +38,11 @@ def _cut_flags(rank: Column, cuts: dict[int, int]) -> list[Column]:
     return [F.sum(F.when(rank < F.lit(c), 1).otherwise(0)).cast("long").alias(f"c{p}") for p, c in cuts.items()]
 
 
+def _every_group(spark: SparkSession, name: str, groups: Iterable[int]) -> DataFrame:
+    """One row per group, so that groups without any input row are reported too."""
+    return spark.range(1).select(F.explode(F.array(*[F.lit(g) for g in groups])).alias(name))
+
+
 def distinct_counts(
     rows: DataFrame,
     rank_col: str,
@@ -71,6 +79,7 @@ def _kinds_to_rows(per_kind: DataFrame, names: list[str], cuts: dict[int, int])
     cells = F.array(*[F.struct(F.lit(p).alias("pct"), F.col(f"c{p}").alias("n")) for p in cuts])
     long = per_kind.select("kind", F.explode(cells).alias("c")).select("kind", "c.pct", "c.n")
     wide = long.groupBy("pct").pivot("kind", names).agg(F.first("n"))
+    wide = _every_group(per_kind.sparkSession, "pct", cuts).join(wide, "pct", "left")
     counts = [F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in names]
     return wide.select(F.col("pct").cast("int").alias("pct"), *counts)
 
@@ -101,8 +110,7 @@ def approx_distinct_counts(rows: DataFrame, rank_col: str, keys: dict[str, Colum
     long = merged.select("kind", "pct", estimate.alias("n"))
     names = list(keys)
     wide = long.groupBy("pct").pivot("kind", names).agg(F.first("n"))
-    all_pcts = rows.sparkSession.createDataFrame([(p,) for p, _ in ordered], "pct int")
-    wide = all_pcts.join(wide, "pct", "left")
+    wide = _every_group(rows.sparkSession, "pct", cuts).join(wide, "pct", "left")
     counts = [F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in names]
     return wide.select(F.col("pct").cast("int").alias("pct"), *counts)
 
@@ -206,14 +214,15 @@ def order_statistics(
     return done
 
 
-def describe(rows: DataFrame, columns: list[str], by: str = "pct", approx: bool = False) -> DataFrame:
+def describe(rows: DataFrame, columns: list[str], by: str = "pct", approx: bool = False, groups: Iterable[int] = ()) -> DataFrame:
     """Summary statistics per (``by``, column): count, mean, sample std, min, quartiles, max.
 
     Exact quartiles interpolate linearly between the order statistics at
     positions floor and ceil of p * (count - 1), found by
     :func:`order_statistics` over the rows, written once and read again by
     each pass. With ``approx`` they come from ``percentile_approx`` in the same
-    single aggregation as the moments.
+    single aggregation as the moments. ``groups`` names groups to report even if
+    they have no rows: their count is 0 and the rest null.
     """
     narrow = rows.select(F.col(by).cast("int").alias(by), *[F.col(c).cast("double").alias(c) for c in columns])
     if not approx:
@@ -233,6 +242,10 @@ def describe(rows: DataFrame, columns: list[str], by: str = "pct", approx: bool
     if approx:
         q = F.percentile_approx("value", list(QUARTILES), PERCENTILE_ACCURACY)
         stats = long.groupBy(by, "column").agg(*moments, q.alias("q"))
+        if groups:
+            names = F.explode(F.array(*map(F.lit, columns))).alias("column")
+            every = _every_group(rows.sparkSession, by, groups).select(by, names)
+            stats = every.join(stats, [by, "column"], "left").fillna(0, ["count"])
         return stats.select(
             by, "column", "count", "mean", "std", "min",
             *[F.get(F.col("q"), i).alias(n) for i, n in enumerate(("q25", "q50", "q75"))], "max",
@@ -257,6 +270,9 @@ def describe(rows: DataFrame, columns: list[str], by: str = "pct", approx: bool
             a, b = found[(*key, k0)], found[(*key, k1)]
             quartiles.append(a + (x - k0) * (b - a))
         result.append((s[by], s["column"], s["count"], s["mean"], s["std"], s["min"], *quartiles, s["max"]))
+    for key in itertools.product(groups, columns):
+        if key not in positions:
+            result.append((*key, 0, *[None] * 7))
     schema = (
         f"{by} int, column string, count bigint, mean double, std double, min double, "
         "q25 double, q50 double, q75 double, max double"

@@ -221,3 +221,12 @@ def map_reduce_least_squares(spark: SparkSession, folder: str) -> DataFrame:
     """Least-squares coefficients through the user map/reduce operator."""
     return run_map_reduce_least_squares(read_table(spark, folder, "observations"))
 
+
+def regression_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
+    """Standard errors, t values and variance explained of the least-squares fit."""
+    return linalg.regression_diagnostics(read_table(spark, folder, "observations"))
+
+
+def temperature_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly average temperatures against the 1961 to 1990 normal of their calendar month."""
+    return measurements.temperature_anomalies(measurements.parse_readings(read_table(spark, folder, "reading_lines")))

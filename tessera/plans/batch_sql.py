@@ -68,3 +68,9 @@ SELECT c.i, c.j,
     AS value
 FROM cells c, observations o GROUP BY c.i, c.j
 """
+
+TEMPERATURE_ANOMALIES_SQL = f"""
+WITH averages AS ({MONTHLY_AVERAGE_TEMPERATURE_SQL}),
+normals AS (SELECT month, avg(average) AS normal FROM averages WHERE year BETWEEN 1961 AND 1990 GROUP BY month)
+SELECT year, month, average, normal, average - normal AS anomaly FROM averages LEFT JOIN normals USING (month)
+"""

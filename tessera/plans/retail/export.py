@@ -88,7 +88,7 @@ def distinct_counts_approx(numbered: etl.NumberedSales, percentages=etl.PERCENTA
 
 def describe_table(numbered: etl.NumberedSales, percentages=etl.PERCENTAGES, approx: bool = False) -> DataFrame:
     """Summary statistics of the numeric sales columns of every cut."""
-    return profile.describe(numbered.kept_by_pct(percentages), PROFILED_COLUMNS, "pct", approx=approx)
+    return profile.describe(numbered.kept_by_pct(percentages), PROFILED_COLUMNS, "pct", approx=approx, groups=percentages)
 
 
 @dataclass(frozen=True)
@@ -113,12 +113,17 @@ def export_star(numbered: etl.NumberedSales, out: str, percentages=etl.PERCENTAG
     return paths
 
 
+def _read_pct(spark: SparkSession, path: str, schema: str, pct: int) -> DataFrame:
+    """One percentage of an exported table; a percentage without rows has no folder and reads as empty."""
+    return read_csv(spark, path, schema + ", pct int").where(F.col("pct") == pct).drop("pct")
+
+
 def read_star_export(spark: SparkSession, paths: StarExport, pct: int) -> dict[str, DataFrame]:
     """The invoice, product and customer tables of one percentage, read with their declared types."""
     return {
-        "invoice": read_csv(spark, f"{paths.invoice}/pct={pct}", INVOICE_SCHEMA),
-        "product": read_csv(spark, f"{paths.product}/pct={pct}", PRODUCT_SCHEMA),
-        "customer": read_csv(spark, f"{paths.customer}/pct={pct}", CUSTOMER_SCHEMA),
+        "invoice": _read_pct(spark, paths.invoice, INVOICE_SCHEMA, pct),
+        "product": _read_pct(spark, paths.product, PRODUCT_SCHEMA, pct),
+        "customer": _read_pct(spark, paths.customer, CUSTOMER_SCHEMA, pct),
     }
 
 
@@ -157,14 +162,11 @@ def export_wide(numbered: etl.NumberedSales, out: str, percentages=etl.PERCENTAG
 
 def read_wide_export(spark: SparkSession, paths: WideExport, pct: int) -> dict[str, DataFrame]:
     """The four exported tables of one percentage, read with their declared types."""
-    def one(path: str, schema: str) -> DataFrame:
-        return read_csv(spark, f"{path}/pct={pct}", schema)
-
     return {
-        "customer_invoice": one(paths.customer_invoice, WIDE_SCHEMA),
-        "daily_revenue": one(paths.daily_revenue, DAILY_REVENUE_SCHEMA),
-        "product_revenue": one(paths.product_revenue, PRODUCT_REVENUE_SCHEMA),
-        "product_sale_counts": one(paths.product_sale_counts, PRODUCT_SALE_COUNTS_SCHEMA),
+        "customer_invoice": _read_pct(spark, paths.customer_invoice, WIDE_SCHEMA, pct),
+        "daily_revenue": _read_pct(spark, paths.daily_revenue, DAILY_REVENUE_SCHEMA, pct),
+        "product_revenue": _read_pct(spark, paths.product_revenue, PRODUCT_REVENUE_SCHEMA, pct),
+        "product_sale_counts": _read_pct(spark, paths.product_sale_counts, PRODUCT_SALE_COUNTS_SCHEMA, pct),
     }
 
 

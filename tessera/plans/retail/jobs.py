@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.plans.retail import etl, export, queries, reports
+from tessera.plans.retail import etl, export, history, queries, reports
 from tessera.session import new_run_dir
 from tessera.sources.csv import read_csv, write_csv
 from tessera.sources.jdbc import append_star_tables
@@ -48,9 +48,21 @@ def star(spark: SparkSession, folder: str, with_ids: bool = True) -> etl.Star:
     return etl.Star(etl.invoice_fact(facts), etl.customer_dim(clean, line_counts=True), etl.product_dim(clean))
 
 
-def wide(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
+def wide(spark: SparkSession, folder: str) -> DataFrame:
     """The stored form of the wide table over all clean lines (undated lines cannot be keyed)."""
-    return etl.stored_wide(etl.wide_table(star(spark, folder, with_ids)))
+    return etl.stored_wide(etl.wide_table(star(spark, folder)))
+
+
+def _stored(name: str, rows: DataFrame) -> DataFrame:
+    """``rows`` stored as the keyed table ``name`` in a folder of this run, and read from there."""
+    table = export.keyed_tables(rows.sparkSession, new_run_dir(rows.sparkSession, name))[name]
+    table.replace(rows, keys_unique=True)
+    return table.read()
+
+
+def stored_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide table, read from a keyed table whose files are ordered by customer and date."""
+    return _stored("customer_invoice", wide(spark, folder))
 
 
 # ---------------------------------------------------------------- ETL steps
@@ -169,52 +181,52 @@ def invoices_by_postcode_star(spark: SparkSession, folder: str) -> DataFrame:
 
 def invoice_email_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Email of the customer of the default invoice line, from the wide table."""
-    return queries.invoice_email_wide(wide(spark, folder))
+    return queries.invoice_email_wide(stored_wide(spark, folder))
 
 
 def last_purchase_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Latest purchase time of the default customer, from the wide table."""
-    return queries.last_purchase_wide(wide(spark, folder, with_ids=False))
+    return queries.last_purchase_wide(stored_wide(spark, folder))
 
 
 def purchases_between_wide(spark: SparkSession, folder: str) -> DataFrame:
     """The default customer's purchases in the default window, from the wide table."""
-    return queries.purchases_between_wide(wide(spark, folder))
+    return queries.purchases_between_wide(stored_wide(spark, folder))
 
 
 def purchase_history_wide(spark: SparkSession, folder: str) -> DataFrame:
     """All purchases of the default customer, from the wide table."""
-    return queries.purchase_history_wide(wide(spark, folder))
+    return queries.purchase_history_wide(stored_wide(spark, folder))
 
 
 def customer_spend_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Total spend of every customer, from the wide table."""
-    return queries.customer_spend_wide(wide(spark, folder, with_ids=False))
+    return queries.customer_spend_wide(stored_wide(spark, folder))
 
 
 def spend_and_orders_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Total spend and line count of every customer, from the wide table."""
-    return queries.spend_and_orders_wide(wide(spark, folder, with_ids=False))
+    return queries.spend_and_orders_wide(stored_wide(spark, folder))
 
 
 def revenue_by_day_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """The daily revenue rollup."""
-    return queries.revenue_by_day_rollup(daily_revenue(spark, folder))
+    return queries.revenue_by_day_rollup(_stored("daily_revenue", daily_revenue(spark, folder)))
 
 
 def units_by_product_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """The units-sold rollup."""
-    return queries.units_by_product_rollup(product_sale_counts(spark, folder))
+    return queries.units_by_product_rollup(_stored("product_sale_counts", product_sale_counts(spark, folder)))
 
 
 def revenue_by_product_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """The product revenue rollup."""
-    return queries.revenue_by_product_rollup(product_revenue(spark, folder))
+    return queries.revenue_by_product_rollup(_stored("product_revenue", product_revenue(spark, folder)))
 
 
 def invoices_by_postcode_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Line ids bought by customers in the default postcode, from the wide table."""
-    return queries.invoices_by_postcode_wide(wide(spark, folder))
+    return queries.invoices_by_postcode_wide(stored_wide(spark, folder))
 
 
 # ---------------------------------------------------------------- profiles, files and loads
@@ -293,6 +305,21 @@ def cancellations_by_product(spark: SparkSession, folder: str) -> DataFrame:
     return reports.cancellations_by_product(raw_sales(spark, folder))
 
 
+def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of customers who came back in a later month, per month of first purchase."""
+    return history.repeat_purchase_rate(clean_sales(spark, folder))
+
+
+def customer_country_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Dated periods of each customer's country."""
+    return history.customer_country_history(clean_sales(spark, folder))
+
+
+def match_cancellations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cancelled line with the customer's latest earlier sale of the product."""
+    return history.match_cancellations(raw_sales(spark, folder))
+
+
 def retail_jdbc_load(spark: SparkSession, folder: str, url: str, properties: dict | None = None) -> DataFrame:
     """Append the 20 percent star tables to the database at ``url``; return its invoice table.
 

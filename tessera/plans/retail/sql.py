@@ -299,3 +299,38 @@ SELECT stock_code, count(*) AS lines,
   sum(CASE WHEN coalesce(starts_with(invoice, 'C'), false) THEN 1 ELSE 0 END) / count(*) AS cancellation_rate
 FROM retail_lines WHERE stock_code IS NOT NULL GROUP BY stock_code
 """
+
+REPEAT_PURCHASE_RATE_SQL = RETAIL_BASE_SQL + """
+, months AS (
+  SELECT CAST(min(date_trunc('month', invoice_date)) AS DATE) AS first_month,
+         count(DISTINCT date_trunc('month', invoice_date)) AS n
+  FROM clean WHERE invoice_date IS NOT NULL GROUP BY customer_id
+)
+SELECT first_month, count(*) AS customers, count(*) FILTER (n > 1) AS repeat_customers,
+       count(*) FILTER (n > 1) / count(*) AS repeat_rate
+FROM months GROUP BY first_month
+"""
+
+CUSTOMER_COUNTRY_HISTORY_SQL = RETAIL_BASE_SQL + """
+, moments AS (
+  SELECT CAST(customer_id AS INTEGER) AS customer, invoice_date AS moment, arg_max(country, line_no) AS country
+  FROM clean WHERE invoice_date IS NOT NULL GROUP BY ALL
+), marked AS (
+  SELECT *, lag(country) OVER (PARTITION BY customer ORDER BY moment) AS previous FROM moments
+)
+SELECT customer AS customer_id, country, moment AS valid_from,
+       lead(moment) OVER (PARTITION BY customer ORDER BY moment) AS valid_to
+FROM marked WHERE previous IS DISTINCT FROM country
+"""
+
+MATCH_CANCELLATIONS_SQL = RETAIL_BASE_SQL + """
+, pairs AS (
+  SELECT c.line_no, s.line_no AS sale_line_no, s.invoice AS sale_invoice, s.invoice_date AS sale_date,
+         row_number() OVER (PARTITION BY c.line_no ORDER BY s.invoice_date DESC NULLS LAST, s.line_no DESC) AS rn
+  FROM retail_lines c LEFT JOIN clean s
+    ON s.customer_id = c.customer_id AND s.stock_code = c.stock_code
+       AND s.invoice_date <= c.invoice_date AND s.invoice NOT LIKE 'C%'
+  WHERE c.invoice LIKE 'C%'
+)
+SELECT line_no, sale_line_no, sale_invoice, sale_date FROM pairs WHERE rn = 1
+"""

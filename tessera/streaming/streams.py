@@ -24,9 +24,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators import linalg, measurements, words
 from tessera.operators.ordering import assign_positions
-from tessera.operators.joins import latest_per_key
+from tessera.operators.joins import latest_per_key, salted_join
 from tessera.plans.retail import etl
-from tessera.plans.retail.export import WIDE_KEY
+from tessera.plans.retail.export import WIDE_KEY, WIDE_SCHEMA
 from tessera.session import materialise
 from tessera.sources.batches import BatchFolders
 from tessera.sources.keyed import KeyedTable, _fs
@@ -324,6 +324,9 @@ def maintain_customer_invoice(raw: DataFrame, root: str, checkpoint: str, trigge
 
 
 def customer_invoice(tables: CustomerInvoiceTables) -> DataFrame:
+    """The maintained wide table; empty while no line has arrived."""
+    if not tables.wide.exists():
+        return tables.wide.spark.createDataFrame([], WIDE_SCHEMA)
     return tables.wide.read().select(*etl.WIDE_COLUMNS)
 
 
@@ -350,11 +353,19 @@ def _batch_output(spark: SparkSession, root: str, columns):
 
 
 def maintain_books_with_authors(books: DataFrame, authors: DataFrame, root: str, checkpoint: str, trigger=None):
-    """Join arriving books to the current author names; write text lines and rows once per batch."""
-    current = latest_per_key(authors, "author_id", "line_no", ["name"])
-    joined = books.join(current, "author_id", "left").select(F.col("name").alias("author"), "title", "year")
-    folders, sink = _batch_output(books.sparkSession, root, ["author", "title", "year"])
-    return _start(joined, "append", sink, checkpoint, trigger), folders
+    """Join arriving books to the current author names; write text lines and rows once per batch.
+
+    The author list is fixed: current names are worked out and stored once,
+    before the stream starts. Books of a prolific author are spread over tasks.
+    """
+    current = materialise(latest_per_key(authors, "author_id", "line_no", ["name"]), "current_authors")
+    folders, write = _batch_output(books.sparkSession, root, ["author", "title", "year"])
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        named = salted_join(batch, current, "author_id", "left")
+        write(named.select(F.col("name").alias("author"), "title", "year"), batch_id)
+
+    return _start(books, "append", sink, checkpoint, trigger), folders
 
 
 def maintain_matrix_vector_product(matrix_lines: DataFrame, vector: list[float], root: str, checkpoint: str, trigger=None):

@@ -47,6 +47,10 @@ CASES = [
     (retail.customer_rfm, retail_sql.CUSTOMER_RFM_SQL, False),
     (retail.monthly_revenue_by_country, retail_sql.MONTHLY_REVENUE_BY_COUNTRY_SQL, False),
     (retail.cancellations_by_product, retail_sql.CANCELLATIONS_BY_PRODUCT_SQL, False),
+    (retail.repeat_purchase_rate, retail_sql.REPEAT_PURCHASE_RATE_SQL, False),
+    (retail.customer_country_history, retail_sql.CUSTOMER_COUNTRY_HISTORY_SQL, False),
+    (retail.match_cancellations, retail_sql.MATCH_CANCELLATIONS_SQL, False),
+    (batch.temperature_anomalies, batch_sql.TEMPERATURE_ANOMALIES_SQL, False),
     (batch.parse_reading_lines, batch_sql.PARSE_READING_LINES_SQL, False),
     (batch.monthly_average_temperature, batch_sql.MONTHLY_AVERAGE_TEMPERATURE_SQL, False),
     (batch.books_with_authors, batch_sql.BOOKS_WITH_AUTHORS_SQL, False),
