@@ -26,7 +26,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import stand_in_int
@@ -331,6 +331,21 @@ def daily_revenue_from_star(invoice: DataFrame, product: DataFrame, by: list[str
     )
 
 
+def daily_revenue_from_lines(clean: DataFrame) -> DataFrame:
+    """Revenue per calendar date from one read of the clean lines, equal to :func:`daily_revenue`.
+
+    Lines are summed per (date, product) first. A product is then left with at
+    most one row per date, so its highest price is found over a small window.
+    Undated lines count towards that price but not towards any date.
+    """
+    per_pair = clean.groupBy(F.to_date("invoice_date").alias("invoice_date"), "stock_code").agg(
+        F.sum("quantity").cast("long").alias("qty"), F.max("price").alias("price")
+    )
+    highest = F.max("price").over(Window.partitionBy("stock_code"))
+    valued = per_pair.withColumn("revenue", F.col("qty") * highest).where(F.col("invoice_date").isNotNull())
+    return valued.groupBy("invoice_date").agg(F.sum("revenue").cast("decimal(33,3)").alias("daily_revenue"))
+
+
 def product_totals_from_star(invoice: DataFrame, product: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Revenue and units per product with a non-null chosen description, from the star tables."""
     by = by or []

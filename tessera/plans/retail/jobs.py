@@ -95,8 +95,7 @@ def customer_dim(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per calendar day over all clean lines at each product's highest price."""
-    s = star(spark, folder, with_ids=False)
-    return etl.daily_revenue_from_star(s.invoice, s.product)
+    return etl.daily_revenue_from_lines(clean_sales(spark, folder))
 
 
 def product_revenue(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,6 +61,10 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     assert fact_side and all("line_no" not in s and "description" not in s for s in fact_side)
 
 
+def test_daily_revenue_reads_the_lines_once(spark, sf0001):
+    assert len(read_schemas(plan_of(retail.daily_revenue(spark, sf0001)))) == 1
+
+
 def test_line_numbering_is_partitioned_by_bucket(spark, sf0001):
     plan = plan_of(retail.assign_line_id(spark, sf0001))
     assert "hashpartitioning(_pos_bucket" in plan
