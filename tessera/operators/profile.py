@@ -11,17 +11,15 @@ a prefix of every larger one. That makes distinct counts cheap:
   cuts.
 
 Summary statistics aggregate every cut in one ``groupBy(pct, column)`` over
-rows repeated once per cut that keeps them; exact quartiles come from a few
-histogram passes (:func:`order_statistics`) whose memory does not grow with the
-number of distinct values.
+rows repeated once per cut that keeps them; exact quartiles come from running
+counts over ranges of the ordered values, so no task orders a whole column.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.session import materialise
@@ -32,6 +30,7 @@ HLL_LG_K = 14
 PERCENTILE_ACCURACY = 10_000
 # Quartiles reported by the summary statistics.
 QUARTILES = (0.25, 0.5, 0.75)
+QUARTILE_NAMES = ("q25", "q50", "q75")
 
 
 def _cut_flags(rank: Column, cuts: dict[int, int]) -> list[Column]:
@@ -115,118 +114,62 @@ def approx_distinct_counts(rows: DataFrame, rank_col: str, keys: dict[str, Colum
     return wide.select(F.col("pct").cast("int").alias("pct"), *counts)
 
 
-# Histogram buckets per refinement pass of the exact order statistics.
-HISTOGRAM_BUCKETS = 1024
-# A bracket holding at most this many values is fetched and sorted directly.
-FETCH_LIMIT = 10_000
-# Refinement passes before a bracket is fetched whatever its size.
-MAX_PASSES = 64
+def _quartiles(values: DataFrame, keys: list[str], value_col: str) -> DataFrame:
+    """(*keys, q25, q50, q75): exact quartiles of each group, interpolated between neighbouring values.
 
-
-def order_statistics(
-    values: DataFrame,
-    keys: list[str],
-    value_col: str,
-    wanted: dict[tuple, list[int]],
-    bounds: dict[tuple, tuple[float, float]],
-) -> dict[tuple, float]:
-    """Exact order statistics: ``(*key, rank) -> value`` of the ``rank``-th smallest value (0-based).
-
-    ``wanted`` maps a group key tuple to the ranks needed and ``bounds`` to the
-    group's (min, max). Each pass counts the values of every open bracket in
-    ``HISTOGRAM_BUCKETS`` equal-width buckets (a partial aggregation, so only
-    bucket counts leave the tasks), keeps the bucket holding the rank and
-    narrows the bracket to that bucket's min and max. A bracket is settled when
-    it holds one distinct value, or fetched and sorted once it holds at most
-    ``FETCH_LIMIT`` values. Memory is bounded by those two constants, not by
-    the number of distinct values.
+    Equal values are counted together and dealt, in order, to ranges of about
+    equal size. Running counts over the ranges tell which of them hold a wanted
+    position, at most six per group, and only those are counted value by value.
     """
-    spark = values.sparkSession
-    key_types = [values.schema[k].dataType.simpleString() for k in keys]
-    schema = ", ".join([*(f"{k} {t}" for k, t in zip(keys, key_types)), "_bid long", "_lo double", "_hi double"])
-    v = F.col(value_col)
-    # target (*key, rank) -> (lo, hi, values of the group below lo)
-    open_: dict[tuple, tuple[float, float, int]] = {}
-    for key, ranks in wanted.items():
-        lo, hi = bounds[key]
-        for r in ranks:
-            open_[(*key, r)] = (float(lo), float(hi), 0)
-    done: dict[tuple, float] = {}
-    fetch: dict[tuple, tuple[float, float, int]] = {}
+    counted = values.groupBy(*keys, value_col).agg(F.count("*").alias("n"))
+    counted = counted.repartitionByRange(*keys, value_col).withColumn("range", F.spark_partition_id())
+    counted = materialise(counted, "quartiles")
+
+    group = Window.partitionBy(*keys)
+    earlier = (Window.unboundedPreceding, -1)
+    ranges = counted.groupBy(*keys, "range").agg(F.sum("n").alias("inside"))
+    ranges = ranges.withColumns(
+        {
+            "total": F.sum("inside").over(group),
+            "before": F.coalesce(F.sum("inside").over(group.orderBy("range").rowsBetween(*earlier)), F.lit(0)),
+        }
+    )
+    places = [F.lit(share) * (F.col("total") - 1) for share in QUARTILES]
+    ranks = F.array(*[end(place) for place in places for end in (F.floor, F.ceil)])
 
-    def brackets(targets: dict[tuple, tuple[float, float, int]]) -> tuple[DataFrame, dict[tuple, int]]:
-        """One row per distinct (group, lo, hi): ranks sharing a bracket share one pass over it."""
-        ids: dict[tuple, int] = {}
-        for t, (lo, hi, _) in targets.items():
-            ids.setdefault((*t[:-1], lo, hi), len(ids))
-        rows = [(*b[:-2], i, b[-2], b[-1]) for b, i in ids.items()]
-        table = spark.createDataFrame(rows, schema)
-        inside = values.join(F.broadcast(table), keys).where((v >= F.col("_lo")) & (v <= F.col("_hi")))
-        return inside, {t: ids[(*t[:-1], lo, hi)] for t, (lo, hi, _) in targets.items()}
+    def holds_rank(first: Column, rows: Column) -> Column:
+        return F.exists(ranks, lambda rank: (rank >= first) & (rank < first + rows))
 
-    passes = 0
-    while open_:
-        passes += 1
-        if passes > MAX_PASSES:
-            fetch.update(open_)
-            break
-        inside, bracket_of = brackets(open_)
-        width = F.col("_hi") - F.col("_lo")
-        scaled = F.floor((v - F.col("_lo")) / width * HISTOGRAM_BUCKETS)
-        bucket = F.when(width > 0, F.least(scaled, F.lit(HISTOGRAM_BUCKETS - 1))).otherwise(0)
-        hist = (
-            inside.groupBy("_bid", bucket.alias("_b"))
-            .agg(F.count("*").alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi"))
-            .collect()
-        )
-        by_bracket: dict[int, list] = {}
-        for row in hist:
-            by_bracket.setdefault(row["_bid"], []).append(row)
-        for rows in by_bracket.values():
-            rows.sort(key=lambda r: r["_b"])
-        still_open = {}
-        for target, (lo, hi, below) in open_.items():
-            need = target[-1] - below
-            seen = 0
-            for row in by_bracket.get(bracket_of[target], []):
-                if seen + row["n"] > need:
-                    if row["lo"] == row["hi"]:
-                        done[target] = float(row["lo"])
-                    elif row["n"] <= FETCH_LIMIT:
-                        fetch[target] = (float(row["lo"]), float(row["hi"]), below + seen)
-                    else:
-                        still_open[target] = (float(row["lo"]), float(row["hi"]), below + seen)
-                    break
-                seen += row["n"]
-            else:
-                raise ValueError(f"rank {target[-1]} lies outside the values of group {target[:-1]}")
-        open_ = still_open
+    wanted = ranges.where(holds_rank(F.col("before"), F.col("inside"))).drop("inside")
+    # Groups are the few cuts and columns of a summary, so this is a small table whatever the number of rows.
+    near = counted.join(F.broadcast(wanted), [*keys, "range"])
+    running = Window.partitionBy(*keys, "range").orderBy(value_col).rowsBetween(*earlier)
+    near = near.withColumn("first", F.col("before") + F.coalesce(F.sum("n").over(running), F.lit(0)))
+    near = near.where(holds_rank(F.col("first"), F.col("n")))
 
-    if fetch:
-        inside, bracket_of = brackets(fetch)
-        picked: dict[int, list[float]] = {}
-        for row in inside.select("_bid", v.alias("_v")).collect():
-            picked.setdefault(row["_bid"], []).append(row["_v"])
-        for values_ in picked.values():
-            values_.sort()
-        for target, (_, _, below) in fetch.items():
-            done[target] = float(picked[bracket_of[target]][target[-1] - below])
-    return done
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((rank >= F.col("first")) & (rank < F.col("first") + F.col("n")), F.col(value_col)))
+
+    quartiles = []
+    for name, place in zip(QUARTILE_NAMES, places):
+        low, high = value_at(F.floor(place)), value_at(F.ceil(place))
+        quartiles.append((low + F.max(place - F.floor(place)) * (high - low)).alias(name))
+    return near.groupBy(*keys).agg(*quartiles)
 
 
 def describe(rows: DataFrame, columns: list[str], by: str = "pct", approx: bool = False, groups: Iterable[int] = ()) -> DataFrame:
     """Summary statistics per (``by``, column): count, mean, sample std, min, quartiles, max.
 
-    Exact quartiles interpolate linearly between the order statistics at
-    positions floor and ceil of p * (count - 1), found by
-    :func:`order_statistics` over the rows, written once and read again by
-    each pass. With ``approx`` they come from ``percentile_approx`` in the same
-    single aggregation as the moments. ``groups`` names groups to report even if
-    they have no rows: their count is 0 and the rest null.
+    Exact quartiles interpolate linearly between the values at positions floor
+    and ceil of p * (count - 1). With ``approx`` they come from
+    ``percentile_approx`` in the same single aggregation as the moments.
+    ``groups`` names groups to report even if they have no rows: their count is
+    0 and the rest null.
     """
+    keys = [by, "column"]
     narrow = rows.select(F.col(by).cast("int").alias(by), *[F.col(c).cast("double").alias(c) for c in columns])
     if not approx:
-        # The exact quartiles read the values several times: write the narrow rows once.
+        # Moments and quartiles both read the values: write the narrow rows once.
         narrow = materialise(narrow, "describe")
     entries = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns])
     long = narrow.select(by, F.explode(entries).alias("e")).select(by, "e.column", "e.value")
@@ -238,43 +181,14 @@ def describe(rows: DataFrame, columns: list[str], by: str = "pct", approx: bool
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     ]
-    out_cols = [by, "column", "count", "mean", "std", "min", "q25", "q50", "q75", "max"]
     if approx:
         q = F.percentile_approx("value", list(QUARTILES), PERCENTILE_ACCURACY)
-        stats = long.groupBy(by, "column").agg(*moments, q.alias("q"))
-        if groups:
-            names = F.explode(F.array(*map(F.lit, columns))).alias("column")
-            every = _every_group(rows.sparkSession, by, groups).select(by, names)
-            stats = every.join(stats, [by, "column"], "left").fillna(0, ["count"])
-        return stats.select(
-            by, "column", "count", "mean", "std", "min",
-            *[F.get(F.col("q"), i).alias(n) for i, n in enumerate(("q25", "q50", "q75"))], "max",
-        ).select(*out_cols)
-
-    stats = long.groupBy(by, "column").agg(*moments).collect()
-    wanted, bounds, positions = {}, {}, {}
-    for s in stats:
-        key = (s[by], s["column"])
-        n = s["count"]
-        pos = [p * (n - 1) for p in QUARTILES]
-        positions[key] = pos
-        wanted[key] = sorted({int(x // 1) for x in pos} | {int(-(-x // 1)) for x in pos})
-        bounds[key] = (s["min"], s["max"])
-    found = order_statistics(long, [by, "column"], "value", wanted, bounds)
-    result = []
-    for s in stats:
-        key = (s[by], s["column"])
-        quartiles = []
-        for x in positions[key]:
-            k0, k1 = int(x // 1), int(-(-x // 1))
-            a, b = found[(*key, k0)], found[(*key, k1)]
-            quartiles.append(a + (x - k0) * (b - a))
-        result.append((s[by], s["column"], s["count"], s["mean"], s["std"], s["min"], *quartiles, s["max"]))
-    for key in itertools.product(groups, columns):
-        if key not in positions:
-            result.append((*key, 0, *[None] * 7))
-    schema = (
-        f"{by} int, column string, count bigint, mean double, std double, min double, "
-        "q25 double, q50 double, q75 double, max double"
-    )
-    return rows.sparkSession.createDataFrame(result, schema)
+        stats = long.groupBy(*keys).agg(*moments, q.alias("q"))
+        stats = stats.withColumns({name: F.get("q", F.lit(i)) for i, name in enumerate(QUARTILE_NAMES)})
+    else:
+        stats = long.groupBy(*keys).agg(*moments).join(_quartiles(long, keys, "value"), keys)
+    if groups:
+        names = F.explode(F.array(*map(F.lit, columns))).alias("column")
+        every = _every_group(rows.sparkSession, by, groups).select(by, names)
+        stats = every.join(stats, keys, "left").fillna(0, ["count"])
+    return stats.select(*keys, "count", "mean", "std", "min", *QUARTILE_NAMES, "max")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tessera.operators import profile
 from tessera.plans.retail import etl
 from tessera.session import materialise
-from tessera.sources.csv import read_csv, write_csv
+from tessera.sources.csv import read_csv, read_numbered_csv, write_csv
 from tessera.sources.keyed import KeyedTable
 
 # Declared column types of the exported tables (the ``pct`` folder level comes back as a column).
@@ -46,6 +46,9 @@ SALES_SCHEMA = (
     "invoice_date timestamp_ntz, price decimal(12,3), customer_id double, country string"
 )
 
+# Columns of the shop's own export, in order.
+SHOP_EXPORT_SCHEMA = SALES_SCHEMA.removeprefix("line_no bigint, ")
+
 # Numeric columns profiled per cut.
 PROFILED_COLUMNS = ["id", "quantity", "price", "customer_id"]
 
@@ -184,3 +187,8 @@ def load_keyed(tables: dict[str, KeyedTable], frames: dict[str, DataFrame]) -> N
     """Upsert each frame into the keyed table of the same name."""
     for name, frame in frames.items():
         tables[name].upsert(frame)
+
+
+def import_sales(spark: SparkSession, path: str) -> DataFrame:
+    """Every record of the shop's CSV export under ``path``, clean or not, with its position as ``line_id``."""
+    return read_numbered_csv(spark, path, SHOP_EXPORT_SCHEMA)

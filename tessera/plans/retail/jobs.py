@@ -319,6 +319,11 @@ def match_cancellations(spark: SparkSession, folder: str) -> DataFrame:
     return history.match_cancellations(raw_sales(spark, folder))
 
 
+def frequently_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Products found together on at least one in a thousand invoices, in both orders."""
+    return reports.frequently_bought_together(clean_sales(spark, folder))
+
+
 def retail_jdbc_load(spark: SparkSession, folder: str, url: str, properties: dict | None = None) -> DataFrame:
     """Append the 20 percent star tables to the database at ``url``; return its invoice table.
 

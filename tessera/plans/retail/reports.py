@@ -7,6 +7,7 @@
 * ``cancellations_by_product``: how often each product is cancelled, from the
   raw lines (cancellations are invoices starting with ``C`` and never reach
   the clean tables).
+* ``frequently_bought_together``: products often found on the same invoice.
 
 Revenue values every line at its product's highest price, as in the rest of
 the retail jobs. Quantities are summed per (customer or month, product) before
@@ -15,9 +16,14 @@ product prices are joined, so large customers collapse in partial aggregation.
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import materialise
+
 # Invoice numbers of cancellations start with this letter.
 CANCELLATION_PREFIX = "C"
 
@@ -76,3 +82,31 @@ def cancellations_by_product(raw: DataFrame) -> DataFrame:
     return per.select(
         "stock_code", "lines", "cancelled_lines", "cancelled_units", (F.col("cancelled_lines") / F.col("lines")).alias("cancellation_rate")
     )
+
+
+def frequently_bought_together(clean: DataFrame, min_share: float = 0.001) -> DataFrame:
+    """Ordered pairs of products on at least ``min_share`` of all invoices, with confidence and lift.
+
+    ``confidence`` is the share of the first product's invoices that have the
+    other one too; ``lift`` compares it with the other's share of all invoices.
+    Only products that are frequent enough by themselves are paired, of which
+    there are at most the mean basket size over ``min_share``: an invoice with
+    very many lines gives no more pairs than these products have.
+    """
+    baskets = materialise(clean.select("invoice", "stock_code").distinct(), "baskets")
+    invoices = baskets.select("invoice").distinct().count()
+    needed = max(1, math.ceil(Fraction(str(min_share)) * invoices))
+    bought = baskets.groupBy("stock_code").agg(F.count("*").alias("bought")).where(F.col("bought") >= needed)
+    frequent = baskets.join(bought, "stock_code")
+    one = frequent.select("invoice", F.col("stock_code").alias("a"), F.col("bought").alias("bought_a"))
+    other = frequent.select("invoice", F.col("stock_code").alias("b"), F.col("bought").alias("bought_b"))
+    pairs = one.join(other, "invoice").where("a < b").groupBy("a", "b", "bought_a", "bought_b")
+    pairs = pairs.agg(F.count("*").alias("invoices")).where(F.col("invoices") >= needed)
+
+    lift = F.col("invoices").cast("double") * invoices / (F.col("bought_a").cast("double") * F.col("bought_b"))
+    orders = [
+        F.struct(F.col(x).alias("product_code"), F.col(y).alias("other_code"), (F.col("invoices") / F.col(f"bought_{x}")).alias("confidence"))
+        for x, y in ("ab", "ba")
+    ]
+    both = pairs.select("invoices", lift.alias("lift"), F.explode(F.array(*orders)).alias("pair"))
+    return both.select("pair.product_code", "pair.other_code", "invoices", "pair.confidence", "lift")

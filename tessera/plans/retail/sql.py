@@ -334,3 +334,16 @@ MATCH_CANCELLATIONS_SQL = RETAIL_BASE_SQL + """
 )
 SELECT line_no, sale_line_no, sale_invoice, sale_date FROM pairs WHERE rn = 1
 """
+
+FREQUENTLY_BOUGHT_TOGETHER_SQL = RETAIL_BASE_SQL + """
+, baskets AS (SELECT DISTINCT invoice, stock_code AS code FROM clean
+), total AS (SELECT count(DISTINCT invoice) AS n FROM baskets
+), bought AS (SELECT code, count(*) AS n FROM baskets GROUP BY code
+), pairs AS (
+  SELECT a.code AS a, b.code AS b, count(*) AS n
+  FROM baskets a JOIN baskets b ON a.invoice = b.invoice AND a.code <> b.code GROUP BY ALL
+)
+SELECT a, b, pairs.n, pairs.n / x.n, (pairs.n / x.n) / (y.n / total.n)
+FROM pairs JOIN bought x ON x.code = a JOIN bought y ON y.code = b, total
+WHERE pairs.n * 1000 >= total.n
+"""

@@ -10,7 +10,10 @@ parse instead of turning it into nulls.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tessera.session import materialise
 
 _COMMON = {"header": "true", "quote": '"', "escape": '"', "lineSep": "\n"}
 
@@ -41,13 +44,16 @@ def write_csv(df: DataFrame, path: str, partition_by=None, mode: str = "errorife
     writer.csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read CSV with a header under ``path`` using the declared ``schema``; bad rows fail the read."""
+def read_csv(spark: SparkSession, path: str, schema, empty_is_null: bool = False) -> DataFrame:
+    """Read CSV with a header under ``path`` using the declared ``schema``; bad rows fail the read.
+
+    With ``empty_is_null`` a quoted empty field is null too, not an empty string.
+    """
     return (
         spark.read.schema(schema)
         .options(
             **_COMMON,
-            nullValue=_NULL_READ,
+            nullValue="" if empty_is_null else _NULL_READ,
             mode="FAILFAST",
             ignoreLeadingWhiteSpace="false",
             ignoreTrailingWhiteSpace="false",
@@ -56,3 +62,20 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
         )
         .csv(path)
     )
+
+
+def read_numbered_csv(spark: SparkSession, path: str, schema, id_col: str = "line_id") -> DataFrame:
+    """Records of the CSV files under ``path``, numbered from 0 in the order of file names and of records in a file.
+
+    Empty fields are null, quoted or not. A record counts once, however many
+    text lines it spans. Since one task reads a whole file, ids that grow
+    within a task give the place in the file, and only one count per file has to
+    be added up: the records themselves are neither sorted nor moved by key.
+    """
+    rows = read_csv(spark, path, schema, empty_is_null=True)
+    placed = rows.select(F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_at"), "*")
+    placed = materialise(placed, "numbered-csv")
+    files = placed.groupBy("_file").agg(F.min("_at").alias("_first"), F.count("*").alias("_records"))
+    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = files.select("_file", (F.coalesce(F.sum("_records").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
+    return placed.join(files, "_file").select((F.col("_at") + F.col("_shift")).alias(id_col), *rows.columns)

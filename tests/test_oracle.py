@@ -50,6 +50,7 @@ CASES = [
     (retail.repeat_purchase_rate, retail_sql.REPEAT_PURCHASE_RATE_SQL, False),
     (retail.customer_country_history, retail_sql.CUSTOMER_COUNTRY_HISTORY_SQL, False),
     (retail.match_cancellations, retail_sql.MATCH_CANCELLATIONS_SQL, False),
+    (retail.frequently_bought_together, retail_sql.FREQUENTLY_BOUGHT_TOGETHER_SQL, False),
     (batch.temperature_anomalies, batch_sql.TEMPERATURE_ANOMALIES_SQL, False),
     (batch.parse_reading_lines, batch_sql.PARSE_READING_LINES_SQL, False),
     (batch.monthly_average_temperature, batch_sql.MONTHLY_AVERAGE_TEMPERATURE_SQL, False),

@@ -5,14 +5,15 @@ The sales lines and examples below are made up for the test.
 
 import datetime as dt
 from decimal import Decimal as D
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same_rows, duck
-from tessera.operators import linalg
-from tessera.plans.retail import history, jobs
+from tessera.operators import linalg, profile
+from tessera.plans.retail import export, history, jobs, reports
 from tessera.plans.retail import sql as retail_sql
 from tessera.sources.keyed import KeyedTable
 from tessera.streaming import jobs as streaming
@@ -38,6 +39,7 @@ JOBS = [
     (jobs.top_customers_star, retail_sql.TOP_CUSTOMERS_STAR_SQL),
     (jobs.match_cancellations, retail_sql.MATCH_CANCELLATIONS_SQL),
     (jobs.repeat_purchase_rate, retail_sql.REPEAT_PURCHASE_RATE_SQL),
+    (jobs.frequently_bought_together, retail_sql.FREQUENTLY_BOUGHT_TOGETHER_SQL),
     (streaming.streaming_customer_invoice_upsert, retail_sql.STORED_WIDE_SQL),
 ]
 
@@ -83,6 +85,36 @@ def test_cancellation_takes_latest_sale_up_to_its_moment(spark):
     assert {r.line_no: r.sale_line_no for r in found} == {5: 3, 6: 3, 7: None, 8: None, 9: None, 10: 4}
 
 
+def test_pairs_on_the_same_invoice(spark):
+    bought = [("1", "A"), ("1", "B"), ("1", "A"), ("2", "A"), ("2", "B"), ("3", "A"), ("4", "C"), ("1", "C")]
+    clean = spark.createDataFrame(bought, "invoice string, stock_code string")
+    found = reports.frequently_bought_together(clean, min_share=0.5).collect()
+    assert sorted(map(tuple, found)) == [("A", "B", 2, 2 / 3, 4 / 3), ("B", "A", 2, 1.0, 4 / 3)]
+
+
+def test_exported_records_are_numbered_over_files_and_line_breaks(spark, scratch):
+    first = 'Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country\n'
+    (Path(scratch) / "part-1.csv").write_text(first + '1,A,"MUG\n""BIG"", RED",2,2022-03-01 09:30:00.25,1.5,7.0,""\n1,A,NA,1,,,,\n')
+    (Path(scratch) / "part-2.csv").write_text(first + "2,B,  ,-1,2022-03-02 00:00:00,0.125,,France\n")
+    at = dt.datetime(2022, 3, 1, 9, 30, 0, 250000)
+    assert sorted(map(tuple, export.import_sales(spark, scratch).collect())) == [
+        (0, "1", "A", 'MUG\n"BIG", RED', 2, at, D("1.5"), 7.0, None),
+        (1, "1", "A", "NA", 1, None, None, None, None),
+        (2, "2", "B", "  ", -1, dt.datetime(2022, 3, 2), D("0.125"), None, "France"),
+    ]
+    (Path(scratch) / "part-3.csv").write_text(first + "3,B,MUG,many,,,,\n")
+    with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE"):
+        export.import_sales(spark, scratch).collect()
+
+
+def test_quartiles_need_no_whole_column_in_one_task(spark):
+    values = np.random.default_rng(1).normal(0, 5, 3000).round(1)
+    rows = spark.createDataFrame([(i % 2, float(v)) for i, v in enumerate(values)], "pct int, x double")
+    found = {r.pct: (r.q25, r.q50, r.q75) for r in profile.describe(rows, ["x"]).collect()}
+    for part in (0, 1):
+        np.testing.assert_allclose(found[part], np.quantile(values[part::2], [0.25, 0.5, 0.75]), rtol=1e-9, atol=1e-12)
+
+
 def test_returning_to_a_country_opens_a_new_period(spark):
     days = [("France", 0), ("France", 1), ("Spain", 1.1), ("Spain", 8), ("France", 9)]
     rows = [(n, "1", "A", "MUG", 1, DAY + dt.timedelta(d), D("1"), 1.0, c) for n, (c, d) in enumerate(days)]
