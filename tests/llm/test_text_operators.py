@@ -289,6 +289,21 @@ def test_fingerprints_are_equal_for_equal_texts_and_near_for_edited_ones(spark):
     assert found[0] == found[200] and found[201] == found[202] != found[203]
 
 
+def test_near_copies_of_a_much_copied_text_stay_alike(spark):
+    """A third of the texts are copies or near copies of one, made up here."""
+    much = prose(1000, 200)
+    others = [prose(i, 200) for i in range(60)]
+    near = [f"{much} {word}" for word in prose(2000, 15).split()]
+    ended = [much.rsplit(" ", 50)[0] + " " + " ".join(t.split()[:50]) for t in others[:10]]
+    docs = documents(spark, enumerate([much] * 10 + near + ended + others))
+    prints = imatch.with_fingerprint(docs, "text", imatch.lexicon(docs)).select("doc_id", "fingerprint")
+    first = prints.where("doc_id = 0").select(F.col("fingerprint").alias("first"))
+    found = {r[0]: r[1] for r in prints.crossJoin(first).select("doc_id", imatch.likeness(F.col("fingerprint"), F.col("first"))).collect()}
+    assert min(found[i] for i in range(10, 25)) > 0.8
+    assert min(found[i] for i in range(25, 35)) > 0.3
+    assert max(found[i] for i in range(35, 95)) < 0.2
+
+
 def test_whole_result_digest_is_stable(spark):
     """The same rows in another order and partitioning give the same groups and scores."""
     docs = documents(spark, [(i, prose(i % 20)) for i in range(60)])
