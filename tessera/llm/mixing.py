@@ -37,9 +37,16 @@ class Mix:
     entropy: float
 
 
-def blank_separated(text: Column) -> Column:
-    """Number of blank-separated pieces of a text, at least 1: a cheap stand-in for its tokens."""
-    return F.coalesce(F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))), F.lit(0)).cast("bigint") + 1
+def estimated_tokens(text: Column) -> Column:
+    """About as many tokens as a text has, at least 1, in any script and however its words are parted.
+
+    Every digit counts as one token and every other byte that is not blank as
+    0.43. Null texts count as empty.
+    """
+    solid = F.regexp_replace(F.coalesce(text, F.lit("")), r"[\s\p{Z}]+", "")
+    others = F.octet_length(F.regexp_replace(solid, r"\p{Nd}+", ""))
+    digits = F.length(solid) - F.length(F.regexp_replace(solid, r"\p{Nd}+", ""))
+    return F.greatest(F.round(others * 0.43 + digits), F.lit(1)).cast("bigint")
 
 
 def _tried(sources: DataFrame, exponents: list[float], budget: float | None) -> list[Mix]:
@@ -117,7 +124,7 @@ def mix_sources(
     """
     run = RunFolder(docs.sparkSession, "mixing")
     docs = docs.drop("pass", "block", "place")
-    size = F.greatest(F.coalesce(tokens if tokens is not None else blank_separated(F.col("text")), F.lit(1)), F.lit(1))
+    size = F.greatest(F.coalesce(tokens if tokens is not None else estimated_tokens(F.col("text")), F.lit(1)), F.lit(1))
     docs = docs.withColumn("tokens", size.cast("bigint"))
 
     totals = docs.groupBy("source").agg(F.sum("tokens").alias("total"), F.count("*").alias("documents"))

@@ -211,6 +211,13 @@ def test_sources_get_their_share_and_no_document_is_lost(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_tokens_grow_with_the_text_in_every_script(spark):
+    texts = ["今天天气很好" * 100, "สวัสดีครับ" * 100, "one\ttwo\n" * 100, "31415 " * 100, None, "", " \n\u3000"]
+    rows = documents(spark, enumerate(texts))
+    found = [r["tokens"] for r in mixing.mix_sources(rows, budget=None).where("pass = 0").orderBy("doc_id").collect()]
+    assert found == [774, 1290, 258, 500, 1, 1, 1]
+
+
 def test_entropy_target_is_met(spark):
     sources = spark.createDataFrame([(900, 0.9), (60, 0.06), (40, 0.04)], "tokens bigint, share double")
     mix = mixing.find_mix(sources, entropy=0.9)
