@@ -23,8 +23,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose quality score is at least 0.7."""
+    """Documents whose quality score is at least 0.7; all of them if the labels at hand do not show both good and poor ones."""
     model = quality.learn(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    if not model.effect.any():
+        return docs
     return docs.where(quality.score(F.col("text"), model) >= 0.7)
 
 

@@ -14,6 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tessera.llm import chat, components, imatch, language, mixing, packing, quality, simhash, topk, toxicity, urls
 from tessera.session import RunFolder
 
@@ -241,6 +242,12 @@ def test_quality_learns_and_takes_any_text(spark):
     assert quality.score_documents(docs, labels.limit(0), held_out).where("score = 0.5").count() == 403
 
 
+@pytest.mark.parametrize("labels", [[], [(1, None, 0)], [(99, 1, 0), (98, 0, 0)], [(1, 0, 0)]])
+def test_documents_stay_when_no_labels_tell_good_from_poor(spark, scratch, labels):
+    spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    assert corpus_pipeline.drop_poor(spark, documents(spark, [(i, prose(i)) for i in range(5)]), scratch).count() == 5
+
+
 def test_toxic_sentences_are_found_from_document_labels(spark):
     def text(i):
         sentences = [prose(10 * i + k, 8) for k in range(6)]
