@@ -1,11 +1,14 @@
 """I-Match document fingerprints over randomised lexicons.
 
-A document is described by its distinct terms whose inverse document frequency
-lies in a chosen band: neither the words that every text has nor the rarest
-ones. The lexicon is dealt at random into subsets, and each subset gives one
-hash of the sorted terms that the document has in it. An edit changes only the
-hashes of the subsets whose terms it touches, so the likeness of two documents
-is the Dice coefficient of their subset hashes.
+A document is described by its distinct terms, without the words that very many
+texts have. Rare terms stay, misspelt words and unique ids among them: in a large
+corpus many terms share a counted slot, so its count does not show that one of
+them is rare, and a changed word touches two subsets at most.
+
+The lexicon is dealt at random into subsets, and each subset gives one hash of
+the sorted terms that the document has in it. An edit changes only the hashes of
+the subsets whose terms it touches, so the likeness of two documents is the Dice
+coefficient of their subset hashes.
 
 Subsets are thin for long texts and thick for short ones: with n terms in the
 band, the lexicon is dealt into 2^level subsets of about one of the document's
@@ -45,8 +48,8 @@ def _slot(term: Column) -> Column:
     return F.shiftrightunsigned(term, 46).cast("int")  # the top 18 bits number the slots
 
 
-def lexicon(docs: DataFrame, text_col: str = "text", least_idf: float = 2.5, most_idf: float = 20.0) -> list[int]:
-    """Bit map of the term slots whose inverse document frequency is in the band, as signed 64-bit words.
+def lexicon(docs: DataFrame, text_col: str = "text", least_idf: float = 2.5) -> list[int]:
+    """Bit map of the term slots whose inverse document frequency is at least ``least_idf``, as signed 64-bit words.
 
     The inverse document frequency is ln(texts / texts with the term). Texts with
     the same terms in the same order count once, however many copies there are.
@@ -58,7 +61,7 @@ def lexicon(docs: DataFrame, text_col: str = "text", least_idf: float = 2.5, mos
     everything = seen.where(F.col("slot") == SLOTS).agg(F.sum("n")).first()[0] or 0
     idf = F.log(F.lit(float(everything)) / F.col("n"))
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("slot").bitwiseAND(F.lit(WORD_BITS - 1)))
-    kept = seen.where((F.col("slot") < SLOTS) & idf.between(least_idf, most_idf))
+    kept = seen.where((F.col("slot") < SLOTS) & (idf >= least_idf))
     words = kept.groupBy(F.shiftright("slot", 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
     listed = [0] * (SLOTS // WORD_BITS)
     for word, bits in words.collect():  # one row per word of the bit map at most
