@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import language, mixing, packing, quality, simhash, topk, toxicity, urls
+from tessera.llm import cutting, language, mixing, packing, quality, simhash, topk, toxicity, urls
 
 # Hosts and path prefixes of the crawl policy, with what becomes of their pages.
 CRAWL_RULES = (
@@ -43,6 +43,11 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack_documents(_table(spark, folder, "documents"), tokenizer_path())
 
 
+def evenly_packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document goes in training sequences of 2048 tokens, planned for all documents at once."""
+    return cutting.pack_evenly(_table(spark, folder, "documents"), tokenizer_path())
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest embeddings by inner product for every hundredth one, exactly."""
     return topk.search_embeddings(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)

@@ -15,7 +15,6 @@ numbers per piece, whatever the texts.
 
 from __future__ import annotations
 
-import os
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 
@@ -26,76 +25,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.llm.tokens import TextEncoder, portions
 from tessera.operators.udf import ship_by_value
 from tessera.session import RunFolder
 
-# Words whose token ids a task remembers, the first ones it meets. Results do not depend on it.
-REMEMBERED_WORDS = 120_000
 # Search effort per group: sequences that may be built in all, and fillings tried for each.
 SEARCH_STEPS = 200_000
 FILLINGS_TRIED = 24
 
 
-class WordTokenizer:
-    """Token ids of whole texts, remembering the ids of each blank-separated word.
-
-    Valid for tokenizers that never merge across blanks and line breaks, as
-    those that split words first. A final full stop or comma after an ASCII
-    letter is a token of its own there, so ``word.`` reuses the ids of ``word``.
-    """
-
-    def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; threads would only take memory
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {"": b""}
-
-    def _encode(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of each word. Lower-case ASCII words are single units of the model and need no splitting."""
-        found = {}
-        others = []
-        for word in words:
-            if word.isascii() and word.isalpha():
-                found[word] = np.array([t.id for t in self.tokenizer.model.tokenize(word.lower())], "<u4").tobytes()
-            else:
-                others.append(word)
-        encoded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
-        found.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(others, encoded))
-        return found
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as unsigned little-endian 32-bit numbers."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        known = self.known
-        new = set().union(*split).difference(known)
-        ended = [w for w in new if len(w) > 1 and w[-1] in ".," and w[-2].isascii() and w[-2].isalpha()]
-        new.difference_update(ended)
-        new.update(w[:-1] for w in ended)
-        new.update(".,")
-        found = self._encode([w for w in new if w not in known])
-        ids = lambda w: known[w] if w in known else found[w]
-        found.update([(w, ids(w[:-1]) + ids(w[-1])) for w in ended])
-        if len(known) < REMEMBERED_WORDS:  # frequent words come early and stay
-            known.update(found)
-            found = known
-        else:
-            found = _Either(found, known)
-        return [b"".join(map(found.__getitem__, words)) for words in split]
-
-
-class _Either(dict):
-    """The words of one part of the texts, and beyond them the remembered ones."""
-
-    def __init__(self, own: dict[str, bytes], known: dict[str, bytes]):
-        super().__init__(own)
-        self.known = known
-
-    def __missing__(self, word: str) -> bytes:
-        found = self[word] = self.known[word]
-        return found
-
-
 def token_pieces(
     docs: DataFrame,
     tokenizer_path: str,
@@ -120,11 +58,11 @@ def token_pieces(
     ship_by_value(token_pieces)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition)
+        encoder = TextEncoder(definition)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                encoded = tokenizer.encode([t or "" for t in part.column(1).to_pylist()])
+            for at, texts in portions(batch.column(1).to_pylist()):
+                part = batch.slice(at, len(texts))
+                encoded = encoder.encode(texts)
                 rows, piece, start, ids = [], [], [], []
                 for row, code in enumerate(encoded):
                     code += end
