@@ -42,7 +42,7 @@ BLOCK = 64
 
 SHARD_SCHEMA = (
     "key string, parent_key string, at bigint, conv_id bigint, depth bigint, parent_conv_id bigint, n_convs bigint, "
-    "n_children bigint, n_leaves bigint, saved_tokens bigint, bytes bigint, ends_sha256 string"
+    "n_children bigint, n_leaves bigint, saved_tokens bigint, bytes bigint, ends_sha256 string, ends string"
 )
 
 
@@ -174,12 +174,16 @@ def _shard_nodes(convs: list[int], paths: Iterator[tuple[str, list[int]]], shard
     saved[spine] -= own[spine]
     np.subtract.at(children, parent[inner], 1)
 
-    # Conversations that end in a node follow each other.
-    ends: list[str | None] = [hashlib.sha256(b"").hexdigest()] * len(depth)
+    # Conversations that end in a node follow each other; those of a spine may go on in the next shard.
+    digests: list[str | None] = [None if key else hashlib.sha256(b"").hexdigest() for key in keys]
+    ends: list[str | None] = [None] * len(depth)
     bounds = np.flatnonzero(np.diff(ends_at, prepend=-1, append=-1)).tolist()
     for begin, end in zip(bounds, bounds[1:]):
-        if not spine[ends_at[begin]]:
-            ends[ends_at[begin]] = hashlib.sha256(",".join(map(str, convs[begin:end])).encode()).hexdigest()
+        node, listed = ends_at[begin], ",".join(map(str, convs[begin:end]))
+        if keys[node]:
+            ends[node] = listed
+        else:
+            digests[node] = hashlib.sha256(listed.encode()).hexdigest()
     parent_keys = [keys[above] if above >= 0 else None for above in parent.tolist()]
     return {
         "key": keys,
@@ -193,7 +197,8 @@ def _shard_nodes(convs: list[int], paths: Iterator[tuple[str, list[int]]], shard
         "n_leaves": leaves,
         "saved_tokens": saved,
         "bytes": size,
-        "ends_sha256": [None if key else digest for key, digest in zip(keys, ends)],
+        "ends_sha256": digests,
+        "ends": ends,
     }
 
 
@@ -252,9 +257,8 @@ def prefix_nodes(
     nodes = written.write(ordered.select("conv_id", "path", "sizes").mapInArrow(encode, SHARD_SCHEMA), "nodes")
     spines = written.write(_merged_spines(nodes.where(F.col("key").isNotNull())), "spines")
 
-    ends = paths.select(F.md5("path").alias("key"), "conv_id").join(spines.select("key"), "key", "left_semi")
-    together = ends.repartition("key").sortWithinPartitions("key", "conv_id")
-    digests = digest_runs(together.withColumn("id", F.col("conv_id").cast("string")), "key", "id", ",")
+    ends = nodes.where(F.col("ends").isNotNull() & F.col("key").isNotNull()).select("key", "at", "ends")
+    digests = digest_runs(ends.repartition("key").sortWithinPartitions("key", "at"), "key", "ends", ",")
     columns = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256"]
     shared = spines.join(digests, "key", "left").withColumn("ends_sha256", F.coalesce("sha256", F.sha2(F.lit(""), 256)))
 
