@@ -132,7 +132,7 @@ def maintain_daily_revenue(raw: DataFrame, root: str, checkpoint: str, trigger=N
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         tables.by_day_and_code.upsert(batch, version=batch_id)
-        cells = spark.read.parquet(tables.by_day_and_code.committed(batch_id))
+        cells = tables.by_day_and_code.read_before(batch_id + 1)
         prices = cells.groupBy("code").agg(F.max("max_price").alias("unit_price"))
         daily = (
             cells.where(F.col("invoice_date").isNotNull())
@@ -191,8 +191,9 @@ _PRODUCT_STATE = "code string, price decimal(12,3), neg_line bigint, description
 _CUSTOMER_STATE = "id int, first_line bigint, country string"
 
 
-def _read_or_empty(spark: SparkSession, folder: str | None, schema: str) -> DataFrame:
-    return spark.read.parquet(folder) if folder else spark.createDataFrame([], schema)
+def _before_or_empty(table: KeyedTable, batch_id: int, schema: str) -> DataFrame:
+    rows = table.read_before(batch_id)
+    return table.spark.createDataFrame([], schema) if rows is None else rows
 
 
 def maintain_customer_invoice(raw: DataFrame, root: str, checkpoint: str, trigger=None):
@@ -246,8 +247,8 @@ def maintain_customer_invoice(raw: DataFrame, root: str, checkpoint: str, trigge
         """Product and customer states as of the previous batch (derived from the raw lines after a build)."""
         if seen["states_current"]:
             return (
-                _read_or_empty(spark, tables.products.before(batch_id), _PRODUCT_STATE),
-                _read_or_empty(spark, tables.customers.before(batch_id), _CUSTOMER_STATE),
+                _before_or_empty(tables.products, batch_id, _PRODUCT_STATE),
+                _before_or_empty(tables.customers, batch_id, _CUSTOMER_STATE),
             )
         clean = etl.clean_sales(stored_lines(batch_id - 1))
         return materialise(best_lines(clean), "product_state"), materialise(first_lines(clean), "customer_state")
@@ -273,7 +274,7 @@ def maintain_customer_invoice(raw: DataFrame, root: str, checkpoint: str, trigge
         changed = products.join(old_products, ["code", "price", "neg_line"], "left_anti").select(
             F.col("code").alias("product_code")
         )
-        stored = spark.read.parquet(tables.wide.before(batch_id))
+        stored = tables.wide.read_before(batch_id)
         prices = products.select(
             F.col("code").alias("product_code"),
             F.col("description").alias("product_description"),
@@ -310,8 +311,8 @@ def maintain_customer_invoice(raw: DataFrame, root: str, checkpoint: str, trigge
         span = arrived.agg(F.min("line_no").alias("lo"), F.max("line_no").alias("hi"), F.count("*").alias("n")).first()
         if span["n"] == 0:
             return
-        previous = tables.progress.before(batch_id)
-        seen = spark.read.parquet(previous).first() if previous else None
+        previous = tables.progress.read_before(batch_id)
+        seen = previous.first() if previous else None
         if seen is not None and span["lo"] > seen["last_line"]:
             append(batch_id, arrived, seen, span)
         else:

@@ -124,7 +124,7 @@ def test_customer_invoice_appends_in_order_batches(spark, folder, scratch, order
     tables = _run_in_two_stops(spark, folder, "retail_lines", scratch, start, order=order)
     expected = retail.wide(spark, folder).collect()
     assert_same_rows(streams.customer_invoice(tables).collect(), expected)
-    states = [r.states_current for r in spark.read.parquet(tables.progress.latest()[1]).collect()]
+    states = [r.states_current for r in tables.progress.read().collect()]
     assert states == [True]
 
 
