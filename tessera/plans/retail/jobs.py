@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.plans.retail import etl, export, history, queries, reports
-from tessera.session import new_run_dir
+from tessera.plans.retail import corrections, etl, export, history, queries, reports
+from tessera.session import RunFolder, new_run_dir
+from tessera.sources.keyed import KeyedTable
 from tessera.sources.csv import read_csv, write_csv
 from tessera.sources.jdbc import append_star_tables
 from tessera.sources.tables import read_table
@@ -284,6 +285,44 @@ def retail_keyed_load(spark: SparkSession, folder: str) -> DataFrame:
     return tables["product_revenue"].read()
 
 
+def stored_sales(spark: SparkSession, run: RunFolder, numbered: DataFrame) -> dict[str, KeyedTable]:
+    """The customer-invoice table and its rollups over all clean lines, stored as keyed tables of this run."""
+    lines = numbered.where(F.col("clean_rank").isNotNull())
+    star = etl.star_tables(lines)
+    star = etl.Star(star.invoice, run.write(star.customer, "customer"), run.write(star.product, "product"))
+    totals = run.write(etl.product_totals_from_star(star.invoice, star.product), "totals")
+    frames = {
+        "customer_invoice": etl.stored_wide(etl.wide_table(star)),
+        "daily_revenue": etl.daily_revenue_from_star(star.invoice, star.product),
+        "product_revenue": totals.select("product_code", "product_total_revenue", "product_description"),
+        "product_sale_counts": totals.select("product_code", "product_total_quantity_sold", "product_description"),
+    }
+    tables = export.keyed_tables(spark, f"{run.path}/tables")
+    export.load_keyed(tables, frames)
+    for name in ("customer", "product", "totals"):
+        run.remove(name)
+    return tables
+
+
+def erase_customer(spark: SparkSession, folder: str, customer_id: int = 13000) -> DataFrame:
+    """Store the sales, erase one customer from them and return the stored product revenue."""
+    run = RunFolder(spark, "erase_customer")
+    tables = stored_sales(spark, run, run.write(numbered_sales(spark, folder).lines, "numbered"))
+    run.remove("numbered")
+    corrections.erase_customer(tables, clean_sales(spark, folder), customer_id)
+    return tables["product_revenue"].read()
+
+
+def apply_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the sales, take returned goods off them and return the stored sales."""
+    run = RunFolder(spark, "apply_returns")
+    numbered = run.write(numbered_sales(spark, folder).lines, "numbered")
+    tables = stored_sales(spark, run, numbered)
+    corrections.apply_returns(tables, numbered)
+    columns = ["invoice_id", "customer_id", "invoice_date", "product_code", "product_quantity", "invoice_total"]
+    return tables["customer_invoice"].read().select(columns)
+
+
 # ---------------------------------------------------------------- further reports
 
 

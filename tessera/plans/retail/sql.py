@@ -347,3 +347,20 @@ SELECT a, b, pairs.n, pairs.n / x.n, (pairs.n / x.n) / (y.n / total.n)
 FROM pairs JOIN bought x ON x.code = a JOIN bought y ON y.code = b, total
 WHERE pairs.n * 1000 >= total.n
 """
+
+ERASE_CUSTOMER_SQL = RETAIL_BASE_SQL + """
+SELECT code, sum(quantity * unit_price), any_value(p.description)
+FROM clean JOIN product p ON code = stock_code
+WHERE customer_id <> 13000 AND p.description IS NOT NULL GROUP BY code
+"""
+
+APPLY_RETURNS_SQL = MATCH_CANCELLATIONS_SQL.replace(
+    "SELECT line_no, sale_line_no, sale_invoice, sale_date FROM pairs WHERE rn = 1",
+    """, returned AS (
+  SELECT sale_line_no, sum(-r.quantity) AS units FROM pairs JOIN retail_lines r USING (line_no)
+  WHERE rn = 1 AND r.quantity < 0 GROUP BY sale_line_no
+)
+SELECT id, CAST(n.customer_id AS INTEGER), n.invoice_date, n.stock_code, greatest(quantity - coalesce(units, 0), 0) AS remaining,
+       remaining * product_unit_price
+FROM wide JOIN numbered n ON n.id = invoice_id LEFT JOIN returned ON sale_line_no = n.line_no""",
+)

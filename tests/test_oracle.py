@@ -51,6 +51,8 @@ CASES = [
     (retail.customer_country_history, retail_sql.CUSTOMER_COUNTRY_HISTORY_SQL, False),
     (retail.match_cancellations, retail_sql.MATCH_CANCELLATIONS_SQL, False),
     (retail.frequently_bought_together, retail_sql.FREQUENTLY_BOUGHT_TOGETHER_SQL, False),
+    (retail.erase_customer, retail_sql.ERASE_CUSTOMER_SQL, False),
+    (retail.apply_returns, retail_sql.APPLY_RETURNS_SQL, False),
     (batch.temperature_anomalies, batch_sql.TEMPERATURE_ANOMALIES_SQL, False),
     (batch.parse_reading_lines, batch_sql.PARSE_READING_LINES_SQL, False),
     (batch.monthly_average_temperature, batch_sql.MONTHLY_AVERAGE_TEMPERATURE_SQL, False),
