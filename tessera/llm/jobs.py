@@ -67,7 +67,11 @@ def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Every reading of every document in a mix that reads no source more than twice."""
-    mixed = mixing.mix_sources(_table(spark, folder, "documents"), most_repeats=2.0)
+    texts = F.col("text")
+    docs = _table(spark, folder, "documents").select(
+        "doc_id", "source", mixing.estimated_tokens(texts).alias("counted"), F.xxhash64(texts).alias("text")
+    )
+    mixed = mixing.mix_sources(docs, most_repeats=2.0, tokens=F.col("counted"))
     return mixed.select("doc_id", "source", "tokens", "pass", "block", "place")
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 # Texts per class that a classifier learns from. They travel to the driver, which fits the model.
 TEXTS_PER_CLASS = 2_500
+# Longest text in characters that is learned from. Longer ones are scored like any other.
+LONGEST_TEXT = 50_000
 
 
 def labelled_sample(
@@ -18,7 +20,9 @@ def labelled_sample(
     ``usable`` is a condition on doc_id that says which labels may be learned
     from. The choice follows a hash of doc_id, so it is the same on every run.
     Null labels are ignored, null texts count as empty, and a document with both
-    labels counts as 1. The sampled ids are at most twice ``per_class`` rows,
+    labels counts as 1. Of documents with the same id one text is taken, and texts
+    of over ``LONGEST_TEXT`` characters are left out, so the driver never holds more
+    than twice ``per_class`` texts of that length. The sampled ids are at most twice ``per_class`` rows,
     which every task gets to pick the texts without moving the documents.
     """
     known = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
@@ -27,6 +31,8 @@ def labelled_sample(
     known = known.select("doc_id", F.col(label).alias("label"), F.xxhash64("doc_id").alias("order"))
     chosen = [known.where(F.col("label") == y).orderBy("order", "doc_id").limit(per_class) for y in (0, 1)]
     ids = chosen[0].union(chosen[1]).groupBy("doc_id").agg(F.max("label").alias("label"))
-    rows = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").toPandas()
-    rows = rows.sort_values(["doc_id", "text"], kind="stable")
-    return [t or "" for t in rows["text"]], rows["label"].to_numpy(np.int64)
+    text = F.coalesce("text", F.lit("")).alias("text")
+    found = docs.select("doc_id", text).where(F.length("text") <= LONGEST_TEXT).join(F.broadcast(ids), "doc_id")
+    rows = found.groupBy("doc_id").agg(F.min("text").alias("text"), F.max("label").alias("label")).toPandas()
+    rows = rows.sort_values("doc_id", kind="stable")
+    return rows["text"].tolist(), rows["label"].to_numpy(np.int64)

@@ -120,18 +120,27 @@ def mix_sources(
     train on the mix. Each source gets its share of the budget to within one
     document. Every document counts as at least one token. Documents without a
     source form a source of their own. Input columns with the new names are
-    replaced. An empty table gives no rows.
+    replaced, all others come through unchanged. An empty table gives no rows.
     """
     run = RunFolder(docs.sparkSession, "mixing")
-    docs = docs.drop("pass", "block", "place")
+    kept = [c for c in docs.columns if c not in ("tokens", "pass", "block", "place")]
     size = F.greatest(F.coalesce(tokens if tokens is not None else estimated_tokens(F.col("text")), F.lit(1)), F.lit(1))
-    docs = docs.withColumn("tokens", size.cast("bigint"))
+    # Written once, so that texts are read and counted once. The document itself is one column apart from all others.
+    rows = run.write(
+        docs.select(
+            F.struct(*kept).alias("document"),
+            "source",
+            size.cast("bigint").alias("tokens"),
+            F.xxhash64(F.lit(seed), "doc_id", "text").alias("key"),
+        ),
+        "documents",
+    )
 
-    totals = docs.groupBy("source").agg(F.sum("tokens").alias("total"), F.count("*").alias("documents"))
+    totals = rows.groupBy("source").agg(F.sum("tokens").alias("total"), F.count("*").alias("documents"))
     totals = run.write(totals, "totals")
     everything = totals.agg(F.sum("total")).first()[0]
     if not everything:
-        return docs.select("*", F.lit(0).alias("pass"), F.lit(0).cast("bigint").alias("block"), F.lit(0.0).alias("place"))
+        return rows.select("document.*", "tokens", F.lit(0).alias("pass"), F.lit(0).cast("bigint").alias("block"), F.lit(0.0).alias("place"))
     shares = totals.select(F.col("total").alias("tokens"), (F.col("total") / everything).alias("share"))
     mix = find_mix(shares, most_repeats, entropy, budget)
     power = F.pow(F.col("total") / everything, F.lit(mix.exponent))
@@ -148,9 +157,8 @@ def mix_sources(
     )
 
     # Spark broadcasts the source table when its written size allows it, and otherwise splits large sources.
-    dealt = docs.join(sources, F.col("source").eqNullSafe(F.col("of")))
-    key = F.xxhash64(F.lit(seed), "doc_id", "text")
-    dealt = dealt.withColumn("part", F.pmod(key, F.col("parts")).cast("int")).withColumn("order", F.xxhash64(key))
+    dealt = rows.join(sources, F.col("source").eqNullSafe(F.col("of")))
+    dealt = dealt.withColumn("part", F.pmod("key", F.col("parts")).cast("int")).withColumn("order", F.xxhash64("key"))
 
     parts = dealt.groupBy("of", "part", "total", "readings").agg(F.sum("tokens").alias("part_tokens"))
     last = F.greatest(F.ceil(F.col("readings") - 1e-9), F.lit(1)).cast("int") - 1
@@ -161,7 +169,7 @@ def mix_sources(
     visits = parts.groupBy("of", "part").agg(F.collect_list(F.struct("pass", "part_start")).alias("visits"))
     visits = run.write(visits.select(F.col("of").alias("visited"), F.col("part").alias("visited_part"), "visits"), "visits")
 
-    inside = Window.partitionBy("of", "part").orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("of", "part").orderBy("order", "key").rowsBetween(Window.unboundedPreceding, -1)
     placed = dealt.withColumn("inside", F.coalesce(F.sum("tokens").over(inside), F.lit(0)))
     placed = placed.join(visits, F.col("of").eqNullSafe(F.col("visited")) & (F.col("part") == F.col("visited_part")))
     placed = placed.withColumn("visit", F.explode("visits"))
@@ -171,7 +179,8 @@ def mix_sources(
     place = F.least(F.col("start") / F.col("readings"), F.lit(1.0))
     blocks = max(1, round(mix.budget / block_tokens))
     return placed.select(
-        *[c for c in docs.columns],
+        "document.*",
+        "tokens",
         F.col("visit.pass").alias("pass"),
         F.least(F.floor(place * blocks), F.lit(blocks - 1)).cast("bigint").alias("block"),
         place.alias("place"),

@@ -33,10 +33,11 @@ LEAST_DOCUMENTS = 5
 SPARSITY = 0.05
 # Words whose weight a task remembers. Scores do not depend on it.
 REMEMBERED_WORDS = 200_000
-# Characters split at a time, at a sentence end where there is one.
+# Characters split at a time, at the end of a word.
 CHARACTERS_AT_ONCE = 1_000_000
 
 TOKEN = re.compile(r"[^\W_]+|[.!?\n]")
+IN_WORD = re.compile(r"[^\W_]")
 ENDS = frozenset(".!?\n")
 
 
@@ -46,12 +47,12 @@ def word_features(word: str) -> list[str]:
 
 
 def split_text(text: str) -> Iterator[list[str]]:
-    """Lower-case words and sentence ends of a text, in parts that end with a sentence where possible."""
+    """Lower-case words and sentence ends of a text, in parts that end between two words."""
     start = 0
     while start < len(text):
         stop = start + CHARACTERS_AT_ONCE
-        if stop < len(text):
-            stop = max(text.rfind(end, start, stop) for end in ENDS) + 1 or stop
+        while stop < len(text) and IN_WORD.match(text, stop):
+            stop += 1
         yield TOKEN.findall(text[start:stop].lower())
         start = stop
 
@@ -136,15 +137,25 @@ class SentenceScorer:
         self.words = WordWeights(weights)
 
     def score(self, text: str) -> float:
-        """Noisy-or of all sentences that hold a word with a weight."""
-        clean = 0.0
+        """Noisy-or of all sentences that hold a word with a weight.
+
+        A sentence may go on in the next part of a long text; its sum is carried over.
+        """
+        clean, carried, known = 0.0, 0.0, False
         for tokens in split_text(text):
             weights = np.fromiter(map(self.words.__getitem__, tokens), float, len(tokens))
             end = weights == np.inf
+            sentence = np.cumsum(end)
             some = (weights != 0) & ~end
-            if some.any():
-                _, sentence = np.unique(np.cumsum(end)[some], return_inverse=True)
-                clean -= np.logaddexp(0, BACKGROUND + np.bincount(sentence, weights[some])).sum()
+            last = int(sentence[-1]) if len(sentence) else 0
+            odds = np.bincount(sentence[some], weights[some], last + 1)
+            held = np.bincount(sentence[some], minlength=last + 1) > 0
+            odds[0] += carried
+            held[0] |= known
+            clean -= np.logaddexp(0, BACKGROUND + odds[:-1][held[:-1]]).sum()
+            carried, known = odds[-1], held[-1]
+        if known:
+            clean -= np.logaddexp(0, BACKGROUND + carried)
         return float(-np.expm1(clean))
 
     def locate(self, text: str, threshold: float) -> list[tuple[int, int, float]]:

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.joins import salted_join
+
 KEYS_PER_WORD = 4
 # Largest filter: 2^17 words of 8 bytes, 1 MB. A longer list lets more candidates through to the exact join.
 MOST_WORDS = 1 << 17
@@ -109,13 +111,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
 
     ``verdict`` is that of the longest fitting rule, or ``otherwise`` when none
     fits (an address that is not listed); ``rule`` is then null. Input columns
-    with these names are replaced. Repeated urls are judged once.
+    with these names are replaced. Repeated urls are judged once; pages without a
+    url, or with a very common one, are spread over several tasks.
     """
     host, path = host_and_path(F.col("url"))
     kept = pages.drop("host", "path", "rule", "verdict")
     matched = match_rules(kept.select("url"), rules)
-    return kept.join(matched, "url", "left").select(
-        *[kept[c] for c in kept.columns],
+    return salted_join(kept, matched, "url", "left").select(
+        *kept.columns,
         host.alias("host"),
         path.alias("path"),
         "rule",
