@@ -75,9 +75,9 @@ def salted_join(
     hot = F.broadcast(hot_keys(counts, keys, partitions=_partitions(fact)))
     key = keys
     spread = [F.col(c) for c in (spread_by or fact.columns)]
-    salted_fact = fact.join(hot, key, "left").withColumn(
-        "_salt", F.when(F.col("_salts").isNotNull(), F.pmod(F.xxhash64(*spread), F.col("_salts"))).otherwise(F.lit(0))
-    ).drop("_salts")
+    # Rows without a key match nothing and may go to any task.
+    salts = F.coalesce("_salts", F.when(~present, F.lit(_partitions(fact))), F.lit(1))
+    salted_fact = fact.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread), salts)).drop("_salts")
     replicas = F.when(F.col("_salts").isNotNull(), F.sequence(F.lit(0), F.col("_salts") - 1)).otherwise(F.array(F.lit(0)))
     salted_lookup = lookup.join(hot, key, "left").withColumn("_salt", F.explode(replicas)).drop("_salts")
     return salted_fact.join(salted_lookup, [*keys, "_salt"], how).drop("_salt")
