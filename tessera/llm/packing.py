@@ -16,7 +16,9 @@ numbers per piece, whatever the texts.
 from __future__ import annotations
 
 from bisect import bisect_right, insort
+from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +31,9 @@ from tessera.llm.tokens import TextEncoder, portions
 from tessera.operators.udf import ship_by_value
 from tessera.session import RunFolder
 
-# Search effort per group: sequences that may be built in all, and fillings tried for each.
+# Search effort per group: fillings that may be looked at in all, and how many of a bin are sorted at a time.
 SEARCH_STEPS = 200_000
-FILLINGS_TRIED = 24
+FILLINGS_AT_ONCE = 24
 
 
 def token_pieces(
@@ -120,52 +122,45 @@ def best_fit_decreasing(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def fillings(sizes: list[int], counts: dict[int, int], gap: int, most_waste: int) -> list[tuple[int, tuple[int, ...]]]:
-    """Undominated ways to fill ``gap`` from the lengths at hand, as (waste, lengths), least waste first.
+def fillings(sizes: list[int], counts: dict[int, int], capacity: int) -> Iterator[tuple[int, tuple[int, ...]] | None]:
+    """Undominated ways to fill a bin around the largest length, as (waste, lengths), longest lengths first.
 
     A filling is dominated when a length still at hand would fit beside it, or
-    could take the place of a shorter one in it. ``sizes`` are the lengths at
-    hand, ascending. At most ``FILLINGS_TRIED`` fillings are looked at; a
-    perfect one ends the search.
+    could take the place of a shorter one in it; None stands for those. ``sizes``
+    are the lengths at hand, ascending.
     """
-    found: dict[tuple[int, ...], int] = {}
-    tried = 0
-    chosen: list[int] = []
+    chosen = [sizes[-1]]
+    left = lambda length: counts[length] > chosen.count(length)
 
     def undominated(waste: int) -> bool:
         for length in set(chosen):
             at = bisect_right(sizes, length)
             while at < len(sizes) and sizes[at] <= length + waste:
-                if counts[sizes[at]] > chosen.count(sizes[at]):
+                if left(sizes[at]):
                     return False
                 at += 1
         return True
 
-    def extend(free: int, top: int) -> bool:
-        """Add lengths of index below ``top``; true once nothing better can come."""
-        nonlocal tried
-        at = min(top, bisect_right(sizes, free)) - 1
-        branches = 0
-        while at >= 0 and branches < 3:
-            length = sizes[at]
-            if counts[length] > chosen.count(length):
-                branches += 1
+    def extend(free: int, top: int) -> Iterator[tuple[int, tuple[int, ...]] | None]:
+        """Add lengths of index below ``top``."""
+        full = True
+        for at in range(min(top, bisect_right(sizes, free)) - 1, -1, -1):
+            if left(length := sizes[at]):
+                full = False
                 chosen.append(length)
-                done = extend(free - length, at + 1)
+                yield from extend(free - length, at + 1)
                 chosen.pop()
-                if done:
-                    return True
-            at -= 1
-        if not branches:
-            tried += 1
-            if free <= most_waste and undominated(free):
-                found[tuple(chosen)] = free
-                if free == 0:
-                    return True
-        return tried >= FILLINGS_TRIED
+        if full:
+            yield (free, tuple(chosen)) if undominated(free) else None
 
-    extend(gap, len(sizes))
-    return sorted((waste, filling) for filling, waste in found.items())
+    return extend(capacity - sizes[-1], len(sizes))
+
+
+def _least_waste_first(found: Iterator[tuple[int, tuple[int, ...]] | None]) -> Iterator[tuple[int, tuple[int, ...]] | None]:
+    """Fillings in sorted portions, with a place for each that was looked at."""
+    while portion := list(islice(found, FILLINGS_AT_ONCE)):
+        yield from sorted(filter(None, portion))
+        yield from [None] * portion.count(None)
 
 
 def bin_completion(lengths: list[int], capacity: int) -> list[list[int]]:
@@ -173,73 +168,50 @@ def bin_completion(lengths: list[int], capacity: int) -> list[list[int]]:
 
     The best-fit-decreasing packing is the first incumbent. It is optimal when
     it meets the volume bound, or when each bin holds a length of over half the
-    capacity; otherwise a depth-first search completes one bin
-    at a time and replaces the incumbent when it needs fewer bins.
+    capacity; otherwise a depth-first search completes one bin at a time and
+    replaces the incumbent when it needs fewer bins. The search ends with the
+    proof that there is no better packing, or after ``SEARCH_STEPS`` fillings.
     """
     best = best_fit_decreasing(lengths, capacity)
     total = sum(lengths)
     fewest = max(-(-total // capacity), sum(2 * length > capacity for length in lengths))
+    if max(map(len, best), default=0) > 500:  # pieces this short fill every gap but the last
+        return best
     steps = 0
-    while len(best) > fewest and steps < SEARCH_STEPS:
+    while len(best) > fewest:
         # Waste that a packing with one bin less can afford.
         spare = (len(best) - 1) * capacity - total
-        counts: dict[int, int] = {}
-        for length in lengths:
-            counts[length] = counts.get(length, 0) + 1
+        counts = dict(Counter(lengths))
         sizes = sorted(counts)
-        packed: list[tuple[int, list[int]]] = []
-        options: list[list[tuple[int, tuple[int, ...]]]] = []
-        left = len(lengths)
-
-        def take(items: list[int]) -> None:
-            for length in items:
-                counts[length] -= 1
-                if not counts[length]:
-                    del counts[length]
-                    sizes.pop(bisect_right(sizes, length) - 1)
-
-        def put_back(items: list[int]) -> None:
-            for length in items:
-                if length not in counts:
-                    counts[length] = 0
-                    insort(sizes, length)
-                counts[length] += 1
-
-        improved = False
-        descend = True
-        while steps < SEARCH_STEPS:
-            if descend:
-                if not left:
-                    improved = True
-                    break
-                steps += 1
-                largest = sizes[-1]
-                take([largest])
-                ways = fillings(sizes, counts, capacity - largest, spare)
-                put_back([largest])
-                options.append([(waste, (largest, *filling)) for waste, filling in reversed(ways)])
-            if not options:
-                break
-            if options[-1]:
-                waste, filling = options[-1].pop()
-                items = list(filling)
-                take(items)
-                packed.append((waste, items))
-                spare -= waste
-                left -= len(items)
-                descend = True
-            else:  # every filling of this bin failed: undo the one before it
-                options.pop()
+        packed: list[tuple[int, tuple[int, ...]]] = []
+        searches = [_least_waste_first(fillings(sizes, counts, capacity))]
+        while sizes:
+            if steps >= SEARCH_STEPS:
+                return best
+            steps += 1
+            found = next(searches[-1], "none")
+            if found == "none":  # every filling of this bin failed: undo the one before it
+                searches.pop()
                 if not packed:
-                    break
+                    return best
                 waste, items = packed.pop()
-                put_back(items)
                 spare += waste
-                left += len(items)
-                descend = False
-        if not improved:
-            break
-        best = [items for _, items in packed]
+                for length in items:
+                    if length not in counts:
+                        counts[length] = 0
+                        insort(sizes, length)
+                    counts[length] += 1
+            elif found and found[0] <= spare:
+                packed.append(found)
+                spare -= found[0]
+                for length in found[1]:
+                    counts[length] -= 1
+                    if not counts[length]:
+                        del counts[length]
+                        sizes.pop(bisect_right(sizes, length) - 1)
+                if sizes:
+                    searches.append(_least_waste_first(fillings(sizes, counts, capacity)))
+        best = [list(items) for _, items in packed]
     return best
 
 

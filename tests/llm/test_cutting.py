@@ -10,7 +10,7 @@ from functools import lru_cache
 import numpy as np
 import pytest
 
-from tessera.llm import cutting
+from tessera.llm import cutting, packing
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
@@ -37,6 +37,37 @@ def least_stored(lengths, capacity):
     return best(tuple(sorted(lengths, reverse=True)))
 
 
+def test_bin_completion_finds_the_fewest_bins():
+    pick = random.Random(8)
+    for _ in range(300):
+        lengths = [pick.randint(1, 19) for _ in range(pick.randint(1, 11))]
+        found = packing.bin_completion(lengths, 20)
+        assert sorted(x for items in found for x in items) == sorted(lengths) and all(sum(items) <= 20 for items in found)
+        assert len(found) == fewest_bins(lengths, 20)
+
+
+def fewest_bins(lengths, capacity):
+    """Over all ways to put each length into a bin that has room or a new one."""
+    best = len(lengths)
+
+    def put(at, room):
+        nonlocal best
+        if len(room) >= best:
+            return
+        if at == len(lengths):
+            best = len(room)
+            return
+        for free in set(room):
+            if free >= lengths[at]:
+                left = list(room)
+                left.remove(free)
+                put(at + 1, [*left, free - lengths[at]])
+        put(at + 1, [*room, capacity - lengths[at]])
+
+    put(0, [])
+    return best
+
+
 def stored_by(found, capacity):
     return sum(times * int(cutting.stored(np.array(sum(k * n for k, n in p.items())), capacity)) for p, times in found)
 
