@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from tessera.functions.hashing import stand_in_int
 from tessera.operators.joins import salted_join
 from tessera.operators.ordering import assign_positions
+from tessera.session import materialise
 
 # Fields that a usable sales line must have.
 REQUIRED_FIELDS = ("invoice", "stock_code", "customer_id", "country", "price", "quantity")
@@ -139,16 +140,18 @@ def invoice_fact(lines: DataFrame, by: list[str] | None = None) -> DataFrame:
 LINE_SPAN = 10**19
 
 
-def product_dim(lines: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Per stock code: the highest price and the description of the line with it.
+def product_prices(lines: DataFrame) -> DataFrame:
+    """Per stock code its highest price, for results that do not show descriptions."""
+    return lines.groupBy(F.col("stock_code").alias("code")).agg(F.max("price").alias("unit_price"))
+
 
-    The winning line is the one with the highest price and, among equal prices,
-    the smallest line_no. Both are packed into one decimal key (price in
-    thousandths times ``LINE_SPAN`` plus ``LINE_SPAN - 1 - line_no``) whose
-    maximum a hash aggregation finds with partial aggregation before the
-    shuffle, so a heavily sold code costs no more than any other and no input
-    partition is sorted. The winner's description is then looked up by
-    (code, line_no) against that one-row-per-code result.
+def product_winners(lines: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Per stock code the line with the highest price and, among equal prices, the smallest line_no.
+
+    Both are packed into one decimal key (price in thousandths times
+    ``LINE_SPAN`` plus ``LINE_SPAN - 1 - line_no``) whose maximum a hash
+    aggregation finds with partial aggregation before the shuffle, so a heavily
+    sold code costs no more than any other and no input partition is sorted.
     """
     by = by or []
     span = F.lit(Decimal(LINE_SPAN)).cast("decimal(38,0)")
@@ -156,14 +159,25 @@ def product_dim(lines: DataFrame, by: list[str] | None = None) -> DataFrame:
     price_units = (F.col("price") * 1000).cast("decimal(38,0)")
     key = (price_units * span + (last - F.col("line_no").cast("decimal(38,0)"))).cast("decimal(38,0)")
     best = lines.groupBy(*by, F.col("stock_code").alias("code")).agg(F.max(key).alias("_key"))
-    winners = best.select(
+    return best.select(
         *by,
         "code",
         (last - F.pmod(F.col("_key"), span)).cast("long").alias("_line"),
         ((F.col("_key") - F.pmod(F.col("_key"), span)) / span / 1000).cast("decimal(12,3)").alias("unit_price"),
     )
+
+
+def product_dim(lines: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Per stock code: the highest price and the description of the line with it.
+
+    The winning lines, one per code, are written first. Their real size is then
+    known when their descriptions are looked up: as long as it allows they are
+    broadcast, and the lines stay where they are.
+    """
+    by = by or []
+    winners = materialise(product_winners(lines, by), "product_winners")
     described = lines.select(*by, F.col("stock_code").alias("code"), F.col("line_no").alias("_line"), "description")
-    return winners.join(described, [*by, "code", "_line"], "left").select(*by, "code", "description", "unit_price")
+    return described.join(winners, [*by, "code", "_line"]).select(*by, "code", "description", "unit_price")
 
 
 def stand_in_attributes(id_col: Column, seed: int = DEFAULT_SEED) -> list[Column]:

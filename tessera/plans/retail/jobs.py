@@ -38,15 +38,17 @@ def _clean_lines(spark: SparkSession, folder: str, with_ids: bool) -> DataFrame:
     return etl.clean_sales(raw_sales(spark, folder)).withColumn("id", F.lit(None).cast("long"))
 
 
-def star(spark: SparkSession, folder: str, with_ids: bool = True) -> etl.Star:
+def star(spark: SparkSession, folder: str, with_ids: bool = True, described: bool = True) -> etl.Star:
     """Star tables over all clean lines (the 100 percent cut).
 
     The dimensions need no line ids, so they read the clean lines directly;
-    only the fact table goes through the numbering.
+    only the fact table goes through the numbering. Unless ``described`` the
+    product table holds prices only, which spares the search for descriptions.
     """
     clean = etl.clean_sales(raw_sales(spark, folder))
     facts = _clean_lines(spark, folder, with_ids)
-    return etl.Star(etl.invoice_fact(facts), etl.customer_dim(clean, line_counts=True), etl.product_dim(clean))
+    product = etl.product_dim(clean) if described else etl.product_prices(clean)
+    return etl.Star(etl.invoice_fact(facts), etl.customer_dim(clean, line_counts=True), product)
 
 
 def wide(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,13 +120,13 @@ def product_sale_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def invoice_email_star(spark: SparkSession, folder: str) -> DataFrame:
     """Email of the customer of the default invoice line, from the star tables."""
-    s = star(spark, folder)
+    s = star(spark, folder, described=False)
     return queries.invoice_email_star(s.invoice, s.customer)
 
 
 def last_purchase_star(spark: SparkSession, folder: str) -> DataFrame:
     """Latest purchase time of the default customer, undated lines first."""
-    s = star(spark, folder, with_ids=False)
+    s = star(spark, folder, with_ids=False, described=False)
     return queries.last_purchase_star(s.invoice, s.customer)
 
 
@@ -142,19 +144,19 @@ def purchase_history_star(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_customers_star(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 customers with the highest spend, with their emails."""
-    s = star(spark, folder, with_ids=False)
+    s = star(spark, folder, with_ids=False, described=False)
     return queries.top_customers_star(s.invoice, s.customer, s.product)
 
 
 def average_spend_star(spark: SparkSession, folder: str) -> DataFrame:
     """Spend per line of every customer, highest first."""
-    s = star(spark, folder, with_ids=False)
+    s = star(spark, folder, with_ids=False, described=False)
     return queries.average_spend_star(s.invoice, s.customer, s.product)
 
 
 def revenue_by_day_star(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per date, newest first, undated lines as one group."""
-    s = star(spark, folder, with_ids=False)
+    s = star(spark, folder, with_ids=False, described=False)
     return queries.revenue_by_day_star(s.invoice, s.product)
 
 
@@ -172,7 +174,7 @@ def revenue_by_product_star(spark: SparkSession, folder: str) -> DataFrame:
 
 def invoices_by_postcode_star(spark: SparkSession, folder: str) -> DataFrame:
     """Line ids bought by customers in the default customer's postcode."""
-    s = star(spark, folder)
+    s = star(spark, folder, described=False)
     return queries.invoices_by_postcode_star(s.invoice, s.customer)
 
 
@@ -328,13 +330,13 @@ def apply_returns(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer: last dated purchase, distinct invoices, lines and spend."""
-    s = star(spark, folder, with_ids=False)
+    s = star(spark, folder, with_ids=False, described=False)
     return reports.customer_rfm(s.invoice, s.product, clean_sales(spark, folder))
 
 
 def monthly_revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and lines per month and customer country."""
-    s = star(spark, folder, with_ids=False)
+    s = star(spark, folder, with_ids=False, described=False)
     return reports.monthly_revenue_by_country(s.invoice, s.customer, s.product)
 
 

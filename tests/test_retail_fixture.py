@@ -8,7 +8,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from tessera.plans.retail import etl, export, queries
+from tessera.plans.retail import etl, export, jobs, queries
 from tessera.operators import profile
 
 RAW_SCHEMA = (
@@ -209,10 +209,16 @@ def test_product_price_ties_go_to_the_smallest_line(spark):
 
 
 def test_product_dim_is_hash_aggregated(spark, raw):
-    plan = etl.product_dim(etl.clean_sales(raw))._jdf.queryExecution().executedPlan().toString()
+    plan_of = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(etl.product_winners(etl.clean_sales(raw)))
     assert "SortAggregate" not in plan and "HashAggregate" in plan
 
 
+def test_descriptions_are_found_without_moving_the_lines(spark, sf0001):
+    plan = jobs.product_dim(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 @pytest.mark.parametrize("buckets", [1, 2, 50])
 def test_ids_for_any_bucket_count_and_tiny_inputs(spark, buckets):
     from tessera.operators.ordering import assign_positions
