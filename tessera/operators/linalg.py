@@ -248,3 +248,36 @@ def regression_diagnostics(obs: DataFrame, features_col: str = "features", label
     explained = None if fit["constant"] else 1 - fit["rss"] / fit["spread"]
     rows = zip(range(d), beta.tolist(), errors.tolist(), t_values.tolist(), [explained] * d)
     return spark.createDataFrame(list(rows), schema)
+
+
+# ---------------------------------------------------------------- principal components
+
+
+def _dot(values: Column, vector: np.ndarray) -> Column:
+    products = F.zip_with(values, F.array(*[F.lit(float(x)) for x in vector]), lambda x, c: x * c)
+    return F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
+
+
+def principal_components(rows: DataFrame, components: int = 5, values_col: str = "values") -> DataFrame:
+    """``rows`` with their ``coordinates`` along the directions of greatest variance, instead of their values.
+
+    Columns are centred but not scaled. One pass over the rows finds the means, a
+    second one the covariances of the centred rows, which avoids cancellation;
+    the driver only sees these d x d sums. The entry of greatest magnitude of each
+    direction is positive. Rows of different lengths fail; an empty table gives
+    no rows.
+    """
+    kept = [c for c in rows.columns if c != values_col]
+    d = feature_dimension(rows, values_col)
+    if d is None:
+        return rows.select(*kept, F.array().cast("array<double>").alias("coordinates"))
+    means = np.array(rows.agg(F.array(*[F.avg(F.get(values_col, F.lit(i))) for i in range(d)])).first()[0])
+    centred = F.zip_with(values_col, F.array(*[F.lit(float(m)) for m in means]), lambda x, m: x - m)
+    moved = rows.select(*kept, centred.alias("centred"))
+    sums = normal_equations(moved.select("centred", F.lit(0.0).alias("none")), "centred", "none", d=d)
+    covariance, _ = augmented_to_numpy(sums.collect(), d)
+    _, directions = np.linalg.eigh(covariance)
+    directions = directions[:, ::-1][:, :components].T
+    greatest = np.argmax(np.abs(directions).round(12), axis=1)
+    directions *= np.sign(directions[np.arange(len(directions)), greatest])[:, None]
+    return moved.select(*kept, F.array(*[_dot(F.col("centred"), v) for v in directions]).alias("coordinates"))

@@ -48,6 +48,16 @@ def filtered_word_count(spark: SparkSession, folder: str) -> DataFrame:
     return run_filtered_word_count(lines, new_run_dir(spark, "filtered_word_count") + "/words")
 
 
+def inverted_index(spark: SparkSession, folder: str) -> DataFrame:
+    """For every word of the text lines the lines that contain it."""
+    return words.inverted_index(read_table(spark, folder, "text_lines"))
+
+
+def principal_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The matrix rows reduced to the five coordinates that keep most of their variance."""
+    return linalg.principal_components(linalg.parse_matrix_lines(read_table(spark, folder, "matrix_lines")))
+
+
 def word_rows(rec: dict) -> Iterable[tuple]:
     """User map function: (position, word, 1) for each kept token of one text line."""
     return [(pos, w, 1) for pos, w in python_kept_words(rec["value"], STOP_WORDS)]

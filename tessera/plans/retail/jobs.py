@@ -365,6 +365,11 @@ def frequently_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     return reports.frequently_bought_together(clean_sales(spark, folder))
 
 
+def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten products that each customer's purchases point to most strongly."""
+    return reports.recommend_products(clean_sales(spark, folder))
+
+
 def retail_jdbc_load(spark: SparkSession, folder: str, url: str, properties: dict | None = None) -> DataFrame:
     """Append the 20 percent star tables to the database at ``url``; return its invoice table.
 

@@ -8,6 +8,7 @@
   raw lines (cancellations are invoices starting with ``C`` and never reach
   the clean tables).
 * ``frequently_bought_together``: products often found on the same invoice.
+* ``recommend_products``: what each customer may want to buy next, from those pairs.
 
 Revenue values every line at its product's highest price, as in the rest of
 the retail jobs. Quantities are summed per (customer or month, product) before
@@ -19,7 +20,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.session import materialise
@@ -110,3 +111,21 @@ def frequently_bought_together(clean: DataFrame, min_share: float = 0.001) -> Da
     ]
     both = pairs.select("invoices", lift.alias("lift"), F.explode(F.array(*orders)).alias("pair"))
     return both.select("pair.product_code", "pair.other_code", "invoices", "pair.confidence", "lift")
+
+
+def recommend_products(clean: DataFrame, min_share: float = 0.001, top: int = 10) -> DataFrame:
+    """Per customer the products not yet bought that its purchases point to most strongly.
+
+    The score of a product is the highest confidence among the pairs of
+    ``frequently_bought_together`` that lead to it from a product the customer
+    bought; ``because_of`` is that product, the smallest code on ties. A customer
+    enters with its distinct products, however many lines it has.
+    """
+    pairs = materialise(frequently_bought_together(clean, min_share), "product_pairs")
+    bought = materialise(clean.select(F.col("customer_id").cast("int").alias("customer_id"), F.col("stock_code").alias("product_code")).distinct(), "bought")
+    reason = F.min(F.struct((-F.col("confidence")).alias("less"), F.col("product_code").alias("because_of"))).alias("reason")
+    pointed = bought.join(pairs, "product_code").groupBy("customer_id", F.col("other_code").alias("candidate")).agg(reason)
+    fresh = pointed.withColumnRenamed("candidate", "product_code").join(bought, ["customer_id", "product_code"], "left_anti")
+    order = Window.partitionBy("customer_id").orderBy("reason.less", "product_code")
+    ranked = fresh.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return ranked.select("customer_id", "rank", "product_code", (-F.col("reason.less")).alias("score"), "reason.because_of")

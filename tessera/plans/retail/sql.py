@@ -364,3 +364,19 @@ SELECT id, CAST(n.customer_id AS INTEGER), n.invoice_date, n.stock_code, greates
        remaining * product_unit_price
 FROM wide JOIN numbered n ON n.id = invoice_id LEFT JOIN returned ON sale_line_no = n.line_no""",
 )
+
+RECOMMEND_PRODUCTS_SQL = "WITH pairs AS (" + FREQUENTLY_BOUGHT_TOGETHER_SQL.replace(
+    "SELECT a, b, pairs.n, pairs.n / x.n, (pairs.n / x.n) / (y.n / total.n)", "SELECT a, b, pairs.n / x.n AS confidence"
+) + """
+), bought AS (
+  SELECT DISTINCT CAST(customer_id AS INTEGER) AS customer, stock_code AS code FROM retail_lines
+  WHERE invoice IS NOT NULL AND stock_code IS NOT NULL AND customer_id IS NOT NULL AND country IS NOT NULL AND price > 0 AND quantity > 0
+), reasons AS (
+  SELECT customer, b, confidence, a, row_number() OVER (PARTITION BY customer, b ORDER BY confidence DESC, a) AS rn
+  FROM bought JOIN pairs ON a = code
+), ranked AS (
+  SELECT customer, row_number() OVER (PARTITION BY customer ORDER BY confidence DESC, b) AS rank, b, confidence, a
+  FROM reasons ANTI JOIN bought ON bought.customer = reasons.customer AND code = b WHERE rn = 1
+)
+SELECT * FROM ranked WHERE rank <= 10
+"""
