@@ -9,7 +9,8 @@
   one value of the same type, as a Hadoop combiner) each task folds its records
   before the shuffle, so a key that holds most of the data arrives at its
   reducer as one partial value per task instead of one value per record.
-  Without one, a key's values must fit in a worker's memory.
+  Where values can't be folded, ``stream`` hands the reducer an iterator, so a
+  key with any number of values reduces in bounded memory.
 
 User functions are shipped to the Python workers by value, so workers need not
 have the defining module installed.
@@ -19,7 +20,9 @@ from __future__ import annotations
 
 import sys
 from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -29,6 +32,8 @@ from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 # A task folding with a combiner emits its partial values once it holds this many keys.
 MAX_COMBINED_KEYS = 100_000
+# Rows that a reducer yields are sent on in batches of this many.
+REDUCED_ROWS = 10_000
 
 
 def ship_by_value(*functions: Callable) -> None:
@@ -68,6 +73,22 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(list(c), f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
+def _runs(batches) -> Iterator[tuple[object, Iterator]]:
+    """Each key of key-sorted Arrow batches with an iterator over its values."""
+
+    def numbered():
+        run, current = 0, None
+        for batch in batches:
+            for k, v in zip(batch.column("key").to_pylist(), batch.column("value").to_pylist()):
+                if run == 0 or not _same_key(k, current):
+                    run, current = run + 1, k
+                yield run, k, v
+
+    for _, records in groupby(numbered(), key=itemgetter(0)):
+        _, key, first = next(records)
+        yield key, chain([first], map(itemgetter(2), records))
+
+
 def flat_map(df: DataFrame, fn: Callable[[dict], Iterable[tuple]], schema, keep=()) -> DataFrame:
     """Rows ``keep + fn(row)`` for every output tuple of ``fn`` on every input row.
 
@@ -94,13 +115,14 @@ def flat_map(df: DataFrame, fn: Callable[[dict], Iterable[tuple]], schema, keep=
 def map_reduce(
     df: DataFrame,
     mapper: Callable[[dict], Iterable[tuple]],
-    reducer: Callable[[object, list], Iterable[tuple]],
+    reducer: Callable[[object, Iterable], Iterable[tuple]],
     key_type: str,
     value_type: str,
     schema,
     combiner: Callable[[object, list], object] | None = None,
     num_partitions: int | None = None,
     order_by: str | None = None,
+    stream: bool = False,
 ) -> DataFrame:
     """Map every row to (key, value) records, group them by key and reduce each group.
 
@@ -111,7 +133,9 @@ def map_reduce(
 
     The reduce side hash-partitions the records by key and sorts each partition
     by key (Spark's external sort, which spills), then walks the contiguous runs
-    of equal keys, so one reducer call holds one key's values. ``order_by``
+    of equal keys, so one reducer call holds one key's values: as a list or,
+    with ``stream``, as an iterator that reads them as the reducer asks for
+    them; values that it leaves unread are skipped. ``order_by``
     names an input column whose order the values of a key follow (ties in any
     order); it cannot be combined with a combiner.
     """
@@ -151,18 +175,8 @@ def map_reduce(
     ordered = shuffled.sortWithinPartitions("key", *(["_order"] if order_by else []))
 
     def reduce_side(batches):
-        current, values, started = None, [], False
-        for batch in batches:
-            rows = []
-            for k, v in zip(batch.column("key").to_pylist(), batch.column("value").to_pylist()):
-                if started and not _same_key(k, current):
-                    rows.extend(reducer(current, values))
-                    values = []
-                current, started = k, True
-                values.append(v)
-            if rows:
-                yield _batch(rows, arrow)
-        if started:
-            yield _batch(list(reducer(current, values)), arrow)
+        reduced = (row for key, values in _runs(batches) for row in reducer(key, values if stream else list(values)))
+        while rows := list(islice(reduced, REDUCED_ROWS)):
+            yield _batch(rows, arrow)
 
     return ordered.drop(*(["_order"] if order_by else [])).mapInArrow(reduce_side, out)
