@@ -10,9 +10,11 @@ a prefix of every larger one. That makes distinct counts cheap:
   merged cumulatively, so each row is sketched once whatever the number of
   cuts.
 
-Summary statistics aggregate every cut in one ``groupBy(pct, column)`` over
-rows repeated once per cut that keeps them; exact quartiles come from running
-counts over ranges of the ordered values, so no task orders a whole column.
+Summary statistics are taken once per segment between two cuts and merged
+upwards: counts, means and squared deviations exactly, approximate quartiles
+as sketches. Exact quartiles count every distinct value once, with the number
+of rows that each cut keeps of it, and come from running counts over ranges of
+the ordered values, so no task orders a whole column.
 """
 
 from __future__ import annotations
@@ -26,8 +28,8 @@ from tessera.session import materialise
 
 # Log2 of the number of HyperLogLog buckets; relative standard error is about 1.04 / sqrt(2**k).
 HLL_LG_K = 14
-# Accuracy of the approximate percentiles (rank error at most count / accuracy).
-PERCENTILE_ACCURACY = 10_000
+# Size of the quantile sketches; ranks are off by about 0.1 % of the count.
+KLL_K = 4096
 # Quartiles reported by the summary statistics.
 QUARTILES = (0.25, 0.5, 0.75)
 QUARTILE_NAMES = ("q25", "q50", "q75")
@@ -42,6 +44,14 @@ def _every_group(spark: SparkSession, name: str, groups: Iterable[int]) -> DataF
     return spark.range(1).select(F.explode(F.array(*[F.lit(g) for g in groups])).alias(name))
 
 
+def _segment(rank: Column, ordered: list[tuple[int, int]]) -> Column:
+    """Index of the smallest of the ascending cuts that keeps a row; null if none does."""
+    segment = F.lit(None).cast("int")
+    for i, (_, cut) in reversed(list(enumerate(ordered))):
+        segment = F.when(rank < F.lit(cut), F.lit(i)).otherwise(segment)
+    return segment
+
+
 def distinct_counts(
     rows: DataFrame,
     rank_col: str,
@@ -89,12 +99,9 @@ def approx_distinct_counts(rows: DataFrame, rank_col: str, keys: dict[str, Colum
     Estimates never exceed the number of rows in the cut.
     """
     ordered = sorted(cuts.items(), key=lambda kv: kv[1])
-    segment = F.lit(None).cast("int")
-    for i, (_, c) in reversed(list(enumerate(ordered))):
-        segment = F.when(F.col(rank_col) < F.lit(c), F.lit(i)).otherwise(segment)
     entries = F.array(*[F.struct(F.lit(name).alias("kind"), col.cast("string").alias("value")) for name, col in keys.items()])
     sketches = (
-        rows.select(segment.alias("seg"), F.explode(entries).alias("e"))
+        rows.select(_segment(F.col(rank_col), ordered).alias("seg"), F.explode(entries).alias("e"))
         .where(F.col("seg").isNotNull() & F.col("e.value").isNotNull())
         .groupBy("e.kind", "seg")
         .agg(F.hll_sketch_agg(F.col("e.value"), HLL_LG_K).alias("sketch"))
@@ -114,20 +121,25 @@ def approx_distinct_counts(rows: DataFrame, rank_col: str, keys: dict[str, Colum
     return wide.select(F.col("pct").cast("int").alias("pct"), *counts)
 
 
-def _quartiles(values: DataFrame, keys: list[str], value_col: str) -> DataFrame:
-    """(*keys, q25, q50, q75): exact quartiles of each group, interpolated between neighbouring values.
+def _quartiles(values: DataFrame, keys: list[str], value_col: str, kept: list[Column]) -> DataFrame:
+    """(*keys, cut, q25, q50, q75): exact quartiles of the rows that each condition of ``kept`` keeps of a group.
 
-    Equal values are counted together and dealt, in order, to ranges of about
-    equal size. Running counts over the ranges tell which of them hold a wanted
-    position, at most six per group, and only those are counted value by value.
+    ``cut`` is the position of the condition. Quartiles are interpolated between
+    neighbouring values. Equal values are counted together and dealt, in order,
+    to ranges of about equal size. Running counts over the ranges tell which of
+    them hold a wanted position, at most six per group and cut, and only those
+    are counted value by value.
     """
-    counted = values.groupBy(*keys, value_col).agg(F.count("*").alias("n"))
+    counts = F.array(*[F.count(F.when(condition, True)) for condition in kept])
+    counted = values.groupBy(*keys, value_col).agg(counts.alias("kept"))
     counted = counted.repartitionByRange(*keys, value_col).withColumn("range", F.spark_partition_id())
     counted = materialise(counted, "quartiles")
 
-    group = Window.partitionBy(*keys)
+    group = Window.partitionBy(*keys, "cut")
     earlier = (Window.unboundedPreceding, -1)
-    ranges = counted.groupBy(*keys, "range").agg(F.sum("n").alias("inside"))
+    inside = F.array(*[F.sum(F.get("kept", F.lit(i))) for i in range(len(kept))])
+    ranges = counted.groupBy(*keys, "range").agg(inside.alias("inside"))
+    ranges = ranges.select(*keys, "range", F.posexplode("inside").alias("cut", "inside"))
     ranges = ranges.withColumns(
         {
             "total": F.sum("inside").over(group),
@@ -142,8 +154,8 @@ def _quartiles(values: DataFrame, keys: list[str], value_col: str) -> DataFrame:
 
     wanted = ranges.where(holds_rank(F.col("before"), F.col("inside"))).drop("inside")
     # Groups are the few cuts and columns of a summary, so this is a small table whatever the number of rows.
-    near = counted.join(F.broadcast(wanted), [*keys, "range"])
-    running = Window.partitionBy(*keys, "range").orderBy(value_col).rowsBetween(*earlier)
+    near = counted.join(F.broadcast(wanted), [*keys, "range"]).withColumn("n", F.get("kept", F.col("cut"))).where("n > 0")
+    running = Window.partitionBy(*keys, "cut", "range").orderBy(value_col).rowsBetween(*earlier)
     near = near.withColumn("first", F.col("before") + F.coalesce(F.sum("n").over(running), F.lit(0)))
     near = near.where(holds_rank(F.col("first"), F.col("n")))
 
@@ -154,41 +166,95 @@ def _quartiles(values: DataFrame, keys: list[str], value_col: str) -> DataFrame:
     for name, place in zip(QUARTILE_NAMES, places):
         low, high = value_at(F.floor(place)), value_at(F.ceil(place))
         quartiles.append((low + F.max(place - F.floor(place)) * (high - low)).alias(name))
-    return near.groupBy(*keys).agg(*quartiles)
+    return near.groupBy(*keys, "cut").agg(*quartiles)
+
+
+def _long(narrow: DataFrame, by: str, columns: list[str]) -> DataFrame:
+    """(by, column, value) for every value that is not null."""
+    entries = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns])
+    return narrow.select(by, F.explode(entries).alias("e")).select(by, "e.column", "e.value").where(F.col("value").isNotNull())
+
+
+def _moments(narrow: DataFrame, by: str, columns: list[str], sketch: bool = False) -> DataFrame:
+    """(by, column, count, mean, squares, min, max): statistics that :func:`_merged` can merge, in one pass.
+
+    ``squares`` is the sum of squared deviations from the mean. With ``sketch``
+    a quantile sketch comes along.
+    """
+    stats = []
+    for name in columns:
+        value = F.col(name)
+        fields = {
+            "count": F.count(value),
+            "mean": F.avg(value),
+            "squares": F.var_pop(value) * F.count(value),
+            "min": F.min(value),
+            "max": F.max(value),
+        }
+        if sketch:
+            fields["sketch"] = F.kll_sketch_agg_double(value, KLL_K)
+        stats.append(F.struct(F.lit(name).alias("column"), *[field.alias(label) for label, field in fields.items()]))
+    return narrow.groupBy(by).agg(F.array(*stats).alias("stats")).select(by, F.inline("stats")).where(F.col("count") > 0)
 
 
-def describe(rows: DataFrame, columns: list[str], by: str = "pct", approx: bool = False, groups: Iterable[int] = ()) -> DataFrame:
+def _merged(parts: DataFrame, keys: list[str], sketch: bool = False) -> DataFrame:
+    """(*keys, count, mean, std, min, max) of all parts of a group; with ``sketch`` also its approximate quartiles."""
+    group = Window.partitionBy(*keys)
+    parts = parts.withColumn("centre", F.sum(F.col("mean") * F.col("count")).over(group) / F.sum("count").over(group))
+    squares = F.sum(F.col("squares") + F.col("count") * F.pow(F.col("mean") - F.col("centre"), F.lit(2)))
+    total = F.sum("count")
+    stats = [
+        total.alias("count"),
+        F.first("centre").alias("mean"),
+        F.when(total > 1, F.sqrt(squares / (total - 1))).alias("std"),
+        F.min("min").alias("min"),
+        F.max("max").alias("max"),
+    ]
+    if not sketch:
+        return parts.groupBy(*keys).agg(*stats)
+    merged = parts.groupBy(*keys).agg(*stats, F.kll_merge_agg_double("sketch", KLL_K).alias("sketch"))
+    quartiles = {name: F.kll_sketch_get_quantile_double("sketch", F.lit(q)) for name, q in zip(QUARTILE_NAMES, QUARTILES)}
+    return merged.withColumns(quartiles)
+
+
+def describe(rows: DataFrame, columns: list[str], by: str = "pct") -> DataFrame:
     """Summary statistics per (``by``, column): count, mean, sample std, min, quartiles, max.
 
-    Exact quartiles interpolate linearly between the values at positions floor
-    and ceil of p * (count - 1). With ``approx`` they come from
-    ``percentile_approx`` in the same single aggregation as the moments.
-    ``groups`` names groups to report even if they have no rows: their count is
-    0 and the rest null.
+    Quartiles interpolate linearly between the values at positions floor and
+    ceil of p * (count - 1).
     """
     keys = [by, "column"]
     narrow = rows.select(F.col(by).cast("int").alias(by), *[F.col(c).cast("double").alias(c) for c in columns])
+    # Moments and quartiles both read the values: write the narrow rows once.
+    narrow = materialise(narrow, "describe")
+    quartiles = _quartiles(_long(narrow, by, columns), keys, "value", [F.lit(True)])
+    stats = _merged(_moments(narrow, by, columns), keys).join(quartiles, keys)
+    return stats.select(*keys, "count", "mean", "std", "min", *QUARTILE_NAMES, "max")
+
+
+def describe_cuts(rows: DataFrame, rank_col: str, columns: list[str], cuts: dict[int, int], approx: bool = False) -> DataFrame:
+    """The statistics of :func:`describe` for the first rows by rank: one row per (pct, column).
+
+    ``cuts`` maps pct -> number of rows kept. With ``approx`` the quartiles come
+    from mergeable sketches and are values that occur. A cut that keeps no value
+    of a column has count 0 and nulls.
+    """
+    keys = ["pct", "column"]
+    ordered = sorted(cuts.items(), key=lambda kv: kv[1])
+    segment = _segment(F.col(rank_col), ordered).alias("segment")
+    narrow = rows.select(segment, *[F.col(c).cast("double").alias(c) for c in columns]).where(F.col("segment").isNotNull())
     if not approx:
-        # Moments and quartiles both read the values: write the narrow rows once.
         narrow = materialise(narrow, "describe")
-    entries = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns])
-    long = narrow.select(by, F.explode(entries).alias("e")).select(by, "e.column", "e.value")
-    long = long.where(F.col("value").isNotNull())
-    moments = [
-        F.count("value").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    ]
-    if approx:
-        q = F.percentile_approx("value", list(QUARTILES), PERCENTILE_ACCURACY)
-        stats = long.groupBy(*keys).agg(*moments, q.alias("q"))
-        stats = stats.withColumns({name: F.get("q", F.lit(i)) for i, name in enumerate(QUARTILE_NAMES)})
-    else:
-        stats = long.groupBy(*keys).agg(*moments).join(_quartiles(long, keys, "value"), keys)
-    if groups:
-        names = F.explode(F.array(*map(F.lit, columns))).alias("column")
-        every = _every_group(rows.sparkSession, by, groups).select(by, names)
-        stats = every.join(stats, keys, "left").fillna(0, ["count"])
+    positions = F.array(*[F.struct(F.lit(i).alias("cut"), F.lit(p).alias("pct")) for i, (p, _) in enumerate(ordered)])
+    parts = _moments(narrow, "segment", columns, sketch=approx)
+    parts = parts.withColumn("at", F.explode(F.filter(positions, lambda at: at["cut"] >= F.col("segment"))))
+    stats = _merged(parts.select("*", "at.pct"), keys, sketch=approx)
+    if not approx:
+        kept = [F.col("segment") <= i for i in range(len(ordered))]
+        quartiles = _quartiles(_long(narrow, "segment", columns), ["column"], "value", kept)
+        quartiles = quartiles.withColumn("pct", F.get(positions, F.col("cut"))["pct"])
+        stats = stats.join(quartiles, keys)
+    names = F.explode(F.array(*map(F.lit, columns))).alias("column")
+    every = _every_group(rows.sparkSession, "pct", cuts).select("pct", names)
+    stats = every.join(stats, keys, "left").fillna(0, ["count"])
     return stats.select(*keys, "count", "mean", "std", "min", *QUARTILE_NAMES, "max")

@@ -91,7 +91,7 @@ def distinct_counts_approx(numbered: etl.NumberedSales, percentages=etl.PERCENTA
 
 def describe_table(numbered: etl.NumberedSales, percentages=etl.PERCENTAGES, approx: bool = False) -> DataFrame:
     """Summary statistics of the numeric sales columns of every cut."""
-    return profile.describe(numbered.kept_by_pct(percentages), PROFILED_COLUMNS, "pct", approx=approx, groups=percentages)
+    return profile.describe_cuts(numbered.clean(), "clean_rank", PROFILED_COLUMNS, _cuts(numbered, percentages), approx)
 
 
 @dataclass(frozen=True)
