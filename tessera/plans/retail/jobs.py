@@ -8,10 +8,12 @@ clean lines directly.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.plans.retail import corrections, etl, export, history, queries, reports
+from tessera.plans.retail import corrections, etl, export, history, planning, queries, reports
 from tessera.session import RunFolder, new_run_dir
 from tessera.sources.keyed import KeyedTable
 from tessera.sources.csv import read_csv, write_csv
@@ -370,6 +372,16 @@ def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
     return reports.recommend_products(clean_sales(spark, folder))
 
 
+def customer_segments(spark: SparkSession, folder: str, segments: int = 5) -> DataFrame:
+    """Customers divided into groups of similar buying behaviour."""
+    return planning.customer_segments(clean_sales(spark, folder), segments)
+
+
+def demand_forecast(spark: SparkSession, folder: str, first_day: dt.date = dt.date(2023, 12, 4), weeks: int = 4) -> DataFrame:
+    """Units of every product expected to be sold in each of the coming weeks."""
+    return planning.demand_forecast(clean_sales(spark, folder), first_day, weeks)
+
+
 def retail_jdbc_load(spark: SparkSession, folder: str, url: str, properties: dict | None = None) -> DataFrame:
     """Append the 20 percent star tables to the database at ``url``; return its invoice table.
 

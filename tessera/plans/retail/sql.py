@@ -285,6 +285,19 @@ FROM invoice i JOIN product p ON p.code = i.product_code JOIN inv ON inv.custome
 GROUP BY i.customer_id, inv.invoices
 """
 
+# Sales lose half their weight in a year; weeks are averaged over all days since the shop's first sale.
+DEMAND_FORECAST_SQL = RETAIL_BASE_SQL + """
+, sold AS (
+  SELECT stock_code, quantity, DATE '2023-12-04' - CAST(invoice_date AS DATE) AS age FROM clean
+  WHERE invoice_date < DATE '2023-12-04'
+), days AS (
+  SELECT sum(pow(0.5, day / 365.0)) AS weight FROM range(1, (SELECT max(age) FROM sold) + 1) AS d(day)
+)
+SELECT stock_code AS product_code, CAST(DATE '2023-12-04' + CAST(7 * week AS INTEGER) AS DATE) AS week_start,
+       7 * sum(quantity * pow(0.5, age / 365.0)) / any_value(weight) AS units
+FROM sold, days, range(4) AS w(week) GROUP BY stock_code, week
+"""
+
 MONTHLY_REVENUE_BY_COUNTRY_SQL = RETAIL_BASE_SQL + """
 SELECT CAST(date_trunc('month', invoice_date) AS DATE) AS month, customer_country AS country,
        sum(invoice_total) AS revenue, count(*) AS lines

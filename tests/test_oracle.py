@@ -52,6 +52,7 @@ CASES = [
     (retail.match_cancellations, retail_sql.MATCH_CANCELLATIONS_SQL, False),
     (retail.frequently_bought_together, retail_sql.FREQUENTLY_BOUGHT_TOGETHER_SQL, False),
     (retail.recommend_products, retail_sql.RECOMMEND_PRODUCTS_SQL, False),
+    (retail.demand_forecast, retail_sql.DEMAND_FORECAST_SQL, False),
     (retail.erase_customer, retail_sql.ERASE_CUSTOMER_SQL, False),
     (retail.apply_returns, retail_sql.APPLY_RETURNS_SQL, False),
     (batch.temperature_anomalies, batch_sql.TEMPERATURE_ANOMALIES_SQL, False),
