@@ -40,6 +40,7 @@ JOBS = [
     (jobs.match_cancellations, retail_sql.MATCH_CANCELLATIONS_SQL),
     (jobs.repeat_purchase_rate, retail_sql.REPEAT_PURCHASE_RATE_SQL),
     (jobs.frequently_bought_together, retail_sql.FREQUENTLY_BOUGHT_TOGETHER_SQL),
+    (jobs.recommend_products, retail_sql.RECOMMEND_PRODUCTS_SQL),
     (streaming.streaming_customer_invoice_upsert, retail_sql.STORED_WIDE_SQL),
 ]
 
@@ -92,6 +93,49 @@ def test_pairs_on_the_same_invoice(spark):
     assert sorted(map(tuple, found)) == [("A", "B", 2, 2 / 3, 4 / 3), ("B", "A", 2, 1.0, 4 / 3)]
 
 
+def test_recommendations_with_ties_and_without_pairs(spark):
+    # Made-up purchases: every invoice is (customer, products).
+    invoices = [(1, "ABé"), (2, "ABé"), (3, "ACz"), (4, "A"), (5, "z"), (6, "B"), (7, "AB"), (8, "Q")]
+    lines = [(str(n), code, float(customer)) for n, (customer, codes) in enumerate(invoices) for code in codes * 2]
+    clean = spark.createDataFrame(lines, "invoice string, stock_code string, customer_id double")
+    found = {}
+    for r in reports.recommend_products(clean, min_share=0.1, top=2).orderBy("customer_id", "rank").collect():
+        found.setdefault(r.customer_id, []).append((r["rank"], r.product_code, r.score, r.because_of))
+    assert found == {
+        1: [(1, "C", 1 / 5, "A"), (2, "z", 1 / 5, "A")],
+        2: [(1, "C", 1 / 5, "A"), (2, "z", 1 / 5, "A")],
+        3: [(1, "B", 3 / 5, "A"), (2, "é", 2 / 5, "A")],
+        4: [(1, "B", 3 / 5, "A"), (2, "é", 2 / 5, "A")],
+        5: [(1, "A", 1 / 2, "z"), (2, "C", 1 / 2, "z")],
+        6: [(1, "A", 3 / 4, "B"), (2, "é", 2 / 4, "B")],
+        7: [(1, "é", 2 / 4, "B"), (2, "C", 1 / 5, "A")],
+    }
+    assert reports.recommend_products(clean, min_share=1).count() == 0
+
+
+def shuffled_rows(plan) -> list[int]:
+    """Rows that each exchange of an executed plan wrote."""
+    name = plan.nodeName()
+    if name.startswith("AdaptiveSparkPlan"):
+        return shuffled_rows(plan.executedPlan())
+    if "QueryStage" in name:
+        return shuffled_rows(plan.plan())
+    own = [plan.metrics().apply("shuffleRecordsWritten").value()] if name == "Exchange" else []
+    return own + [n for i in range(plan.children().size()) for n in shuffled_rows(plan.children().apply(i))]
+
+
+def test_recommendations_shuffle_purchases_not_candidates(spark):
+    products, customers, each = 60, 400, 10
+    customer, item = f"id div {each}", f"id % {each}"
+    lines = spark.range(customers * each).selectExpr(
+        f"string({customer}) AS invoice", f"string(({customer} * 7 + {item}) % {products}) AS stock_code", f"double({customer}) AS customer_id"
+    )
+    found = reports.recommend_products(lines)
+    assert len(found.collect()) == customers * 10
+    rows = shuffled_rows(found._jdf.queryExecution().executedPlan())
+    assert rows and max(rows) <= customers * each
+
+
 def test_exported_records_are_numbered_over_files_and_line_breaks(spark, scratch):
     first = 'Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country\n'
     (Path(scratch) / "part-1.csv").write_text(first + '1,A,"MUG\n""BIG"", RED",2,2022-03-01 09:30:00.25,1.5,7.0,""\n1,A,NA,1,,,,\n')
